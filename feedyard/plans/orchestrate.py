@@ -47,7 +47,7 @@ class EventLedger:
 
     def record(self, run_id: int, pipeline_name: str, event_type: str, step: str | None = None,
                records: int | None = None, error: str | None = None) -> None:
-        event_id = time.time_ns() * 1000 + next(_event_counter) % 1000
+        event_id = time.time_ns() // 1000 * 1000 + next(_event_counter) % 1000
         row = (event_id, run_id, pipeline_name, event_type, step, _now(), records, error)
         self.spark.createDataFrame([row], RUN_EVENTS_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 

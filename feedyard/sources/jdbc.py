@@ -26,11 +26,14 @@ class ServingTable:
         df.write.mode("overwrite").jdbc(self.url, self.table, properties=dict(self.properties))
 
     def read(self, columns: tuple[str, ...] = ("country", "article_count")) -> DataFrame:
+        """The named columns, matched case-insensitively (databases may fold case)."""
         df = self.spark.read.jdbc(self.url, self.table, properties=dict(self.properties))
-        lowered = {c.lower(): c for c in df.columns}
-        return df.select(*[df[lowered[c.lower()]].alias(c) for c in columns]).withColumn(
-            "article_count", df[lowered["article_count"]].cast("bigint")
-        ) if "article_count" in columns else df.select(*[df[lowered[c.lower()]].alias(c) for c in columns])
+        by_lower = {c.lower(): c for c in df.columns}
+        picked = [df[by_lower[c.lower()]].alias(c) for c in columns]
+        out = df.select(*picked)
+        if "article_count" in columns:
+            out = out.withColumn("article_count", out["article_count"].cast("bigint"))
+        return out
 
 
 def embedded_derby(spark: SparkSession, database: str = "feedyard") -> ServingTable:
