@@ -21,11 +21,11 @@ from feedyard.operators import extract as ex
 from feedyard.operators import ledger as led
 from feedyard.operators import validate as val
 from feedyard.operators.normalize import canonical_publication, title_case_author
-from feedyard.plans import layers, reports
+from feedyard.plans import layers, linking, reports
 from feedyard.plans.ingest import DEFAULT_AS_OF, FeedRun, UnknownStageError, check_stages, write_ingest
 from feedyard.plans.layers import Layout
 from feedyard.plans.orchestrate import orchestrated_run
-from feedyard.runtime import collect_small, work_dir
+from feedyard.runtime import collect_small, use_jdk_case_mapping, work_dir
 from feedyard.sources.jdbc import ServingTable, embedded_derby
 from feedyard.sources.landing import DEFAULT_LANDING_ROOT, feed_scan, path_lineage
 from feedyard.sources.tables import FeedTables, read_table
@@ -36,6 +36,7 @@ SNAPSHOT_CUTOFF = dt.datetime(2026, 1, 1)
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> FeedTables:
+    use_jdk_case_mapping(spark)
     return FeedTables.read(spark, tables_dir)
 
 
@@ -269,6 +270,21 @@ def exact_content_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFr
     return reports.exact_content_duplicates(_run(spark, tables_dir, materialize=False).bronze)
 
 
+def near_duplicate_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of bronze articles whose bodies are at least 90 % alike (5-word shingles)."""
+    return linking.near_duplicate_pair_report(_run(spark, tables_dir).bronze)
+
+
+def near_duplicate_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze articles grouped into clusters of near-identical bodies."""
+    return linking.near_duplicate_cluster_report(_run(spark, tables_dir).bronze)
+
+
+def story_threads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze articles joined into threads by equal bodies or headlines."""
+    return linking.story_thread_report(_run(spark, tables_dir).bronze)
+
+
 def stratified_article_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A reproducible one-percent sample of bronze rows from every publication."""
     return reports.stratified_sample(_run(spark, tables_dir).bronze, 0.01, seed=20260701)

@@ -13,10 +13,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedyard.functions.text import join_text_pieces
 from feedyard.runtime import bounded_broadcast
 from feedyard.sources.landing import DEFAULT_LANDING_ROOT, feed_scan
-from feedyard.sources.xml_records import parse_feed_files
+from feedyard.sources.xml_records import FILE_ROW, nested_flag, parse_feed_files
 
 # The common article schema every vendor mapping is projected onto, in column order.
 ARTICLE_FIELDS = (
@@ -73,12 +72,14 @@ def parse_registered_feeds(
     targets: Sequence[str] = ARTICLE_FIELDS,
     vendor_hook: Callable[[Column, Column], Column] | None = None,
     extra: Sequence[str] = (),
+    clean: bool = True,
 ) -> DataFrame:
     """Parse every feed file of a registered vendor.
 
-    One row per such file: path, vendor, file, modified_at, length, mapping_name,
-    record_tag, mapped_targets, readable, records. ``vendor_hook(vendor, content)`` may
-    rewrite a file's bytes before parsing (identity when absent).
+    Rows: one status row per file (``record_pos`` 0) and one row per record, each with
+    path, vendor, file, modified_at, length, mapping_name, record_tag, mapped_targets,
+    readable, records_found, record_pos, the target values and their nested flags.
+    ``vendor_hook(vendor, content)`` may rewrite a file's bytes before parsing.
     """
     feeds = feed_scan(feed_files, root, keep_content=True, extra=extra)
     specs = bounded_broadcast(mapping_specs(vendor_registry, vendor_mappings))
@@ -87,48 +88,51 @@ def parse_registered_feeds(
     )
     if vendor_hook is not None:
         joined = joined.withColumn("content", vendor_hook(F.col("vendor"), F.col("content")))
-    return parse_feed_files(joined, targets)
+    return parse_feed_files(joined, targets, clean)
 
 
-def record_explode(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per record with its 1-based position in document order."""
-    lineage = ["path", "vendor", "file", "modified_at", "mapped_targets", *keep]
-    return parsed.select(*lineage, F.posexplode("records").alias("_pos", "_record")).select(
-        *lineage, (F.col("_pos") + 1).cast("int").alias("record_pos"), "_record"
-    )
+def file_rows(parsed: DataFrame) -> DataFrame:
+    """The per-file status rows of a parse."""
+    return parsed.filter(F.col("record_pos") == FILE_ROW)
+
 
+def record_explode(parsed: DataFrame) -> DataFrame:
+    """The record rows of a parse, with their 1-based position in document order."""
+    return parsed.filter(F.col("record_pos") > FILE_ROW)
 
-def extract_records(exploded: DataFrame, targets: Sequence[str] = ARTICLE_FIELDS, keep: Sequence[str] = ()) -> DataFrame:
-    """The wide all-string record table: lineage, then one cleaned value per target.
+
+def extract_records(records: DataFrame, targets: Sequence[str] = ARTICLE_FIELDS, keep: Sequence[str] = ()) -> DataFrame:
+    """The wide all-string record table: lineage, then one value per target.
 
     A target is null when its element is absent or the vendor's mapping lacks it.
     """
-    values = [join_text_pieces(F.col("_record")[t]["pieces"]).alias(t) for t in targets]
-    return exploded.select(*LINEAGE, *keep, *values)
+    return records.select(*LINEAGE, *keep, *targets)
 
 
-def mapped_projection(exploded: DataFrame, targets: Sequence[str] = ARTICLE_FIELDS) -> DataFrame:
+def mapped_projection(records: DataFrame, targets: Sequence[str] = ARTICLE_FIELDS) -> DataFrame:
     """One row per record and target of its mapping, with the element's cleaned text.
 
     Also carries ``found`` and ``nested`` so leaf and nested text can be told apart.
     """
-    cells = F.array(*[F.struct(F.lit(t).alias("target"), F.col("_record")[t].alias("field")) for t in targets])
+    cells = F.array(
+        *[
+            F.struct(F.lit(t).alias("target"), F.col(t).alias("value"), F.col(nested_flag(t)).alias("nested"))
+            for t in targets
+        ]
+    )
     mapped = F.filter(cells, lambda c: F.array_contains(F.col("mapped_targets"), c["target"]))
-    return (
-        exploded.select("path", "record_pos", F.explode(mapped).alias("_cell"))
-        .select(
-            "path",
-            "record_pos",
-            F.col("_cell")["target"].alias("target"),
-            join_text_pieces(F.col("_cell")["field"]["pieces"]).alias("value"),
-            F.col("_cell")["field"].isNotNull().alias("found"),
-            F.coalesce(F.col("_cell")["field"]["nested"], F.lit(False)).alias("nested"),
-        )
+    return records.select("path", "record_pos", F.inline(mapped)).select(
+        "path",
+        "record_pos",
+        "target",
+        "value",
+        F.col("value").isNotNull().alias("found"),
+        F.coalesce(F.col("nested"), F.lit(False)).alias("nested"),
     )
 
 
 def failed_file_quarantine(parsed: DataFrame) -> DataFrame:
     """Feed files of registered vendors that are empty or not well-formed XML."""
-    return parsed.filter(~F.col("readable")).select(
+    return file_rows(parsed).filter(~F.col("readable")).select(
         "path", "vendor", "file", "length", F.lit(MALFORMED_XML).alias("errors")
     )

@@ -58,12 +58,20 @@ def required_messages(rules: RuleSet) -> list[Column]:
     return [F.when(is_blank(f), F.lit(f"{f} is missing")) for f in rules.required]
 
 
+def _ts_col(field: str) -> str:
+    return f"_ts_{field}"
+
+
 def date_messages(rules: RuleSet, as_of: dt.datetime | str) -> list[Column]:
-    """Per date field: invalid layout, or after ``as_of``; never both, nothing for empty."""
+    """Per date field: invalid layout, or after ``as_of``; never both, nothing for empty.
+
+    Expects the parsed timestamp of each date field in ``_ts_<field>`` (see
+    :func:`collect_errors`), so each date is parsed once.
+    """
     cutoff = as_of_literal(as_of)
     out = []
     for f in rules.dates:
-        ts = parse_feed_timestamp(f)
+        ts = F.col(_ts_col(f))
         out.append(
             F.when(is_blank(f), F.lit(None).cast("string"))
             .when(ts.isNull(), F.lit(f"{f} has invalid format"))
@@ -119,12 +127,15 @@ def collect_errors(
 ) -> DataFrame:
     """Add ``errors``: every rule's messages in rule order; an empty array means valid."""
     claimed = first_copy_claims(records, key, order, scope)
+    claimed = claimed.withColumns({_ts_col(f): parse_feed_timestamp(f) for f in rules.dates})
     checks = [
         *required_messages(rules),
         *date_messages(rules, as_of),
         F.when(F.col("is_repeat"), duplicate_message(key)),
     ]
-    return claimed.withColumn("errors", F.array_compact(F.array(*checks))).drop("is_repeat")
+    return claimed.withColumn("errors", F.array_compact(F.array(*checks))).drop(
+        "is_repeat", *[_ts_col(f) for f in rules.dates]
+    )
 
 
 def required_fields(records: DataFrame, rules: RuleSet) -> DataFrame:

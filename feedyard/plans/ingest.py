@@ -26,13 +26,13 @@ from functools import cached_property
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from feedyard.functions.text import join_text_pieces
 from feedyard.operators.extract import (
     ARTICLE_FIELDS,
-    LINEAGE,
     extract_records,
     failed_file_quarantine,
+    file_rows,
     parse_registered_feeds,
     record_explode,
     unknown_vendor_rejects,
@@ -59,11 +59,6 @@ def check_stages(stages: Sequence[str]) -> tuple[str, ...]:
     return tuple(stages)
 
 
-def _raw_join(pieces: Column) -> Column:
-    """Join text pieces without whitespace cleanup (when ``pre_generic`` is off)."""
-    return F.array_join(F.filter(pieces, lambda p: p != F.lit("")), " ")
-
-
 class FeedRun:
     """One ingest run over a landing snapshot.
 
@@ -110,6 +105,7 @@ class FeedRun:
             self.root,
             vendor_hook=hook,
             extra=self.scope,
+            clean="pre_generic" in self.stages,
         )
         if self.materialize:
             parsed = parsed.checkpoint(eager=True)
@@ -118,8 +114,8 @@ class FeedRun:
     @cached_property
     def file_status(self) -> DataFrame:
         """Per parsed file: lineage, readable and the number of records."""
-        n = F.size("records") if "parser" in self.stages else F.lit(0)
-        return self.parsed.select(
+        n = F.col("records_found") if "parser" in self.stages else F.lit(0)
+        return file_rows(self.parsed).select(
             "path", "vendor", "file", "modified_at", "length", *self.scope, "readable",
             F.when(F.col("readable"), n).otherwise(0).cast("int").alias("records_found"),
         )
@@ -127,18 +123,19 @@ class FeedRun:
     # -- records ---------------------------------------------------------------------
     @cached_property
     def exploded(self) -> DataFrame:
-        parsed = self.parsed
+        """Record rows of the parse (none when the ``parser`` stage is off)."""
+        records = record_explode(self.parsed)
         if "parser" not in self.stages:
-            parsed = parsed.withColumn("records", F.slice("records", 1, 0))
-        return record_explode(parsed, keep=self.scope)
+            records = records.filter(F.lit(False))
+        for c in self.scope:
+            if isinstance(records.schema[c].dataType, ArrayType):
+                records = records.withColumn(c, F.explode(c))
+        return records
 
     @cached_property
     def extracted(self) -> DataFrame:
         """extract_records: lineage plus the eight raw (cleaned-text) fields."""
-        if "pre_generic" in self.stages:
-            return extract_records(self.exploded, keep=("modified_at", *self.scope))
-        values = [_raw_join(F.col("_record")[t]["pieces"]).alias(t) for t in ARTICLE_FIELDS]
-        return self.exploded.select(*LINEAGE, "modified_at", *self.scope, *values)
+        return extract_records(self.exploded, keep=("modified_at", *self.scope))
 
     @cached_property
     def normalized(self) -> DataFrame:

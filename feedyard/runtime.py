@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 MAX_CONFIG_ROWS = 100_000
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, driver_memory: str = "12g", **conf: str
+) -> SparkSession:
     """A session with the settings this library is tuned for.
 
     Adaptive execution re-plans joins and shuffle sizes at runtime and splits skewed join
@@ -26,6 +28,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
         SparkSession.builder.master(master)
         .appName("feedyard")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -33,12 +36,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
         .config("spark.sql.files.maxPartitionBytes", str(64 * 1024 * 1024))
+        .config("spark.sql.icu.caseMappings.enabled", "false")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
     return builder.getOrCreate()
 
 
+def use_jdk_case_mapping(spark: SparkSession) -> None:
+    """Case mapping through the JDK instead of ICU.
+
+    Both give full Unicode case mapping for ``upper``/``lower`` (``ß`` -> ``SS``, final
+    sigma), as the feed rules require, but loading ICU's data costs the first query of
+    every JVM up to a minute. The one difference: ``initcap`` title-cases a leading
+    ``ß`` or ligature by the simple mapping (``ß`` stays ``ß``).
+    """
+    spark.conf.set("spark.sql.icu.caseMappings.enabled", "false")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -7,9 +7,12 @@ expat parser (declared encoding honoured, UTF-8 otherwise), one file per call, i
 ``mapInArrow`` so files are parsed in parallel and batches stay in Arrow.
 
 The helper does only what needs the parse tree: find the records (direct children of the
-root with the mapping's tag), follow each mapped source path to its first element, and
-return that element's raw text pieces. Cleaning, joining, validation and everything else
-run afterwards as Spark column expressions.
+root with the mapping's tag), follow each mapped source path to its first element and
+flatten that element's text. Everything else -- lineage, normalisation, validation -- runs
+afterwards as Spark column expressions.
+
+Output is flat, one row per record plus one status row per file (``record_pos`` 0), so
+the JVM side never handles deeply nested values.
 """
 
 from __future__ import annotations
@@ -23,18 +26,11 @@ from pyspark.sql import types as T
 
 from feedyard.runtime import ship_library
 
-# Element found by a mapping: whether it has child elements, and its text pieces in
-# document order (its own text, then each descendant's text and trailing text).
-FIELD_TYPE = T.StructType(
-    [
-        T.StructField("nested", T.BooleanType()),
-        T.StructField("pieces", T.ArrayType(T.StringType())),
-    ]
-)
+FILE_ROW = 0
 
 
-def record_type(targets: Sequence[str]) -> T.StructType:
-    return T.StructType([T.StructField(t, FIELD_TYPE) for t in targets])
+def nested_flag(target: str) -> str:
+    return f"_nested_{target}"
 
 
 def _first_element(record: ET.Element, steps: list[str]) -> ET.Element | None:
@@ -46,18 +42,31 @@ def _first_element(record: ET.Element, steps: list[str]) -> ET.Element | None:
     return level[0]
 
 
-def _field(element: ET.Element | None) -> dict | None:
-    if element is None:
-        return None
+def element_text(element: ET.Element, clean: bool = True) -> tuple[str, bool]:
+    """(text, has child elements).
+
+    A leaf gives its character data; an element with children gives its text pieces in
+    document order (own text, then each descendant's text and trailing text). With
+    ``clean``, every piece has its whitespace runs collapsed to one space and its ends
+    stripped (``str.split`` uses exactly the 29 Unicode whitespace characters), empty
+    pieces are dropped and the rest joined by one space. Without it, pieces are only
+    stripped.
+    """
     nested = len(element) > 0
-    pieces = list(element.itertext()) if nested else [element.text or ""]
-    return {"nested": nested, "pieces": pieces}
+    pieces = element.itertext() if nested else [element.text or ""]
+    if clean:
+        return " ".join(word for piece in pieces for word in piece.split()), nested
+    return " ".join(s for s in (piece.strip() for piece in pieces) if s), nested
 
 
 def parse_feed(
-    content: bytes | None, record_tag: str | None, sources: Sequence[tuple[str, str]], targets: Sequence[str]
+    content: bytes | None,
+    record_tag: str | None,
+    sources: Sequence[tuple[str, str]],
+    targets: Sequence[str],
+    clean: bool = True,
 ) -> tuple[bool, list[dict]]:
-    """Parse one file: (readable, records). Unmapped targets are null in every record."""
+    """Parse one file: (readable, records); a record maps target -> (text, nested) or None."""
     if not content:
         return False, []
     try:
@@ -71,52 +80,61 @@ def parse_feed(
     for element in root:
         if element.tag != record_tag:
             continue
-        records.append({t: _field(_first_element(element, paths[t])) if t in paths else None for t in targets})
+        record = {}
+        for t in targets:
+            found = _first_element(element, paths[t]) if t in paths else None
+            record[t] = None if found is None else element_text(found, clean)
+        records.append(record)
     return True, records
 
 
-def parse_feed_files(files: DataFrame, targets: Sequence[str]) -> DataFrame:
+def parse_feed_files(files: DataFrame, targets: Sequence[str], clean: bool = True) -> DataFrame:
     """Parse the ``content`` of every row of ``files``.
 
     ``files`` must have ``content`` (binary), ``record_tag`` (string) and ``sources``
-    (array of struct ``target, source_path``). The result keeps every other column and
-    adds ``readable`` (well-formed and non-empty) and ``records`` (array of records in
-    document order, each a struct with one ``FIELD_TYPE`` field per target).
+    (array of struct ``target, source_path``). Every other column is kept. Per file, one
+    status row (``record_pos`` 0) carries ``readable`` and ``records_found``; each record
+    adds a row with its 1-based ``record_pos``, one string column per target (null when
+    the element is absent or unmapped) and a ``_nested_<target>`` flag.
     """
     ship_library(files.sparkSession)
     targets = list(targets)
     keep = [f for f in files.schema.fields if f.name not in ("content", "sources")]
-    out_schema = T.StructType(
-        keep
-        + [
-            T.StructField("readable", T.BooleanType(), False),
-            T.StructField("records", T.ArrayType(record_type(targets)), False),
-        ]
-    )
+    added = [
+        T.StructField("readable", T.BooleanType(), False),
+        T.StructField("records_found", T.IntegerType(), False),
+        T.StructField("record_pos", T.IntegerType(), False),
+        *[T.StructField(t, T.StringType()) for t in targets],
+        *[T.StructField(nested_flag(t), T.BooleanType()) for t in targets],
+    ]
+    out_schema = T.StructType(keep + added)
     keep_names = [f.name for f in keep]
-    arrow_records = pa.list_(
-        pa.struct(
-            [
-                pa.field(t, pa.struct([pa.field("nested", pa.bool_()), pa.field("pieces", pa.list_(pa.string()))]))
-                for t in targets
-            ]
-        )
-    )
+    names = keep_names + [f.name for f in added]
+    arrow_types = [pa.bool_(), pa.int32(), pa.int32(), *[pa.string()] * len(targets), *[pa.bool_()] * len(targets)]
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents = batch.column("content").to_pylist()
             tags = batch.column("record_tag").to_pylist()
             sources = batch.column("sources").to_pylist()
-            readable, records = [], []
-            for content, tag, src in zip(contents, tags, sources):
+            take: list[int] = []
+            cols: list[list] = [[] for _ in range(3 + 2 * len(targets))]
+            for i, (content, tag, src) in enumerate(zip(contents, tags, sources)):
                 pairs = [(s["target"], s["source_path"]) for s in (src or [])]
-                ok, recs = parse_feed(content, tag, pairs, targets)
-                readable.append(ok)
-                records.append(recs)
-            columns = [batch.column(n) for n in keep_names]
-            columns.append(pa.array(readable, pa.bool_()))
-            columns.append(pa.array(records, arrow_records))
-            yield pa.RecordBatch.from_arrays(columns, names=keep_names + ["readable", "records"])
+                ok, records = parse_feed(content, tag, pairs, targets, clean)
+                rows = [(FILE_ROW, None)] + [(n + 1, r) for n, r in enumerate(records)]
+                for pos, record in rows:
+                    take.append(i)
+                    cols[0].append(ok)
+                    cols[1].append(len(records))
+                    cols[2].append(pos)
+                    for j, t in enumerate(targets):
+                        cell = record[t] if record is not None else None
+                        cols[3 + j].append(None if cell is None else cell[0])
+                        cols[3 + len(targets) + j].append(None if cell is None else cell[1])
+            indices = pa.array(take, pa.int64())
+            arrays = [batch.column(n).take(indices) for n in keep_names]
+            arrays += [pa.array(c, t) for c, t in zip(cols, arrow_types)]
+            yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     return files.mapInArrow(parse_batches, out_schema)
