@@ -21,7 +21,8 @@ from feedyard.operators import extract as ex
 from feedyard.operators import ledger as led
 from feedyard.operators import validate as val
 from feedyard.operators.normalize import canonical_publication, title_case_author
-from feedyard.plans import layers, linking, reports
+from feedyard.operators.sessions import gap_sessions
+from feedyard.plans import incremental, layers, linking, reports
 from feedyard.plans.ingest import DEFAULT_AS_OF, FeedRun, UnknownStageError, check_stages, write_ingest
 from feedyard.plans.layers import Layout
 from feedyard.plans.orchestrate import orchestrated_run
@@ -29,6 +30,8 @@ from feedyard.runtime import collect_small, use_jdk_case_mapping, work_dir
 from feedyard.sources.jdbc import ServingTable, embedded_derby
 from feedyard.sources.landing import DEFAULT_LANDING_ROOT, feed_scan, path_lineage
 from feedyard.sources.tables import FeedTables, read_table
+from feedyard.streaming import feeds as feed_stream
+from feedyard.streaming import ledger as ledger_stream
 
 AS_OF = DEFAULT_AS_OF
 ROOT = DEFAULT_LANDING_ROOT
@@ -439,3 +442,63 @@ def stale_running_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_outcomes_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return led.run_outcomes_monthly(read_table(spark, tables_dir, "run_events"))
+
+
+# -- incremental and comparison ------------------------------------------------------------
+def incremental_daily_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest each landing day and merge its bronze rows into the long-lived article table."""
+    run = incremental.daily_ingest(_tables(spark, tables_dir), root=ROOT, as_of=AS_OF)
+    path = f"{work_dir(spark, 'daily-articles')}/by_day"
+    incremental.write_daily_bronze(run.valid, path)
+    return incremental.current_articles(spark.read.parquet(path))
+
+
+def summary_change_between_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country summary of a run before 2026-01-01 against a run over all landed files."""
+    return incremental.snapshot_country_summaries(_tables(spark, tables_dir), SNAPSHOT_CUTOFF, root=ROOT, as_of=AS_OF)
+
+
+def vendor_delivery_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vendor folder's file landings grouped into sessions split by 30-minute gaps."""
+    feeds = feed_scan(read_table(spark, tables_dir, "feed_files"), ROOT)
+    sessions = gap_sessions(feeds, "vendor", "modified_at", dt.timedelta(minutes=30), measures={"bytes": "length"})
+    return sessions.select("vendor", "session_start", "session_end", F.col("events").alias("files"), "bytes")
+
+
+# -- streaming ---------------------------------------------------------------------------
+def _streamed(spark: SparkSession, tables_dir: str) -> tuple[FeedTables, feed_stream.StreamState]:
+    tables = _tables(spark, tables_dir)
+    state = feed_stream.StreamState(work_dir(spark, "stream"))
+    source = feed_stream.landed_file_stream(spark, tables_dir, "feed_files.parquet")
+    feed_stream.run_streaming_ingest(spark, tables, source, state, AS_OF)
+    return tables, state
+
+
+def streaming_feed_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream landed files through ingest with durable duplicate claims; return bronze."""
+    _, state = _streamed(spark, tables_dir)
+    return feed_stream.read_bronze(spark, state)
+
+
+def streaming_country_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-country counts kept current by a stream over the appended bronze rows."""
+    _, state = _streamed(spark, tables_dir)
+    return feed_stream.maintain_country_counts(spark, state, f"{state.root}/country_counts")
+
+
+def hourly_article_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly windows per publication of streamed valid articles, late ones apart."""
+    _, state = _streamed(spark, tables_dir)
+    return feed_stream.hourly_windows(feed_stream.read_articles(spark, state))
+
+
+def invalid_rate_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered vendor and landing day pairs with a high share of rejected records."""
+    tables, state = _streamed(spark, tables_dir)
+    return feed_stream.invalid_rate_alerts(feed_stream.read_outcomes(spark, state), tables.vendor_registry)
+
+
+def streaming_run_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The run ledger maintained by a stream over the run event log."""
+    events = ledger_stream.run_event_stream(spark, tables_dir, "run_events.parquet")
+    return ledger_stream.maintain_run_ledger(spark, events, work_dir(spark, "ledger-stream"))

@@ -63,7 +63,10 @@ class FeedRun:
     """One ingest run over a landing snapshot.
 
     ``scope`` names extra columns of the landed files (for example a landing day) that
-    split the run into independent duplicate scopes, as if each scope were its own run.
+    split the run into independent duplicate scopes, as if each scope were its own run;
+    an array-typed scope column puts a file into several scopes, parsing it once.
+    ``order`` decides which copy of a key comes first; ``prior_claims`` holds keys
+    claimed by earlier input (a stream's earlier micro-batches).
     """
 
     def __init__(
@@ -77,6 +80,7 @@ class FeedRun:
         materialize: bool = True,
         scope: Sequence[str] = (),
         order: Sequence[str] = ("path", "record_pos"),
+        prior_claims: DataFrame | None = None,
     ):
         self.tables = tables
         self.root = root
@@ -87,6 +91,7 @@ class FeedRun:
         self.materialize = materialize
         self.scope = tuple(scope)
         self.order = tuple(order)
+        self.prior_claims = prior_claims
 
     # -- files -----------------------------------------------------------------------
     @cached_property
@@ -152,7 +157,9 @@ class FeedRun:
         """Normalised records with ``errors`` (empty array = valid)."""
         if "validator" not in self.stages:
             return self.normalized.withColumn("errors", F.array().cast("array<string>"))
-        return collect_errors(self.normalized, self.rules, self.as_of, order=self.order, scope=self.scope)
+        return collect_errors(
+            self.normalized, self.rules, self.as_of, order=self.order, scope=self.scope, prior=self.prior_claims
+        )
 
     # -- outputs ---------------------------------------------------------------------
     @cached_property
