@@ -24,12 +24,28 @@ WHITESPACE_CHARS = "".join(
               *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 )
 
+# DuckDB (RE2) statements of strip and collapse over ``documents``, used to test them.
+_RE2_WHITESPACE = "[\\t-\\r\\x{1c}-\\x{20}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
+STRIP_WHITESPACE_SQL = (
+    "SELECT doc_id, regexp_replace(regexp_replace(text, '^" + _RE2_WHITESPACE + "+', ''), '"
+    + _RE2_WHITESPACE + "+$', '') AS stripped FROM documents"
+)
+COLLAPSE_WHITESPACE_SQL = (
+    "SELECT doc_id, regexp_replace(text, '" + _RE2_WHITESPACE + "+', ' ', 'g') AS collapsed FROM documents"
+)
+
 _EDGES = f"\\A{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\\z"
 _RUNS = f"{WHITESPACE_CLASS}+"
 
 # Letters with the Unicode "cased" property (lower, upper or title case).
 _CASED = "\\p{IsLowercase}\\p{IsUppercase}\\p{IsTitlecase}"
 _CASED_RUNS = f"[{_CASED}]+|[^{_CASED}]+"
+# Unicode Case_Ignorable: marks, format characters, modifier letters and symbols, and the
+# word-break MidLetter, MidNumLet and Single_Quote characters.
+_CASE_IGNORABLE = (
+    "[\\p{Mn}\\p{Me}\\p{Cf}\\p{Lm}\\p{Sk}'.:\\x{B7}\\x{387}\\x{5F4}\\x{2018}\\x{2019}"
+    "\\x{2024}\\x{2027}\\x{FE13}\\x{FE52}\\x{FE55}\\x{FF07}\\x{FF0E}\\x{FF1A}]"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -68,11 +84,26 @@ def title_case(c: Column | str) -> Column:
     (or it starts the string) and lower-cased otherwise; other characters stay. The text
     is split into runs of cased and uncased characters and ``initcap`` (full case
     mapping) is applied to each cased run: ``o'neil`` -> ``O'Neil``, ``3rd`` -> ``3Rd``.
+
+    Lower-casing ``Σ`` depends on what follows: it is final (``ς``) unless a cased letter
+    comes next, possibly after case-ignorable characters such as ``.`` or ``'``. Each run
+    is therefore seen together with the two runs after it.
     """
     runs = F.regexp_extract_all(_col(c), F.lit(_CASED_RUNS), 0)
-    fixed = F.transform(
-        runs, lambda r: F.when(r.rlike(f"^[{_CASED}]"), F.initcap(r)).otherwise(r)
+    n = F.greatest(F.size(runs), F.lit(1))
+    zipped = F.arrays_zip(
+        runs.alias("run"), F.slice(runs, 2, n).alias("next"), F.slice(runs, 3, n).alias("after")
     )
+
+    def fix(z: Column) -> Column:
+        titled = F.initcap(z["run"])
+        not_final = z["after"].isNotNull() & z["next"].rlike(f"^{_CASE_IGNORABLE}+$")
+        sigma = F.when(
+            titled.endswith("ς") & z["run"].endswith("Σ") & not_final, F.regexp_replace(titled, "ς$", "σ")
+        ).otherwise(titled)
+        return F.when(z["run"].rlike(f"^[{_CASED}]"), sigma).otherwise(z["run"])
+
+    fixed = F.transform(zipped, fix)
     return F.when(_col(c).isNull(), F.lit(None).cast("string")).otherwise(F.array_join(fixed, ""))
 
 

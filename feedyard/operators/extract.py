@@ -33,6 +33,45 @@ LINEAGE = ("path", "vendor", "file", "record_pos")
 
 MALFORMED_XML = "Malformed XML"
 
+# DuckDB statements of the vendor joins over the feed scan, used to test them.
+_FEEDS_CTE = r"""
+WITH feeds AS (
+  SELECT path,
+         regexp_extract(path, '^file:/landing/newsfeeds/([^/]+)/raw/([^/]+\.xml)$', 1) AS vendor,
+         regexp_extract(path, '^file:/landing/newsfeeds/([^/]+)/raw/([^/]+\.xml)$', 2) AS file
+  FROM feed_files
+  WHERE regexp_matches(path, '^file:/landing/newsfeeds/([^/]+)/raw/([^/]+\.xml)$')
+)
+"""
+
+VENDOR_MAPPING_JOIN_SQL = _FEEDS_CTE + r"""
+SELECT f.path, f.vendor, r.mapping_name, m.record_tag
+FROM feeds f
+JOIN (SELECT DISTINCT vendor, mapping_name FROM vendor_registry) r ON f.vendor = r.vendor
+LEFT JOIN (SELECT mapping_name, min(record_tag) AS record_tag FROM vendor_mappings GROUP BY mapping_name) m
+  ON r.mapping_name = m.mapping_name
+"""
+
+UNKNOWN_VENDOR_REJECTS_SQL = _FEEDS_CTE + r"""
+SELECT path, file, 'Unknown vendor: ' || vendor AS errors
+FROM feeds
+WHERE vendor NOT IN (SELECT vendor FROM vendor_registry)
+"""
+
+UNKNOWN_VENDOR_FILES_SQL = r"""
+WITH feeds AS (
+  SELECT regexp_extract(path, '^file:/landing/newsfeeds/([^/]+)/raw/([^/]+\.xml)$', 1) AS vendor,
+         modified_at, length
+  FROM feed_files
+  WHERE regexp_matches(path, '^file:/landing/newsfeeds/([^/]+)/raw/([^/]+\.xml)$')
+)
+SELECT vendor, count(*) AS files, sum(length) AS bytes,
+       min(modified_at) AS first_landed, max(modified_at) AS last_landed
+FROM feeds
+WHERE vendor NOT IN (SELECT vendor FROM vendor_registry)
+GROUP BY vendor
+"""
+
 
 def mapping_specs(vendor_registry: DataFrame, vendor_mappings: DataFrame) -> DataFrame:
     """One row per registered vendor: mapping name, record tag and ordered source paths."""

@@ -13,6 +13,66 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# DuckDB statements of the ledger queries, used to test them.
+_LEDGER_CTE = """
+WITH ev AS (SELECT DISTINCT * FROM run_events),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY event_time DESC, event_id DESC) AS rn FROM ev
+),
+stepped AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY event_time DESC, event_id DESC) AS rn
+  FROM ev WHERE step IS NOT NULL
+),
+runs AS (
+  SELECT run_id, max(pipeline_name) AS pipeline_name,
+         min(event_time) FILTER (WHERE event_type = 'run_started') AS start_time
+  FROM ev GROUP BY run_id
+),
+ledger AS (
+  SELECT r.run_id, r.pipeline_name,
+         CASE l.event_type WHEN 'run_succeeded' THEN 'SUCCESS' WHEN 'run_failed' THEN 'FAILED' ELSE 'RUNNING' END
+           AS status,
+         r.start_time,
+         CASE WHEN l.event_type IN ('run_succeeded', 'run_failed') THEN l.event_time END AS end_time,
+         l.event_type AS last_type, l.event_time AS last_event_time,
+         l.records_processed AS last_records, l.error_message AS last_error
+  FROM runs r JOIN ranked l ON l.run_id = r.run_id AND l.rn = 1
+)
+"""
+
+RUN_LEDGER_SQL = _LEDGER_CTE + """
+SELECT run_id, pipeline_name, status, start_time, end_time,
+       CAST(trunc((epoch_us(end_time) - epoch_us(start_time)) / 1000000.0) AS INTEGER) AS duration_seconds,
+       CASE WHEN status = 'SUCCESS' THEN last_records END AS records_processed,
+       CASE WHEN status = 'FAILED' THEN last_error END AS error_message
+FROM ledger
+"""
+
+STEP_FAILURE_COUNTS_SQL = """
+SELECT step, count(DISTINCT event_id) AS failures, count(DISTINCT run_id) AS runs
+FROM run_events WHERE event_type = 'step_failed' GROUP BY step
+"""
+
+STALE_RUNNING_RUNS_SQL = _LEDGER_CTE + """
+SELECT l.run_id, l.pipeline_name, l.start_time, l.last_event_time, s.step AS last_step,
+       (epoch_us((SELECT max(event_time) FROM run_events)) - epoch_us(l.last_event_time)) / 3600000000.0
+         AS hours_idle
+FROM ledger l LEFT JOIN stepped s ON s.run_id = l.run_id AND s.rn = 1
+WHERE l.status = 'RUNNING'
+  AND epoch_us((SELECT max(event_time) FROM run_events)) - epoch_us(l.last_event_time) > 6 * 3600000000
+"""
+
+RUN_OUTCOMES_MONTHLY_SQL = _LEDGER_CTE + """
+SELECT pipeline_name, CAST(date_trunc('month', start_time) AS DATE) AS month,
+       count(*) AS runs,
+       count(*) FILTER (WHERE status = 'SUCCESS') AS succeeded,
+       count(*) FILTER (WHERE status = 'FAILED') AS failed,
+       count(*) FILTER (WHERE status = 'RUNNING') AS running,
+       avg(CAST(trunc((epoch_us(end_time) - epoch_us(start_time)) / 1000000.0) AS INTEGER)) AS avg_duration_seconds
+FROM ledger WHERE start_time IS NOT NULL
+GROUP BY pipeline_name, month
+"""
+
 LEDGER_COLUMNS = (
     "run_id",
     "pipeline_name",

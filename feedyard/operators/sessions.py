@@ -20,6 +20,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# DuckDB statement of the 30-minute delivery sessions of the feed files, used to test them.
+VENDOR_DELIVERY_SESSIONS_SQL = r"""
+WITH feeds AS (
+  SELECT regexp_extract(path, '^file:/landing/newsfeeds/([^/]+)/raw/([^/]+\.xml)$', 1) AS vendor,
+         modified_at, length
+  FROM feed_files
+  WHERE regexp_matches(path, '^file:/landing/newsfeeds/([^/]+)/raw/([^/]+\.xml)$')
+),
+flagged AS (
+  SELECT *, CASE WHEN lag(modified_at) OVER w IS NULL
+                   OR modified_at - lag(modified_at) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS starts
+  FROM feeds WINDOW w AS (PARTITION BY vendor ORDER BY modified_at)
+),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY vendor ORDER BY modified_at ROWS UNBOUNDED PRECEDING) AS session
+  FROM flagged
+)
+SELECT vendor, min(modified_at) AS session_start, max(modified_at) AS session_end,
+       count(*) AS files, sum(length) AS bytes
+FROM numbered GROUP BY vendor, session
+"""
+
+
 def gap_sessions(
     events: DataFrame,
     key: str,

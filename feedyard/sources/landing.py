@@ -17,6 +17,24 @@ from pyspark.sql import functions as F
 DEFAULT_LANDING_ROOT = "file:/landing/newsfeeds"
 
 
+# DuckDB statements of the same selections, used to test them.
+FEED_SCAN_SQL = r"""
+SELECT path,
+       regexp_extract(path, '^file:/landing/newsfeeds/([^/]+)/raw/([^/]+\.xml)$', 1) AS vendor,
+       regexp_extract(path, '^file:/landing/newsfeeds/([^/]+)/raw/([^/]+\.xml)$', 2) AS file,
+       modified_at, length
+FROM feed_files
+WHERE regexp_matches(path, '^file:/landing/newsfeeds/([^/]+)/raw/([^/]+\.xml)$')
+"""
+
+PATH_LINEAGE_SQL = r"""
+SELECT path,
+       CASE WHEN len(string_split(path, '/')) >= 3 THEN string_split(path, '/')[-3] END AS vendor,
+       string_split(path, '/')[-1] AS file
+FROM feed_files
+"""
+
+
 def feed_path_pattern(root: str) -> str:
     """Java regex for a feed path below ``root``; group 1 is the vendor, 2 the file name."""
     return "\\A" + re.escape(root.rstrip("/")) + "/([^/]+)/raw/([^/]+\\.xml)\\z"
@@ -25,13 +43,13 @@ def feed_path_pattern(root: str) -> str:
 def vendor_of(path: Column | str) -> Column:
     """Folder two levels above the file (third segment from the end)."""
     p = F.col(path) if isinstance(path, str) else path
-    return F.element_at(F.split(p, "/"), -3)
+    return F.try_element_at(F.split(p, "/"), F.lit(-3))
 
 
 def file_of(path: Column | str) -> Column:
     """Last path segment."""
     p = F.col(path) if isinstance(path, str) else path
-    return F.element_at(F.split(p, "/"), -1)
+    return F.try_element_at(F.split(p, "/"), F.lit(-1))
 
 
 def path_lineage(landed: DataFrame) -> DataFrame:
