@@ -61,7 +61,11 @@ class ModelRun:
     records: list[dict] = field(default_factory=list)
 
 
-def run_model(tables_dir: str, rule_set: str = "active", as_of: dt.datetime = AS_OF, files=None) -> ModelRun:
+def run_model(
+    tables_dir: str, rule_set: str = "active", as_of: dt.datetime = AS_OF, files=None, landing_order: bool = False
+) -> ModelRun:
+    """Run the rules over ``files`` (default: the whole table) in path order, or in landing
+    order ``(modified_at, path)`` when ``landing_order``."""
     files = files if files is not None else read(tables_dir, "feed_files")
     registry = {r["vendor"]: r["mapping_name"] for r in read(tables_dir, "vendor_registry")}
     mappings: dict[str, dict] = {}
@@ -74,7 +78,8 @@ def run_model(tables_dir: str, rule_set: str = "active", as_of: dt.datetime = AS
     dates = [r["field_name"] for r in sorted(rules, key=lambda r: r["position"]) if r["kind"] == "date"]
 
     out = ModelRun()
-    for f in sorted(files, key=lambda f: f["path"]):
+    order = (lambda f: (f["modified_at"], f["path"])) if landing_order else (lambda f: f["path"])
+    for f in sorted(files, key=order):
         m = FEED_RE.match(f["path"])
         if not m:
             continue
