@@ -11,7 +11,6 @@ validation time ``2026-07-01 00:00:00``.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from feedyard.plans.ingest import DEFAULT_AS_OF, FeedRun, UnknownStageError, che
 from feedyard.plans.layers import Layout
 from feedyard.plans.orchestrate import orchestrated_run
 from feedyard.runtime import collect_small, use_jdk_case_mapping, work_dir
-from feedyard.sources.jdbc import ServingTable, embedded_derby
+from feedyard.sources.jdbc import JdbcServingTable, ParquetServingTable, ServingTable
 from feedyard.sources.landing import DEFAULT_LANDING_ROOT, feed_scan, path_lineage
 from feedyard.sources.tables import FeedTables, read_table
 from feedyard.streaming import feeds as feed_stream
@@ -51,9 +50,10 @@ def _layout(spark: SparkSession, name: str) -> Layout:
     return Layout(work_dir(spark, name))
 
 
-def serving_table(spark: SparkSession) -> ServingTable:
-    """The serving database: ``feedyard.serving.url`` (and ``.driver``, ``.user``,
-    ``.password``) from the session, else a private in-process Derby database."""
+def serving_table(spark: SparkSession, layout: Layout) -> ServingTable:
+    """The serving table: over JDBC when the session names a database in
+    ``feedyard.serving.url`` (with ``.driver``, ``.user``, ``.password``), else a Parquet
+    table ``article_summary`` beside the layout's layers."""
     url = spark.conf.get("feedyard.serving.url", None)
     if url:
         props = {}
@@ -61,8 +61,8 @@ def serving_table(spark: SparkSession) -> ServingTable:
             value = spark.conf.get(f"feedyard.serving.{key}", None)
             if value:
                 props[key] = value
-        return ServingTable(spark, url, properties=props)
-    return embedded_derby(spark, f"feedyard_{uuid.uuid4().hex[:12]}")
+        return JdbcServingTable(spark, url, properties=props)
+    return ParquetServingTable(spark, f"{layout.root}/serving/article_summary")
 
 
 # -- landing area ----------------------------------------------------------------------
@@ -268,6 +268,16 @@ def delivery_lag_by_vendor_job(spark: SparkSession, tables_dir: str) -> DataFram
     return reports.delivery_lag_by_vendor(_run(spark, tables_dir, materialize=False).valid)
 
 
+def publication_freshness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per publication and month: how many valid articles land within an hour of publication."""
+    return reports.publication_freshness(_run(spark, tables_dir, materialize=False).valid)
+
+
+def cross_vendor_republication_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bodies of valid articles that land under two or more vendor folders."""
+    return reports.cross_vendor_republication(_run(spark, tables_dir, materialize=False).valid)
+
+
 def exact_content_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze articles with identical bodies under different keys."""
     return reports.exact_content_duplicates(_run(spark, tables_dir, materialize=False).bronze)
@@ -344,7 +354,7 @@ def publish_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = _ingested(spark, tables_dir, "publish")
     layers.build_silver(spark, layout)
     layers.build_gold(spark, layout)
-    return layers.publish_summary(spark, layout, serving_table(spark))
+    return layers.publish_summary(spark, layout, serving_table(spark, layout))
 
 
 def serve_article_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -414,13 +424,13 @@ def layer_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orchestrated_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the four jobs as one recorded run and return its ledger row."""
     layout = _layout(spark, "orchestrated")
-    return orchestrated_run(spark, _run(spark, tables_dir), layout, serving_table(spark), run_id=1)
+    return orchestrated_run(spark, _run(spark, tables_dir), layout, serving_table(spark, layout), run_id=1)
 
 
 def rerun_after_failure_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A run stopped after its silver step, then a clean rerun; return the serving table."""
     layout = _layout(spark, "rerun")
-    serving = serving_table(spark)
+    serving = serving_table(spark, layout)
     orchestrated_run(spark, _run(spark, tables_dir), layout, serving, run_id=1, fail_after="silver_to_gold").collect()
     orchestrated_run(spark, _run(spark, tables_dir), layout, serving, run_id=2).collect()
     return serving.read()

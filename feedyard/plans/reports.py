@@ -291,3 +291,46 @@ def stratified_sample(bronze: DataFrame, fraction: float = 0.01, seed: int = 0,
         .filter(F.col("_rank") <= keep)
         .select(*bronze.columns)
     )
+
+
+def publication_freshness(valid: DataFrame, within: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """Per publication and publication month: valid articles, the share that landed within
+    ``within`` of publication, and the median landing lag in hours (rank error 1/10,000)."""
+    lag = _lag_hours()
+    month = F.trunc(F.to_date(parse_feed_timestamp("published_date")), "month")
+    limit_hours = within.total_seconds() / 3600.0
+    return valid.groupBy("publication_name", month.alias("month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("articles"),
+        (F.count_if(lag <= F.lit(limit_hours)) / F.count(F.lit(1))).alias("fresh_share"),
+        F.percentile_approx(lag, 0.5, 10_000).alias("median_lag_hours"),
+    )
+
+
+def cross_vendor_republication(valid: DataFrame) -> DataFrame:
+    """Bodies that valid articles carry under two or more vendor folders (syndication).
+
+    Grouped by a digest of the body; per group the first landing (time, vendor, key), the
+    number of vendors and articles, and the hours between the first and last landing.
+    """
+    digest = F.sha2(F.col("content"), 256)
+    first = F.min(F.struct("modified_at", "vendor", "publication_name", "article_id"))
+    return (
+        valid.filter(F.col("content").isNotNull())
+        .groupBy(digest.alias("_digest"))
+        .agg(
+            first.alias("_first"),
+            F.max("modified_at").alias("_last"),
+            F.count_distinct("vendor").cast("bigint").alias("vendors"),
+            F.count(F.lit(1)).cast("bigint").alias("articles"),
+        )
+        .filter(F.col("vendors") >= 2)
+        .select(
+            F.col("_first")["vendor"].alias("first_vendor"),
+            F.col("_first")["publication_name"].alias("first_publication"),
+            F.col("_first")["article_id"].alias("first_article_id"),
+            F.col("_first")["modified_at"].alias("first_landed"),
+            "vendors",
+            "articles",
+            hours_between(F.col("_first")["modified_at"], F.col("_last")).alias("spread_hours"),
+        )
+    )

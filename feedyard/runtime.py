@@ -88,12 +88,34 @@ def collect_small(df: DataFrame, what: str, max_rows: int = MAX_CONFIG_ROWS) ->
     return rows
 
 
+def static_max_rows(df: DataFrame) -> int | None:
+    """The optimizer's upper bound on the row count of ``df``, when the plan proves one
+    (local data, limits, global aggregates); no job runs."""
+    bound = df._jdf.queryExecution().optimizedPlan().maxRows()
+    return int(bound.get()) if bound.isDefined() else None
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> DataFrame:
-    """Broadcast ``df`` if it has at most ``max_rows`` rows, else leave it to a shuffle join."""
-    n = df.limit(max_rows + 1).count()
+    """Broadcast ``df`` if it has at most ``max_rows`` rows, else leave it to a shuffle join.
+
+    The bound comes from the plan when it proves one, else from counting at most
+    ``max_rows + 1`` rows.
+    """
+    bound = static_max_rows(df)
+    n = bound if bound is not None else df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
+def localize(df: DataFrame, what: str, max_rows: int = MAX_CONFIG_ROWS) -> DataFrame:
+    """A small configuration table, read once and kept as local data in the plan.
+
+    Later plans then carry the rows themselves (no file scan, no shuffle to de-duplicate)
+    and their size is known to the optimizer.
+    """
+    rows = collect_small(df, what, max_rows)
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
 def local_path(uri: str) -> str:
     """File-system path of a ``file:`` URI (for local checks only)."""
     return uri[len("file:"):] if uri.startswith("file:") else uri

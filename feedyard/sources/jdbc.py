@@ -1,10 +1,9 @@
-"""The serving table, reached over JDBC.
+"""The serving table that the summary is published to.
 
-The summary is published by replacing the table whole (overwrite), and read back with
-the two published columns. Any JDBC database works; the caller supplies the URL and
-connection properties. ``embedded_derby`` names an in-process Derby database that ships
-with Spark, which needs no server and suits a single-JVM (local) session only: on a
-cluster every executor would get its own private copy.
+Publishing replaces the table whole, and readers get the two published columns back.
+``JdbcServingTable`` writes to any database over JDBC; the caller supplies the URL and
+connection properties. Where no serving database is configured, ``ParquetServingTable``
+keeps the same contract in a Parquet table (replaced whole, read back by name).
 """
 
 from __future__ import annotations
@@ -13,9 +12,20 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+SERVING_COLUMNS = ("country", "article_count")
+
+
+def _published(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """The named columns, matched case-insensitively (databases may fold case)."""
+    by_lower = {c.lower(): c for c in df.columns}
+    out = df.select(*[df[by_lower[c.lower()]].alias(c) for c in columns])
+    if "article_count" in columns:
+        out = out.withColumn("article_count", out["article_count"].cast("bigint"))
+    return out
+
 
 @dataclass(frozen=True)
-class ServingTable:
+class JdbcServingTable:
     spark: SparkSession
     url: str
     table: str = "article_summary"
@@ -25,21 +35,20 @@ class ServingTable:
         """Replace the table's contents with ``df`` (drop and recreate)."""
         df.write.mode("overwrite").jdbc(self.url, self.table, properties=dict(self.properties))
 
-    def read(self, columns: tuple[str, ...] = ("country", "article_count")) -> DataFrame:
-        """The named columns, matched case-insensitively (databases may fold case)."""
-        df = self.spark.read.jdbc(self.url, self.table, properties=dict(self.properties))
-        by_lower = {c.lower(): c for c in df.columns}
-        picked = [df[by_lower[c.lower()]].alias(c) for c in columns]
-        out = df.select(*picked)
-        if "article_count" in columns:
-            out = out.withColumn("article_count", out["article_count"].cast("bigint"))
-        return out
-
-
-def embedded_derby(spark: SparkSession, database: str = "feedyard") -> ServingTable:
-    """A serving table in an in-memory Derby database inside this JVM (local use only)."""
-    return ServingTable(
-        spark,
-        f"jdbc:derby:memory:{database};create=true",
-        properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"},
-    )
+    def read(self, columns: tuple[str, ...] = SERVING_COLUMNS) -> DataFrame:
+        return _published(self.spark.read.jdbc(self.url, self.table, properties=dict(self.properties)), columns)
+
+
+@dataclass(frozen=True)
+class ParquetServingTable:
+    spark: SparkSession
+    path: str
+
+    def replace(self, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(self.path)
+
+    def read(self, columns: tuple[str, ...] = SERVING_COLUMNS) -> DataFrame:
+        return _published(self.spark.read.parquet(self.path), columns)
+
+
+ServingTable = JdbcServingTable | ParquetServingTable

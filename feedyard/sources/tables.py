@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedyard.runtime import localize
+
 FEED_FILES_SCHEMA = "path string, modified_at timestamp_ntz, length bigint, content binary"
 VENDOR_REGISTRY_SCHEMA = "vendor string, mapping_name string"
 VENDOR_MAPPINGS_SCHEMA = (
@@ -62,13 +64,19 @@ class FeedTables:
 
     @classmethod
     def read(cls, spark: SparkSession, tables_dir: str) -> "FeedTables":
+        """Read a snapshot. The configuration tables are small and do not grow with the
+        feeds: each is read once (size-checked) and kept as local data."""
+
+        def config(name: str) -> DataFrame:
+            return localize(read_table(spark, tables_dir, name).dropDuplicates(), name)
+
         return cls(
             feed_files=read_table(spark, tables_dir, "feed_files"),
-            vendor_registry=read_table(spark, tables_dir, "vendor_registry").dropDuplicates(),
-            vendor_mappings=read_table(spark, tables_dir, "vendor_mappings").dropDuplicates(),
-            validation_rules=read_table(spark, tables_dir, "validation_rules").dropDuplicates(),
-            publication_aliases=read_table(spark, tables_dir, "publication_aliases").dropDuplicates(),
-            stage_configs=read_table(spark, tables_dir, "stage_configs").dropDuplicates(),
+            vendor_registry=config("vendor_registry"),
+            vendor_mappings=config("vendor_mappings"),
+            validation_rules=config("validation_rules"),
+            publication_aliases=config("publication_aliases"),
+            stage_configs=config("stage_configs"),
         )
 
     def with_files(self, feed_files: DataFrame) -> "FeedTables":

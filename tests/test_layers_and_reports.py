@@ -16,7 +16,7 @@ from feedyard.plans.ingest import FeedRun, write_ingest
 from feedyard.plans.layers import Layout
 from feedyard.plans.orchestrate import orchestrated_run
 from feedyard.runtime import work_dir
-from feedyard.sources.jdbc import embedded_derby
+from feedyard.sources.jdbc import ParquetServingTable
 from feedyard.sources.tables import FeedTables
 from conftest import data_dir
 
@@ -66,7 +66,7 @@ def test_publishing_twice_equals_once(spark, folder):
     write_ingest(FeedRun(FeedTables.read(spark, folder)), layout.bronze, layout.rejects)
     layers.build_silver(spark, layout)
     layers.build_gold(spark, layout)
-    serving = embedded_derby(spark, "feedyard_test_twice")
+    serving = ParquetServingTable(spark, f"{layout.root}/serving")
     once = sorted(map(tuple, layers.publish_summary(spark, layout, serving).collect()), key=repr)
     twice = sorted(map(tuple, layers.publish_summary(spark, layout, serving).collect()), key=repr)
     assert once == twice
@@ -76,7 +76,7 @@ def test_rerun_after_a_stopped_run_equals_a_clean_run(spark, folder):
     clean = sorted(map(tuple, jobs.publish_summary_job(spark, folder).collect()), key=repr)
     for stop_after in ("ingest", "bronze_to_silver", "silver_to_gold"):
         layout = Layout(work_dir(spark, "rerun"))
-        serving = embedded_derby(spark, f"feedyard_test_rerun_{stop_after}")
+        serving = ParquetServingTable(spark, f"{layout.root}/serving")
         tables = FeedTables.read(spark, folder)
         first = orchestrated_run(spark, FeedRun(tables), layout, serving, 1, fail_after=stop_after).first()
         assert (first.status, first.error_message) == ("FAILED", f"{stop_after} failed")
@@ -208,3 +208,40 @@ def test_summary_change_between_runs(spark, folder):
     ca = collections.Counter(r["country"] for r in after.records if not r["errors"])
     got = {r.country: (r.before_count, r.after_count, r.delta) for r in jobs.summary_change_between_runs_job(spark, folder).collect()}
     assert got == {c: (cb[c], ca[c], ca[c] - cb[c]) for c in set(cb) | set(ca)}
+
+
+def _lag_hours(r):
+    published = model.valid_date(r["published_date"])
+    return (r["modified_at"] - published).total_seconds() / 3600.0
+
+
+def test_publication_freshness(spark, folder, expected):
+    groups = collections.defaultdict(list)
+    for r in expected.records:
+        if not r["errors"]:
+            month = model.valid_date(r["published_date"]).date().replace(day=1)
+            groups[(r["publication_name"], month)].append(_lag_hours(r))
+    got = {(r.publication_name, r.month): r for r in jobs.publication_freshness_job(spark, folder).collect()}
+    assert set(got) == set(groups)
+    for key, lags in groups.items():
+        row = got[key]
+        assert row.articles == len(lags)
+        assert abs(row.fresh_share - sum(1 for x in lags if x <= 1.0) / len(lags)) < 1e-9
+        ordered = sorted(lags)
+        target = math.ceil(0.5 * len(ordered))
+        assert any(abs(v - row.median_lag_hours) < 1e-6 for v in ordered[max(0, target - 1 - 1): target + 1])
+
+
+def test_cross_vendor_republication(spark, folder, expected):
+    bodies = collections.defaultdict(list)
+    for r in expected.records:
+        if not r["errors"] and r["content"] is not None:
+            bodies[r["content"]].append(r)
+    want = {}
+    for recs in bodies.values():
+        if len({r["vendor"] for r in recs}) >= 2:
+            first = min(recs, key=lambda r: (r["modified_at"], r["vendor"], r["publication_name"], r["article_id"]))
+            want[(first["publication_name"], first["article_id"])] = (len({r["vendor"] for r in recs}), len(recs))
+    got = {(r.first_publication, r.first_article_id): (r.vendors, r.articles)
+           for r in jobs.cross_vendor_republication_job(spark, folder).collect()}
+    assert got == want
