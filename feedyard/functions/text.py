@@ -124,4 +124,4 @@ def letter_terms(c: Column | str) -> Column:
 
 def word_tokens(c: Column | str) -> Column:
     """Maximal runs of non-whitespace of the lower-cased text."""
-    return F.regexp_extract_all(F.lower(_col(c)), F.lit(f"[^{WHITESPACE_CLASS[1:-1]}]+"), 0)
+    return F.filter(F.split(F.lower(_col(c)), _RUNS), lambda w: w != F.lit(""))

@@ -197,18 +197,18 @@ def duplicate_articles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def collect_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All validation messages of every record, in rule order."""
-    return _run(spark, tables_dir, materialize=False).validated.select("path", "file", "record_pos", "errors")
+    return _run(spark, tables_dir).validated.select("path", "file", "record_pos", "errors")
 
 
 def strict_rules_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All validation messages under the strict rule set (author also required)."""
-    run = _run(spark, tables_dir, materialize=False, rule_set="strict")
+    run = _run(spark, tables_dir, rule_set="strict")
     return run.validated.select("path", "record_pos", "errors")
 
 
 def duplicate_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated keys with copies, files and whether the claiming copy was valid."""
-    return reports.duplicate_groups(_run(spark, tables_dir, materialize=False).validated)
+    return reports.duplicate_groups(_run(spark, tables_dir).validated)
 
 
 def shared_ids_across_publications_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,27 +260,27 @@ def rejects_by_reason_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_deliveries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid articles whose file landed more than a week after publication."""
-    return reports.late_deliveries(_run(spark, tables_dir, materialize=False).valid)
+    return reports.late_deliveries(_run(spark, tables_dir).valid)
 
 
 def delivery_lag_by_vendor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vendor: how long after publication valid articles land."""
-    return reports.delivery_lag_by_vendor(_run(spark, tables_dir, materialize=False).valid)
+    return reports.delivery_lag_by_vendor(_run(spark, tables_dir).valid)
 
 
 def publication_freshness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per publication and month: how many valid articles land within an hour of publication."""
-    return reports.publication_freshness(_run(spark, tables_dir, materialize=False).valid)
+    return reports.publication_freshness(_run(spark, tables_dir).valid)
 
 
 def cross_vendor_republication_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bodies of valid articles that land under two or more vendor folders."""
-    return reports.cross_vendor_republication(_run(spark, tables_dir, materialize=False).valid)
+    return reports.cross_vendor_republication(_run(spark, tables_dir).valid)
 
 
 def exact_content_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze articles with identical bodies under different keys."""
-    return reports.exact_content_duplicates(_run(spark, tables_dir, materialize=False).bronze)
+    return reports.exact_content_duplicates(_run(spark, tables_dir).bronze)
 
 
 def near_duplicate_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:

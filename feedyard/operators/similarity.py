@@ -32,20 +32,17 @@ from pyspark.sql import functions as F
 from feedyard.functions.text import word_tokens
 
 
-def shingles(text: Column, k: int = 5) -> Column:
+def shingles(words: Column, k: int = 5) -> Column:
     """Distinct runs of ``k`` consecutive words (one shingle of all words if fewer).
 
-    The word list is zipped with itself shifted by 1..k-1 places, so each word list is
-    computed once per row (a lambda over positions would recompute it per position).
+    ``words`` should be a column of its own (not an inline expression), since the lambda
+    indexes into it once per position. Positions past the end are null and skipped by
+    ``concat_ws``, which also yields the single all-words shingle of a short text.
     """
-    words = word_tokens(text)
     n = F.size(words)
-    shifted = [F.slice(words, j + 1, F.greatest(n, F.lit(1))).alias(f"w{j}") for j in range(k)]
-    windows = F.filter(F.arrays_zip(*shifted), lambda z: z[f"w{k - 1}"].isNotNull())
-    runs = F.transform(windows, lambda z: F.concat_ws(" ", *[z[f"w{j}"] for j in range(k)]))
-    return F.array_distinct(
-        F.when(n >= k, runs).when(n > 0, F.array(F.array_join(words, " "))).otherwise(F.array().cast("array<string>"))
-    )
+    starts = F.sequence(F.lit(1), F.greatest(n - F.lit(k - 1), F.lit(1)))
+    runs = F.transform(starts, lambda i: F.concat_ws(" ", *[F.try_element_at(words, i + j) for j in range(k)]))
+    return F.when(n > 0, F.array_distinct(runs)).otherwise(F.array().cast("array<string>"))
 
 
 def _min_overlap_prefix(size: Column, threshold: Fraction) -> Column:
@@ -61,9 +58,12 @@ def _key_struct(key: Sequence[str]) -> Column:
 
 def shingle_sets(docs: DataFrame, key: Sequence[str], text: str, k: int = 5) -> DataFrame:
     """``_key`` (struct of the key columns), ``_sh`` (sorted shingle set), ``_digest``."""
-    sh = F.array_sort(shingles(F.col(text), k))
+    # explode of a one-element array: a Generate node, which projections are never merged
+    # through, so the words are split once per row even though the shingle lambda reads
+    # them once per position
+    words = docs.select(_key_struct(key).alias("_key"), F.explode(F.array(word_tokens(F.col(text)))).alias("_words"))
     return (
-        docs.select(_key_struct(key).alias("_key"), sh.alias("_sh"))
+        words.select("_key", F.array_sort(shingles(F.col("_words"), k)).alias("_sh"))
         .filter(F.size("_sh") > 0)
         .withColumn("_digest", F.sha2(F.array_join("_sh", "\u0001"), 256))
     )
@@ -118,14 +118,21 @@ def _prefix_window():
     return Window.partitionBy("_rep").orderBy(F.col("_f").asc(), F.col("_t").asc())
 
 
+def _materialized_groups(docs: DataFrame, key: Sequence[str], text: str, k: int) -> tuple[DataFrame, DataFrame]:
+    """Shingle sets grouped into identical groups, checkpointed: both are read by several
+    branches of the join, which would otherwise each recompute the shingles."""
+    sets = shingle_sets(docs, key, text, k).checkpoint(eager=True)
+    reps, members = identical_groups(sets)
+    return reps.checkpoint(eager=True), members.checkpoint(eager=True)
+
+
 def near_duplicate_pairs(docs: DataFrame, key: Sequence[str], text: str, threshold: float | Fraction = Fraction(9, 10), k: int = 5) -> DataFrame:
     """All pairs of rows with different keys and shingle Jaccard >= threshold.
 
     Returns ``_a``, ``_b`` (key structs, ``_a < _b``) and the exact ``jaccard``.
     """
     t = Fraction(threshold).limit_denominator(10_000) if not isinstance(threshold, Fraction) else threshold
-    sets = shingle_sets(docs, key, text, k)
-    reps, members = identical_groups(sets)
+    reps, members = _materialized_groups(docs, key, text, k)
     rep_pairs = similar_representative_pairs(reps, t)
     ma = members.select(F.col("_rep").alias("_a"), F.col("_key").alias("_ka"))
     mb = members.select(F.col("_rep").alias("_b"), F.col("_key").alias("_kb"))
@@ -146,8 +153,7 @@ def near_duplicate_links(docs: DataFrame, key: Sequence[str], text: str, thresho
     clusters: representative pairs above the threshold, and each identical copy linked to
     its representative (a star, not all pairs)."""
     t = Fraction(threshold).limit_denominator(10_000) if not isinstance(threshold, Fraction) else threshold
-    sets = shingle_sets(docs, key, text, k)
-    reps, members = identical_groups(sets)
+    reps, members = _materialized_groups(docs, key, text, k)
     rep_pairs = similar_representative_pairs(reps, t).select(F.col("_a").alias("src"), F.col("_b").alias("dst"))
     copies = members.filter(F.col("_key") != F.col("_rep")).select(F.col("_key").alias("src"), F.col("_rep").alias("dst"))
     return rep_pairs.unionByName(copies)

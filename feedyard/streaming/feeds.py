@@ -120,7 +120,7 @@ class StreamingIngest:
                 prior_claims=prior,
                 **self.run_options,
             )
-            validated = run.validated.persist(StorageLevel.MEMORY_AND_DISK)
+            validated = run.validated
             valid = F.size("errors") == 0
             _write_partition(
                 validated.filter(valid).select(
@@ -139,7 +139,6 @@ class StreamingIngest:
             keyed = ~is_blank("publication_name") & ~is_blank("article_id")
             new_keys = validated.filter(keyed).select("publication_name", "article_id").distinct()
             _write_partition(new_keys.join(prior, ["publication_name", "article_id"], "left_anti"), self.state.seen_keys, batch_id)
-            validated.unpersist()
         finally:
             files.unpersist()
 
