@@ -285,17 +285,17 @@ def exact_content_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def near_duplicate_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of bronze articles whose bodies are at least 90 % alike (5-word shingles)."""
-    return linking.near_duplicate_pair_report(_run(spark, tables_dir).bronze)
+    return linking.near_duplicate_pair_report(_run(spark, tables_dir, keep_validated=True).bronze)
 
 
 def near_duplicate_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze articles grouped into clusters of near-identical bodies."""
-    return linking.near_duplicate_cluster_report(_run(spark, tables_dir).bronze)
+    return linking.near_duplicate_cluster_report(_run(spark, tables_dir, keep_validated=True).bronze)
 
 
 def story_threads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze articles joined into threads by equal bodies or headlines."""
-    return linking.story_thread_report(_run(spark, tables_dir).bronze)
+    return linking.story_thread_report(_run(spark, tables_dir, keep_validated=True).bronze)
 
 
 def stratified_article_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:

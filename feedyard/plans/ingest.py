@@ -1,10 +1,9 @@
 """The ingest job: landed feed files to the bronze table and the reject report.
 
 ``FeedRun`` builds the plan once and hands out its outputs. Files are parsed exactly once
-per run: the parsed file table, and then the validated records, are checkpointed into the
-shared checkpoint folder (which also cuts lineage, so a lost executor re-reads the
-checkpoint instead of re-parsing), and every output -- records, rejects, metrics -- is
-derived from them.
+per run: the parsed file table is checkpointed into the shared checkpoint folder (which
+also cuts lineage, so a lost executor re-reads the checkpoint instead of re-parsing), and
+every output -- records, rejects, metrics -- is derived from it.
 
 Configured stages (``stage_configs``) choose which cleaning steps run, in order:
 
@@ -24,6 +23,7 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -81,6 +81,7 @@ class FeedRun:
         scope: Sequence[str] = (),
         order: Sequence[str] = ("path", "record_pos"),
         prior_claims: DataFrame | None = None,
+        keep_validated: bool = False,
     ):
         self.tables = tables
         self.root = root
@@ -92,6 +93,7 @@ class FeedRun:
         self.scope = tuple(scope)
         self.order = tuple(order)
         self.prior_claims = prior_claims
+        self.keep_validated = keep_validated
 
     # -- files -----------------------------------------------------------------------
     @cached_property
@@ -154,15 +156,16 @@ class FeedRun:
 
     @cached_property
     def validated(self) -> DataFrame:
-        """Normalised records with ``errors`` (empty array = valid), checkpointed when
-        ``materialize``: every output of a run reads them, so the duplicate join runs once."""
+        """Normalised records with ``errors`` (empty array = valid). With ``keep_validated``
+        they are checkpointed, for plans that read them in many branches (similarity
+        joins, component rounds), so the duplicate join runs once."""
         if "validator" not in self.stages:
             validated = self.normalized.withColumn("errors", F.array().cast("array<string>"))
         else:
             validated = collect_errors(
                 self.normalized, self.rules, self.as_of, order=self.order, scope=self.scope, prior=self.prior_claims
             )
-        return validated.checkpoint(eager=True) if self.materialize else validated
+        return validated.checkpoint(eager=True) if self.keep_validated else validated
 
     # -- outputs ---------------------------------------------------------------------
     @cached_property
@@ -235,11 +238,16 @@ class FeedRun:
 def write_ingest(run: FeedRun, bronze_path: str, rejects_path: str) -> dict:
     """Overwrite bronze (Parquet) and the reject report (JSON Lines), also when empty.
 
-    Both writes and the totals read the run's validated records (checkpointed when the run
-    materialises). Returns the run totals.
+    Both writes and the totals read the validated records, so they are persisted for the
+    three jobs and released after (a lost block is recomputed from the parse checkpoint).
+    Returns the run totals.
     """
-    run.bronze.write.mode("overwrite").parquet(bronze_path)
-    run.reject_report.write.mode("overwrite").json(rejects_path)
-    totals = run.run_summary.first().asDict()
-    totals["records_extracted"] = totals["valid_total"] + totals["record_rejects"]
+    validated = run.validated.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        run.bronze.write.mode("overwrite").parquet(bronze_path)
+        run.reject_report.write.mode("overwrite").json(rejects_path)
+        totals = run.run_summary.first().asDict()
+        totals["records_extracted"] = totals["valid_total"] + totals["record_rejects"]
+    finally:
+        validated.unpersist()
     return totals

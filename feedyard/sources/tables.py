@@ -68,7 +68,7 @@ class FeedTables:
         feeds: each is read once (size-checked) and kept as local data."""
 
         def config(name: str) -> DataFrame:
-            return localize(read_table(spark, tables_dir, name).dropDuplicates(), name)
+            return localize(read_table(spark, tables_dir, name), name)
 
         return cls(
             feed_files=read_table(spark, tables_dir, "feed_files"),
