@@ -106,18 +106,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> DataFra
     return F.broadcast(df) if n <= max_rows else df
 
 
-def localize(df: DataFrame, what: str, max_rows: int = MAX_CONFIG_ROWS, distinct: bool = True) -> DataFrame:
-    """A small configuration table, read once and kept as local data in the plan.
-
-    Later plans then carry the rows themselves (no file scan) and their size is known to
-    the optimizer. With ``distinct``, equal rows (copies) are kept once.
-    """
-    rows = collect_small(df, what, max_rows)
-    if distinct:
-        rows = list(dict.fromkeys(tuple(r) for r in rows))
-    return df.sparkSession.createDataFrame(rows, df.schema)
-
-
 def local_path(uri: str) -> str:
     """File-system path of a ``file:`` URI (for local checks only)."""
     return uri[len("file:"):] if uri.startswith("file:") else uri

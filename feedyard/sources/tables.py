@@ -12,8 +12,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedyard.runtime import localize
-
 FEED_FILES_SCHEMA = "path string, modified_at timestamp_ntz, length bigint, content binary"
 VENDOR_REGISTRY_SCHEMA = "vendor string, mapping_name string"
 VENDOR_MAPPINGS_SCHEMA = (
@@ -64,11 +62,11 @@ class FeedTables:
 
     @classmethod
     def read(cls, spark: SparkSession, tables_dir: str) -> "FeedTables":
-        """Read a snapshot. The configuration tables are small and do not grow with the
-        feeds: each is read once (size-checked) and kept as local data."""
+        """Read a snapshot. Equal rows of a configuration table are copies and are kept
+        once; joins broadcast these tables after a size check."""
 
         def config(name: str) -> DataFrame:
-            return localize(read_table(spark, tables_dir, name), name)
+            return read_table(spark, tables_dir, name).dropDuplicates()
 
         return cls(
             feed_files=read_table(spark, tables_dir, "feed_files"),
