@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from feedyard.llm.quality import QUALITY_RULES, order_rules, rejecting_rule, tex
 from feedyard.llm.secret_scan import KINDS as SECRET_KINDS
 from feedyard.llm.secret_scan import scan_secrets
 from feedyard.llm.sharding import shuffle_into_shards
-from feedyard.llm.shingles import word_hashes
+from feedyard.llm.shingles import count_words
 from feedyard.llm.urls import UrlRule, judge_urls
 
 SHARDS = 16
@@ -55,7 +54,7 @@ def count_kind(spans: Column, kind: str) -> Column:
 @F.arrow_udf(LongType())
 def word_count(texts: pa.Array) -> pa.Array:
     """Words of each text; null has none."""
-    return pa.array(np.diff(word_hashes(texts)[1]))
+    return pa.array(count_words(texts))
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -173,6 +173,7 @@ def mix_sources(
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
+    ship_library(spark)
     rows = documents.select("source", F.coalesce("size", F.lit(0)).cast("long").alias("size"), *keys).checkpoint()
     sums = sorted(((s, n) for s, n in rows.groupBy("source").agg(F.sum("size")).collect()), key=lambda x: (x[0] is None, x[0] or ""))
     targets = target_sizes([n for _, n in sums], [weights[i % len(weights)] for i in range(len(sums))], most_repeats)

@@ -7,6 +7,8 @@ bytes finds the same words as working on characters. Hashes have 64 bits.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -25,52 +27,63 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and where each text's words start (one entry more than texts).
+#: Texts are hashed this many at a time, since a byte of text takes about 40 of work space.
+TEXTS_AT_ONCE = 128
 
-    Null texts have no words.
-    """
+
+def _find_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bytes, which of them are in words, where words start, and each text's first word (one entry more)."""
     texts = texts.cast(pa.large_binary())
     if texts.null_count:
         texts = texts.fill_null(b"")
+    if not len(texts):
+        return np.zeros(0, np.uint8), np.zeros(0, bool), np.zeros(0, np.int64), np.zeros(1, np.int64)
     ends = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[ends[0] : ends[-1]] if len(texts) else np.zeros(0, np.uint8)
-    text_starts = ends[:-1] - ends[0] if len(texts) else np.zeros(0, np.int64)
+    data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[ends[0] : ends[-1]]
     inside = ~_IS_SPACE[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
-    borders = text_starts[text_starts < data.size]
+    borders = ends[:-1] - ends[0]
+    borders = borders[borders < data.size]
     first[borders] = inside[borders]
     starts = np.flatnonzero(first)
-    first_words = np.searchsorted(starts, np.append(text_starts, data.size))
+    return data, inside, starts, np.searchsorted(starts, ends - ends[0])
+
+
+def count_words(texts: pa.Array) -> np.ndarray:
+    """How many words each text has; null has none."""
+    counts = [np.diff(_find_words(texts.slice(i, TEXTS_AT_ONCE))[3]) for i in range(0, len(texts), TEXTS_AT_ONCE)]
+    return np.concatenate(counts) if counts else np.zeros(0, np.int64)
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and each text's first word (one entry more than texts)."""
+    data, inside, starts, first_words = _find_words(texts)
     if not starts.size:
         return np.zeros(0, np.uint64), first_words
-    word_of_byte = np.cumsum(first) - 1
-    word_of_byte[: starts[0]] = 0
-    place = np.arange(data.size) - starts[word_of_byte]
-    place[: starts[0]] = 0
-    powers = np.cumprod(np.full(int(place.max()) + 1, _BASE, dtype=np.uint64))
-    codes = np.where(inside, _BYTE_CODES[data] * powers[place], np.uint64(0))
-    return mix(np.add.reduceat(codes, starts)), first_words
+    lengths = np.diff(np.append(starts, data.size))
+    place = np.arange(starts[0], data.size) - np.repeat(starts, lengths)
+    powers = np.cumprod(np.full(int(lengths.max()), _BASE, dtype=np.uint64))
+    codes = np.where(inside[starts[0] :], _BYTE_CODES[data[starts[0] :]] * powers[place], np.uint64(0))
+    return mix(np.add.reduceat(codes, starts - starts[0])), first_words
 
 
-def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
+def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text.
 
     A text with fewer than ``words`` words has its whole word sequence as its one shingle;
     a text without words, or null, has none.
     """
-    hashes, first_words = word_hashes(texts)
-    rolled = _chain(hashes, words)
-    sets = []
-    for start, end in zip(first_words[:-1].tolist(), first_words[1:].tolist()):
-        if end - start >= words:
-            sets.append(np.unique(rolled[start : end - words + 1]))
-        elif end > start:
-            sets.append(_chain(hashes[start:end], end - start) + np.uint64(end - start))
-        else:
-            sets.append(np.zeros(0, np.uint64))
-    return sets
+    for i in range(0, len(texts), TEXTS_AT_ONCE):
+        hashes, first_words = word_hashes(texts.slice(i, TEXTS_AT_ONCE))
+        chained = _chain(hashes, words)
+        for start, end in zip(first_words[:-1].tolist(), first_words[1:].tolist()):
+            if end - start >= words:
+                yield np.unique(chained[start : end - words + 1])
+            elif end > start:
+                yield _chain(hashes[start:end], end - start) + np.uint64(end - start)
+            else:
+                yield np.zeros(0, np.uint64)
 
 
 def _chain(hashes: np.ndarray, words: int) -> np.ndarray:
