@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
 import string
+import unicodedata
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -11,27 +13,44 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedyard.runtime import ship_library
+from feedyard.runtime import checkpoint_root, ship_library
 
 #: Documents packed together. A group leaves a few windows partly empty, so larger groups pad less.
 DOCUMENTS_PER_GROUP = 5_000
 #: Words whose ids a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 1_500_000
+#: What ends the vocabulary entries that end a word.
+WORD_END = "</w>"
+# Byte-level vocabularies write a printable byte as itself and number the others from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_OF = {chr(b): b for b in _PRINTABLE} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 #: Sequence ids from here on are windows that one long document fills.
 FULL_WINDOWS = 1 << 62
 
 
+def _token_bytes(token: str) -> bytes:
+    """The bytes of a vocabulary entry, in which every byte is written as one printable character."""
+    return bytes(_BYTE_OF[c] for c in token)
+
+
 class WordTokenizer:
-    """Token ids of texts, for tokenizers that ignore case and split at white space and punctuation.
+    """Token ids of texts, for byte-pair tokenizers with word ends that ignore case.
 
-    The ids of such a text are those of its words in a row, and words recur. Each is encoded
-    once and remembered.
+    Such a tokenizer splits at white space and punctuation, so the ids of a text are those of
+    its words in a row. Words recur, so each is encoded once and remembered. Plain words go
+    through a faster encoder with the same merges, in which a zero byte marks the word's end.
     """
 
     def __init__(self, data: str) -> None:
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(data)
+        vocabulary = {t: i for t, i in json.loads(data)["model"]["vocab"].items() if not t.startswith("<|")}
+        ranks = {_token_bytes(t.removesuffix(WORD_END)) + b"\0" * t.endswith(WORD_END): i for t, i in vocabulary.items()}
+        self.plain = Encoding("plain words", pat_str=r"[^\x00]*\x00", mergeable_ranks=ranks, special_tokens={})
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for t, i in vocabulary.items() if t.endswith(WORD_END)]] = True
         self.ids: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
@@ -57,10 +76,16 @@ class WordTokenizer:
 
     def _learn(self, parts: set[str]) -> None:
         new = [p for p in parts if p not in self.ids]
-        for i in range(0, len(new), 10_000):
-            some = new[i : i + 10_000]
-            for part, encoded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.ids[part] = np.array(encoded.ids, "<u4").tobytes()
+        plain = {p: "".join([c.lower() for c in unicodedata.normalize("NFC", p)]) for p in new if p.isalpha()}
+        plain = {p: lowered for p, lowered in plain.items() if lowered.isalpha()}
+        if plain:
+            ids = np.array(self.plain.encode_ordinary("\0".join(plain.values()) + "\0"), "<u4")
+            data, at = ids.tobytes(), 0
+            for part, end in zip(plain, (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()):
+                self.ids[part], at = data[at:end], end
+        other = [p for p in new if p not in plain]
+        for part, encoded in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            self.ids[part] = np.array(encoded.ids, "<u4").tobytes()
 
 
 class OpenWindows:
@@ -162,6 +187,8 @@ def pack_pieces(pieces: DataFrame, keys: Sequence[str], groups: int, window: int
     without gaps from offset 0. Sequence ids are unique, not consecutive.
     """
     ship_library(pieces.sparkSession)
+    checkpoint_root(pieces.sparkSession)
+    pieces = pieces.checkpoint()  # both halves below read it, and tokenizing is the costly part
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     full = pieces.filter(F.col("length") >= window).select(
         *columns, (F.lit(FULL_WINDOWS) + F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
