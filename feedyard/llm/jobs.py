@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from feedyard.llm.mixing import mix_sources
+from feedyard.llm.nearest import index_vectors, nearest_neighbours
 from feedyard.llm.packing import DOCUMENTS_PER_GROUP, pack_pieces, tokenize_pieces
+from feedyard.llm.personal_data import KINDS as PERSONAL_KINDS
+from feedyard.llm.personal_data import find_personal_data
 from feedyard.llm.quality import QUALITY_RULES, order_rules, rejecting_rule, text_measures
 from feedyard.llm.secret_scan import KINDS as SECRET_KINDS
 from feedyard.llm.secret_scan import scan_secrets
@@ -70,6 +73,19 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def neighbours_of_sampled_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest neighbours, among all vectors, of every vector whose id is divisible by 20."""
+    index = index_vectors(table(spark, tables_dir, "embeddings"))
+    return nearest_neighbours(index, F.col("vec_id") % 20 == 0, 20)
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, with a checksum of what the strict rules confirm."""
+    found = find_personal_data(table(spark, tables_dir, "documents"), ["doc_id"])
+    counts = [count_kind(F.col("strict"), kind).alias(f"n_{kind}") for kind in PERSONAL_KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined_spans(F.col("strict")), 256).alias("base_sha256"), joined_spans(F.col("spans")).alias("spans"))
+
+
 def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text measures and the verdict of the quality cascade for every document."""
     documents = table(spark, tables_dir, "documents")
