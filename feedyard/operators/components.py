@@ -35,22 +35,26 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(own).filter(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _is_settled(edges: DataFrame) -> bool:
+    """Whether every source points at one target and no target points on."""
+    degrees = edges.groupBy("src").agg(F.count("*").alias("targets"))
+    if degrees.filter("targets > 1").limit(1).count():
+        return False
+    return edges.join(degrees.select(F.col("src").alias("dst")), "dst", "left_semi").limit(1).count() == 0
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (columns ``src``, ``dst``) with its component's smallest node.
 
     Returns ``node, component``. Self-loops are allowed (a node alone forms its own
-    component).
+    component). Rounds go on until the labels are settled.
     """
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    current = edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint(eager=True)
-        # converged when every edge points at a root: no target is itself a source
-        pointing_on = current.select(F.col("src").alias("dst")).distinct()
-        if current.join(pointing_on, "dst", "left_semi").limit(1).count() == 0:
+    current = edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct().checkpoint()
+    while True:
+        current = _small_star(_large_star(current)).checkpoint()
+        if _is_settled(current):
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     return nodes.join(labels, "node", "left").select(
         "node", F.coalesce(F.col("component"), F.col("node")).alias("component")
