@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
+from feedyard.llm.jaccard import JaccardRule, similarity_groups
 from feedyard.llm.mixing import mix_sources
 from feedyard.llm.nearest import index_vectors, nearest_neighbours
 from feedyard.llm.packing import DOCUMENTS_PER_GROUP, pack_pieces, tokenize_pieces
@@ -23,7 +22,7 @@ from feedyard.llm.quality import QUALITY_RULES, order_rules, rejecting_rule, tex
 from feedyard.llm.secret_scan import KINDS as SECRET_KINDS
 from feedyard.llm.secret_scan import scan_secrets
 from feedyard.llm.sharding import shuffle_into_shards
-from feedyard.llm.shingles import count_words
+from feedyard.llm.shingles import word_count
 from feedyard.llm.urls import UrlRule, judge_urls
 
 SHARDS = 16
@@ -54,12 +53,6 @@ def count_kind(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
 
 
-@F.arrow_udf(LongType())
-def word_count(texts: pa.Array) -> pa.Array:
-    """Words of each text; null has none."""
-    return pa.array(count_words(texts))
-
-
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deal all documents into 16 shards by a keyed permutation of their row numbers.
 
@@ -73,6 +66,13 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of near copies, named by its smallest id: 90 % of three-word shingles in common."""
+    groups = similarity_groups(table(spark, tables_dir, "documents"), ["doc_id"], JaccardRule(words=3, percent=90))
+    smallest = groups.filter("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return groups.join(smallest, "group", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
 def neighbours_of_sampled_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest neighbours, among all vectors, of every vector whose id is divisible by 20."""
     index = index_vectors(table(spark, tables_dir, "embeddings"))
@@ -81,7 +81,7 @@ def neighbours_of_sampled_vectors(spark: SparkSession, tables_dir: str) -> DataF
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document, with a checksum of what the strict rules confirm."""
-    found = find_personal_data(table(spark, tables_dir, "documents"), ["doc_id"])
+    found = find_personal_data(table(spark, tables_dir, "documents").select("doc_id", "text"))
     counts = [count_kind(F.col("strict"), kind).alias(f"n_{kind}") for kind in PERSONAL_KINDS]
     return found.select("doc_id", *counts, F.sha2(joined_spans(F.col("strict")), 256).alias("base_sha256"), joined_spans(F.col("spans")).alias("spans"))
 

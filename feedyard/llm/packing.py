@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedyard.runtime import checkpoint_root, ship_library
+from feedyard.llm.storage import WorkTable
+from feedyard.runtime import ship_library
 
 #: Documents packed together. A group leaves a few windows partly empty, so larger groups pad less.
 DOCUMENTS_PER_GROUP = 5_000
@@ -187,8 +188,7 @@ def pack_pieces(pieces: DataFrame, keys: Sequence[str], groups: int, window: int
     without gaps from offset 0. Sequence ids are unique, not consecutive.
     """
     ship_library(pieces.sparkSession)
-    checkpoint_root(pieces.sparkSession)
-    pieces = pieces.checkpoint()  # both halves below read it, and tokenizing is the costly part
+    pieces = WorkTable(pieces, "pieces").rows  # both halves below read it, and tokenizing is the costly part
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     full = pieces.filter(F.col("length") >= window).select(
         *columns, (F.lit(FULL_WINDOWS) + F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset")

@@ -11,15 +11,15 @@ All of it is column expressions and Spark's own machine learning, without Python
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.llm.quality import bound
-from feedyard.runtime import checkpoint_root
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -133,23 +133,45 @@ def candidate_spans(text: Column) -> Column:
     return F.array_distinct(F.concat(*proposed))
 
 
-def select_candidates(candidates: DataFrame) -> DataFrame | None:
-    """The candidates that boosted trees rate above the calibrated threshold.
+def tree_prediction(debug_string: str, features: Column) -> Column:
+    """A fitted regression tree, as Spark prints it, as a column expression."""
+    lines = iter([line.strip() for line in debug_string.splitlines() if re.match(r"\s*(If|Else|Predict)", line)])
 
-    ``candidates`` has ``features`` and ``label`` (1 if strict rules confirm the span). Trees
-    are fitted on half of a bounded sample. The other half gives the lowest threshold at which
+    def node() -> Column:
+        line = next(lines)
+        if line.startswith("Predict"):
+            return F.lit(float(line.split(":")[1]))
+        feature, bound_at = re.match(r"If \(feature (\d+) <= (\S+)\)", line).groups()
+        low = node()
+        next(lines)  # the matching Else
+        return F.when(features[int(feature)] <= float(bound_at), low).otherwise(node())
+
+    return node()
+
+
+def learn_rating(documents: DataFrame, text: Column) -> Callable[[Column], Column] | None:
+    """What tells selected candidates from others by their features, learnt from ``documents``.
+
+    Boosted trees are fitted on half of a bounded sample of candidates, labelled by whether
+    strict rules confirm the span. The other half gives the lowest threshold at which
     ``LEAST_PRECISION`` of what is selected is confirmed. None if the sample has one class
     only, or no such threshold.
     """
-    rows = candidates.withColumn("vector", array_to_vector("features"))
-    order = F.xxhash64("features", "row_id", "start")
-    sample = rows.select("vector", "label", order.alias("order")).orderBy("order").limit(TRAINING_CANDIDATES).coalesce(1).cache()
+    found = documents.select(strict_spans(text).alias("strict"), F.explode(candidate_spans(text)).alias("c"))
+    confirmed = F.exists("strict", lambda s: (s["start"] == F.col("c.start")) & (s["end"] == F.col("c.end")))
+    rows = found.select("c.features", confirmed.cast("double").alias("label"), F.xxhash64("c", "strict").alias("order"))
+    sample = rows.orderBy("order").limit(TRAINING_CANDIDATES).withColumn("vector", array_to_vector("features")).coalesce(1).cache()
     fitted, held_back = sample.filter("order % 2 = 0"), sample.filter("order % 2 != 0")
     if fitted.select("label").distinct().count() < 2:
         return None
     model = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=8, maxDepth=4, seed=11).fit(fitted)
-    rated = lambda df: model.transform(df).withColumn("rating", vector_to_array("probability")[1])
-    counts = rated(held_back).groupBy(F.floor(F.col("rating") * 100).alias("percent")).agg(F.sum("label").alias("right"), F.count("*").alias("all")).collect()
+
+    def rating(features: Column) -> Column:
+        trees = [tree_prediction(tree.toDebugString, features) * weight for tree, weight in zip(model.trees, model.treeWeights)]
+        return 1 / (1 + F.exp(-2 * sum(trees[1:], trees[0])))
+
+    percent = F.floor(rating(F.col("features")) * 100)
+    counts = held_back.groupBy(percent.alias("percent")).agg(F.sum("label").alias("right"), F.count("*").alias("all")).collect()
     sample.unpersist()
     threshold, right, total = None, 0.0, 0
     for row in sorted(counts, key=lambda r: -r["percent"]):
@@ -157,31 +179,30 @@ def select_candidates(candidates: DataFrame) -> DataFrame | None:
         if right < LEAST_PRECISION * total:
             break
         threshold = row["percent"] / 100
-    return None if threshold is None else rated(rows).filter(F.col("rating") >= threshold)
+    return None if threshold is None else lambda features: rating(features) >= threshold
 
 
-def find_personal_data(documents: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
-    """Personal data in every whole text: ``keys``, ``strict`` and ``spans``.
+def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
+    """Add the personal data in every whole text: ``strict`` and ``spans``, replacing columns of these names.
 
     Both list ``kind``, ``start`` and ``end`` (code points, end exclusive), by kind and place.
     ``strict`` has what the rules confirm. ``spans`` has that and the selected candidates
     that don't overlap it. Null and empty texts have none; repeated rows are searched each.
     """
-    checkpoint_root(documents.sparkSession)
     whole = F.coalesce(F.col(text), F.lit(""))
-    rows = documents.select(*keys, strict_spans(whole).alias("strict"), candidate_spans(whole).alias("candidates"))
-    rows = rows.withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
-    candidates = rows.select("row_id", "strict", F.explode("candidates").alias("c")).select("row_id", "strict", "c.*")
-    same = F.exists("strict", lambda s: (s["start"] == F.col("start")) & (s["end"] == F.col("end")))
-    clear = ~F.exists("strict", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
-    selected = select_candidates(candidates.select("row_id", "kind", "start", "end", "features", same.cast("double").alias("label"), clear.alias("clear")))
-    if selected is None:
-        return rows.select(*keys, "strict", F.col("strict").alias("spans"))
-    added = selected.filter("clear").groupBy("row_id").agg(F.collect_set(F.struct("kind", "start", "end")).alias("added"))
+    selected = learn_rating(documents, whole)
     place = lambda s: F.struct(F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]).alias("kind_no"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))
-    both = F.sort_array(F.transform(F.concat("strict", F.coalesce("added", F.array().cast(SPANS))), place))
-    spans = F.transform(both, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return rows.join(added, "row_id", "left").select(*keys, "strict", spans.alias("spans"))
+    plain = lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
+
+    def both(strict: Column) -> Column:
+        if selected is None:
+            return F.struct(strict.alias("strict"), strict.alias("spans"))
+        clear = lambda c: ~F.exists(strict, lambda s: (s["start"] < c["end"]) & (s["end"] > c["start"]))
+        added = F.transform(F.filter(candidate_spans(whole), lambda c: clear(c) & selected(c["features"])), plain)
+        return F.struct(strict.alias("strict"), F.transform(F.array_distinct(F.sort_array(F.transform(F.concat(strict, added), place))), plain).alias("spans"))
+
+    kept = [F.col(f"`{c}`") for c in documents.columns if c not in ("strict", "spans")]
+    return documents.select(*kept, bound(strict_spans(whole), both).alias("_found")).select(*kept, "_found.strict", "_found.spans")
 
 
 def redact(text: Column, spans: Column) -> Column:
