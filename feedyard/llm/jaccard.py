@@ -172,7 +172,7 @@ def joining_links(sets: Sequence[np.ndarray], rule: JaccardRule) -> list[tuple[i
 def compared_sets(texts: DataFrame, nodes: DataFrame, rule: JaccardRule) -> DataFrame:
     """``node`` and ``shingles`` of the sets in ``nodes``; a filter of fixed size keeps most others from being shuffled."""
     slot = lambda batch: pa.array([_slot(k) for k in batch.column(0).to_pylist()], pa.int32())
-    slots = nodes.select("node").mapInArrow(lambda batches: (pa.RecordBatch.from_arrays([slot(b)], ["slot"]) for b in batches), "slot int")
+    slots = nodes.mapInArrow(lambda batches: (pa.RecordBatch.from_arrays([slot(b)], ["slot"]) for b in batches), "slot int")
     wanted = np.zeros(FILTER_SLOTS, bool)
     wanted[slots.distinct().toArrow()["slot"].to_numpy()] = True
     packed = texts.sparkSession.sparkContext.broadcast(np.packbits(wanted))
@@ -186,18 +186,22 @@ def compared_sets(texts: DataFrame, nodes: DataFrame, rule: JaccardRule) -> Data
                 yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in sets], pa.binary()) for i in (0, 1)], ["node", "shingles"])
 
     sets = texts.mapInArrow(collect, "node binary, shingles binary")
-    return sets.join(nodes.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    return sets.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
-def paired_links(postings: DataFrame, sets: DataFrame, rule: JaccardRule) -> DataFrame:
-    """Links between sets that share enough prefix shingles, none of them in many prefixes."""
+def candidate_pairs(postings: DataFrame, rule: JaccardRule) -> DataFrame:
+    """Pairs of sets, ``node_a`` and ``node_b``, that share as many prefix shingles as they have to."""
     one, other = (postings.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "required", "level"))) for side in "ab")
     fits = (F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * rule.percent) & (F.col("node_a") < F.col("node_b"))
     required = F.least("required_a", "required_b")
     pairs = one.join(other, "shingle").filter(fits).groupBy("node_a", "node_b").agg(
         F.count_if(F.greatest("level_a", "level_b") <= required).alias("matches"), F.max(required).alias("required")
     )
-    pairs = pairs.filter("matches >= required").select("node_a", "node_b")
+    return pairs.filter("matches >= required").select("node_a", "node_b")
+
+
+def paired_links(pairs: DataFrame, sets: DataFrame, rule: JaccardRule) -> DataFrame:
+    """The pairs that are similar enough."""
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("node").alias(f"node_{side}"), F.col("shingles").alias(f"shingles_{side}")), f"node_{side}")
 
@@ -259,9 +263,11 @@ def similarity_groups(documents: DataFrame, keys: Sequence[str], rule: JaccardRu
     shared = postings.rows.join(met, "shingle").dropDuplicates(["shingle", "node"]).checkpoint()
     postings.remove()
     crowds = shared.groupBy("shingle").count().filter(F.col("count") > PAIRED_AT_MOST).select("shingle")
-    sets = WorkTable(compared_sets(texts, shared, rule), "compared")
-    few, many = shared.join(crowds, "shingle", "left_anti"), shared.join(crowds, "shingle")
-    links = paired_links(few, sets.rows, rule).unionByName(block_links(many, sets.rows, rule)).checkpoint()
+    pairs = candidate_pairs(shared.join(crowds, "shingle", "left_anti"), rule).checkpoint()
+    many = shared.join(crowds, "shingle").checkpoint()
+    compared = pairs.select(F.explode(F.array("node_a", "node_b")).alias("node")).unionByName(many.select("node")).distinct()
+    sets = WorkTable(compared_sets(texts, compared, rule), "compared")
+    links = paired_links(pairs, sets.rows, rule).unionByName(block_links(many, sets.rows, rule)).checkpoint()
     sets.remove()
     groups = connected_components(links)
     return named.join(groups, "node", "left").select(*keys, "n_shingles", F.coalesce("component", "node").alias("group"))
