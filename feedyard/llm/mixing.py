@@ -195,5 +195,5 @@ def mix_sources(
         .withColumn("length", F.expr("least(to_word, (source_rank + 1) * block) - piece_from"))
         .selectExpr("source_no", "source_rank", "starts", "piece_from - from_word as first_word", "length")
     )
-    pieces = slot_schedule(spark, shares, slots).join(spans, ["source_no", "source_rank"])
+    pieces = slot_schedule(spark, shares, slots).hint("merge").join(spans, ["source_no", "source_rank"])
     return SourceMix(placed, pieces.select("slot", "source_no", "starts", "first_word", "length"))
