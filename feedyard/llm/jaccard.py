@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +35,9 @@ COMPARISON_COST = 10
 PAIRED_AT_MOST = 40
 #: Shingles in a block of documents.
 BLOCK_SHINGLES = 1_000_000
-#: Slots of the filter that says which sets are compared at all.
-FILTER_SLOTS = 1 << 22
+#: Slots of the filters that keep most rows without a partner from being shuffled. Their size is
+#: fixed: with many more entries than slots they let more rows pass, which the joins then drop.
+FILTER_SLOTS = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,13 @@ def _slot(key: bytes) -> int:
     return int.from_bytes(key[:4], "little") % FILTER_SLOTS
 
 
+def slot_filter(slots: DataFrame) -> Broadcast:
+    """The distinct numbers in the column ``slot``, as packed bits for all tasks."""
+    wanted = np.zeros(FILTER_SLOTS, bool)
+    wanted[slots.distinct().toArrow()["slot"].to_numpy()] = True
+    return slots.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+
+
 def count_common_shingles(texts: DataFrame, rule: JaccardRule) -> tuple[np.ndarray, np.ndarray]:
     """The most common shingles, sorted, and their counts.
 
@@ -105,7 +114,7 @@ def adaptive_prefix(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray
     base = shingles.size - rule.least_shared(shingles.size) + 1
     known = np.searchsorted(common, shingles)
     known[known == common.size] = 0
-    frequency = np.where(common[known] == shingles, counts[known], 0) if common.size else np.zeros(shingles.size, np.int64)
+    frequency = np.where(common[known] == shingles, counts[known], 1) if common.size else np.ones(shingles.size, np.int64)
     order = np.lexsort((shingles, frequency))[: base + MOST_MATCHES - 1]
     matches = np.arange(1, order.size - base + 2)
     met = np.cumsum(frequency[order])[base - 1 :]
@@ -172,10 +181,7 @@ def joining_links(sets: Sequence[np.ndarray], rule: JaccardRule) -> list[tuple[i
 def compared_sets(texts: DataFrame, nodes: DataFrame, rule: JaccardRule) -> DataFrame:
     """``node`` and ``shingles`` of the sets in ``nodes``; a filter of fixed size keeps most others from being shuffled."""
     slot = lambda batch: pa.array([_slot(k) for k in batch.column(0).to_pylist()], pa.int32())
-    slots = nodes.mapInArrow(lambda batches: (pa.RecordBatch.from_arrays([slot(b)], ["slot"]) for b in batches), "slot int")
-    wanted = np.zeros(FILTER_SLOTS, bool)
-    wanted[slots.distinct().toArrow()["slot"].to_numpy()] = True
-    packed = texts.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+    packed = slot_filter(nodes.mapInArrow(lambda batches: (pa.RecordBatch.from_arrays([slot(b)], ["slot"]) for b in batches), "slot int"))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep = np.unpackbits(packed.value)
@@ -189,6 +195,20 @@ def compared_sets(texts: DataFrame, nodes: DataFrame, rule: JaccardRule) -> Data
     return sets.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
+def shared_postings(postings: DataFrame) -> DataFrame:
+    """The postings of shingles that stand in the prefixes of two or more different sets, each once."""
+    node = F.xxhash64("node")
+    met = postings.groupBy("shingle").agg(F.min(node).alias("low"), F.max(node).alias("high")).filter("low < high").select("shingle").checkpoint()
+    packed = slot_filter(met.select(F.col("shingle").bitwiseAND(F.lit(FILTER_SLOTS - 1)).cast("int").alias("slot")))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.unpackbits(packed.value).astype(bool)
+        for batch in batches:
+            yield batch.filter(pa.array(bits[batch.column(0).to_numpy() & (FILTER_SLOTS - 1)]))
+
+    return postings.mapInArrow(keep, postings.schema).join(met, "shingle").dropDuplicates(["shingle", "node"])
+
+
 def candidate_pairs(postings: DataFrame, rule: JaccardRule) -> DataFrame:
     """Pairs of sets, ``node_a`` and ``node_b``, that share as many prefix shingles as they have to."""
     one, other = (postings.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "required", "level"))) for side in "ab")
@@ -258,9 +278,7 @@ def similarity_groups(documents: DataFrame, keys: Sequence[str], rule: JaccardRu
 
     texts = documents.select(text)
     postings = WorkTable(prefix_postings(texts, rule), "postings")
-    node = F.xxhash64("node")
-    met = postings.rows.groupBy("shingle").agg(F.min(node).alias("low"), F.max(node).alias("high")).filter("low < high").select("shingle")
-    shared = postings.rows.join(met, "shingle").dropDuplicates(["shingle", "node"]).checkpoint()
+    shared = shared_postings(postings.rows).checkpoint()
     postings.remove()
     crowds = shared.groupBy("shingle").count().filter(F.col("count") > PAIRED_AT_MOST).select("shingle")
     pairs = candidate_pairs(shared.join(crowds, "shingle", "left_anti"), rule).checkpoint()
