@@ -82,6 +82,11 @@ def test_connected_components_label_with_smallest_node(spark):
     assert got == {n: find(n) for n in parent}
 
 
+def test_connected_components_join_a_path_whose_middle_meets_two_roots(spark):
+    edges = spark.createDataFrame([(1, 10), (10, 3), (3, 11), (11, 2)], "src long, dst long")
+    assert {r.node: r.component for r in connected_components(edges).collect()} == dict.fromkeys([1, 2, 3, 10, 11], 1)
+
+
 def _shingles(text, k=5):
     words = text.lower().split()
     if len(words) < k:
