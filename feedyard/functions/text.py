@@ -47,6 +47,9 @@ _CASE_IGNORABLE = (
     "\\x{2024}\\x{2027}\\x{FE13}\\x{FE52}\\x{FE55}\\x{FF07}\\x{FF0E}\\x{FF1A}]"
 )
 
+# Letters whose title case is several characters (sharp s, ligatures), which initcap leaves as they are.
+_LONG_TITLES = {letter: letter.title() for letter in map(chr, range(0x10000)) if len(letter.title()) > 1}
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -67,16 +70,6 @@ def clean_text(c: Column | str) -> Column:
     return F.btrim(collapse_whitespace(c), F.lit(" "))
 
 
-def join_text_pieces(pieces: Column | str) -> Column:
-    """Clean each text piece, drop the empty ones and join the rest with one space.
-
-    This flattens an element with child elements (``x<b>y</b>z`` -> ``x y z``); for a
-    leaf element the single piece is simply cleaned. A null array stays null.
-    """
-    cleaned = F.transform(_col(pieces), lambda p: clean_text(p))
-    return F.array_join(F.filter(cleaned, lambda p: p != F.lit("")), " ")
-
-
 def title_case(c: Column | str) -> Column:
     """Title-case like Python's ``str.title``.
 
@@ -95,8 +88,11 @@ def title_case(c: Column | str) -> Column:
         runs.alias("run"), F.slice(runs, 2, n).alias("next"), F.slice(runs, 3, n).alias("after")
     )
 
+    long_titles = F.create_map(*[F.lit(x) for pair in _LONG_TITLES.items() for x in pair])
+
     def fix(z: Column) -> Column:
-        titled = F.initcap(z["run"])
+        long_title = F.try_element_at(long_titles, F.substring(z["run"], 1, 1))
+        titled = F.coalesce(F.concat(long_title, F.substr(F.lower(z["run"]), F.lit(2))), F.initcap(z["run"]))
         not_final = z["after"].isNotNull() & z["next"].rlike(f"^{_CASE_IGNORABLE}+$")
         sigma = F.when(
             titled.endswith("ς") & z["run"].endswith("Σ") & not_final, F.regexp_replace(titled, "ς$", "σ")

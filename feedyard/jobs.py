@@ -28,7 +28,7 @@ from feedyard.plans.orchestrate import orchestrated_run
 from feedyard.runtime import collect_small, use_jdk_case_mapping, work_dir
 from feedyard.sources.jdbc import JdbcServingTable, ParquetServingTable, ServingTable
 from feedyard.sources.landing import DEFAULT_LANDING_ROOT, feed_scan, path_lineage
-from feedyard.sources.tables import FeedTables, read_table
+from feedyard.sources.tables import FeedTables, read_table, table_path
 from feedyard.streaming import feeds as feed_stream
 from feedyard.streaming import ledger as ledger_stream
 
@@ -479,7 +479,7 @@ def vendor_delivery_sessions_job(spark: SparkSession, tables_dir: str) -> DataFr
 def _streamed(spark: SparkSession, tables_dir: str) -> tuple[FeedTables, feed_stream.StreamState]:
     tables = _tables(spark, tables_dir)
     state = feed_stream.StreamState(work_dir(spark, "stream"))
-    source = feed_stream.landed_file_stream(spark, tables_dir, "feed_files.parquet")
+    source = feed_stream.landed_file_stream(spark, table_path(tables_dir, "feed_files"))
     feed_stream.run_streaming_ingest(spark, tables, source, state, AS_OF)
     return tables, state
 
@@ -491,9 +491,9 @@ def streaming_feed_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def streaming_country_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-country counts kept current by a stream over the appended bronze rows."""
+    """Per-country counts of the articles streamed so far."""
     _, state = _streamed(spark, tables_dir)
-    return feed_stream.maintain_country_counts(spark, state, f"{state.root}/country_counts")
+    return layers.count_by_country(feed_stream.read_articles(spark, state))
 
 
 def hourly_article_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -510,5 +510,5 @@ def invalid_rate_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_run_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The run ledger maintained by a stream over the run event log."""
-    events = ledger_stream.run_event_stream(spark, tables_dir, "run_events.parquet")
+    events = ledger_stream.run_event_stream(spark, table_path(tables_dir, "run_events"))
     return ledger_stream.maintain_run_ledger(spark, events, work_dir(spark, "ledger-stream"))

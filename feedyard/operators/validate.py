@@ -92,13 +92,11 @@ def first_copy_claims(
     key: Sequence[str] = DUPLICATE_KEY,
     order: Sequence[str] = RECORD_ORDER,
     scope: Sequence[str] = (),
-    prior: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``is_repeat``: the record repeats a key whose first copy came earlier.
 
     The first copy in ``order`` claims the key whether or not it is valid otherwise.
-    Records with a null or empty key part never count. ``prior`` holds keys claimed
-    before this input (earlier micro-batches); every record with such a key repeats.
+    Records with a null or empty key part never count.
     Skew-safe: the claim per key is a ``min`` aggregate (combined map-side, so a hot key
     costs one row per task), joined back on the key, where adaptive execution splits a
     hot key's partition.
@@ -115,15 +113,9 @@ def first_copy_claims(
         .drop("_copies")
     )
     joined = records.join(claims, [*scope, *key], "left")
-    out = joined.withColumn(
+    return joined.withColumn(
         "is_repeat", F.coalesce(F.col("_first").isNotNull() & (keyed != F.col("_first")), F.lit(False))
     ).drop("_first")
-    if prior is not None:
-        seen = prior.select(*key).distinct().withColumn("_seen", F.lit(True))
-        out = out.join(seen, list(key), "left").withColumn(
-            "is_repeat", F.col("is_repeat") | F.coalesce(F.col("_seen"), F.lit(False))
-        ).drop("_seen")
-    return out
 
 
 def collect_errors(
@@ -133,10 +125,9 @@ def collect_errors(
     key: Sequence[str] = DUPLICATE_KEY,
     order: Sequence[str] = RECORD_ORDER,
     scope: Sequence[str] = (),
-    prior: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``errors``: every rule's messages in rule order; an empty array means valid."""
-    claimed = first_copy_claims(records, key, order, scope, prior)
+    claimed = first_copy_claims(records, key, order, scope)
     claimed = claimed.withColumns({_ts_col(f): parse_feed_timestamp(f) for f in rules.dates})
     checks = [
         *required_messages(rules),

@@ -65,8 +65,7 @@ class FeedRun:
     ``scope`` names extra columns of the landed files (for example a landing day) that
     split the run into independent duplicate scopes, as if each scope were its own run;
     an array-typed scope column puts a file into several scopes, parsing it once.
-    ``order`` decides which copy of a key comes first; ``prior_claims`` holds keys
-    claimed by earlier input (a stream's earlier micro-batches).
+    ``order`` decides which copy of a key comes first.
     """
 
     def __init__(
@@ -80,7 +79,6 @@ class FeedRun:
         materialize: bool = True,
         scope: Sequence[str] = (),
         order: Sequence[str] = ("path", "record_pos"),
-        prior_claims: DataFrame | None = None,
         keep_validated: bool = False,
     ):
         self.tables = tables
@@ -92,7 +90,6 @@ class FeedRun:
         self.materialize = materialize
         self.scope = tuple(scope)
         self.order = tuple(order)
-        self.prior_claims = prior_claims
         self.keep_validated = keep_validated
 
     # -- files -----------------------------------------------------------------------
@@ -163,7 +160,7 @@ class FeedRun:
             validated = self.normalized.withColumn("errors", F.array().cast("array<string>"))
         else:
             validated = collect_errors(
-                self.normalized, self.rules, self.as_of, order=self.order, scope=self.scope, prior=self.prior_claims
+                self.normalized, self.rules, self.as_of, order=self.order, scope=self.scope
             )
         return validated.checkpoint(eager=True) if self.keep_validated else validated
 
@@ -190,13 +187,15 @@ class FeedRun:
     def quarantine(self) -> DataFrame:
         return failed_file_quarantine(self.parsed)
 
+    @cached_property
+    def file_rejects(self) -> DataFrame:
+        """Files of unknown vendors and malformed files as ``(file, errors)``."""
+        return self.unknown_vendor_rejects.select("file", "errors").unionByName(self.quarantine.select("file", "errors"))
+
     @cached_property
     def reject_report(self) -> DataFrame:
         """Record rejects, unknown-vendor files and malformed files as ``(file, errors)``."""
-        return (
-            self.record_rejects.unionByName(self.unknown_vendor_rejects.select("file", "errors"))
-            .unionByName(self.quarantine.select("file", "errors"))
-        )
+        return self.record_rejects.unionByName(self.file_rejects)
 
     @cached_property
     def file_metrics(self) -> DataFrame:

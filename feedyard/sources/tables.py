@@ -40,6 +40,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(table: str) -> str:
+    """A path by which a stream can read a table that is a folder of part files or one file.
+
+    A stream takes a plain path for a folder. A pattern that matches just this path stands for both.
+    """
+    return f"{table[:-1]}[{table[-1]}]"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema (no inference)."""
     reader = spark.read

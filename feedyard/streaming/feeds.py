@@ -1,24 +1,25 @@
 """Feed ingest as a Structured Streaming query.
 
 Landed files arrive as a stream (rows in the ``feed_files`` layout). Each micro-batch
-runs the batch operators over its files -- parse, normalise, validate -- with two
-additions:
+runs the batch operators over its files alone -- parse, normalise, validate -- and notes,
+for each key, the position of the batch's first copy in landing order ``(modified_at,
+path, record_pos)``.
 
-* copies of a key are ordered by ``(modified_at, path, record_pos)``, landing order;
-* keys claimed by earlier micro-batches are read from a durable ``seen_keys`` table, so
-  a repeat is rejected however long ago its first copy landed.
+Who owns a key is settled on read: the copy with the smallest position of all batches.
+So a micro-batch never reads history, the result doesn't depend on how files fall into
+micro-batches, and a file that arrives late takes back the keys that it was first to use.
 
 Every table the stream maintains is partitioned by ``batch_id`` and each micro-batch
 overwrites only its own partition. A batch replayed after a failure (Structured
 Streaming re-runs the last uncommitted batch with the same files) therefore replaces its
-earlier output instead of doubling it, and reads only the claims of batches before it.
+earlier output instead of doubling it.
 
 Tables under the state folder:
 
-* ``articles``  -- valid records with lineage (bronze is its eight article columns);
-* ``outcomes``  -- every record with its vendor, landing time and validity;
-* ``rejects``   -- the reject report rows;
-* ``seen_keys`` -- keys first claimed in each batch.
+* ``articles``     -- records that are valid within their batch, with lineage;
+* ``outcomes``     -- every record with its key and the messages of its batch;
+* ``file_rejects`` -- rejected files;
+* ``claims``       -- the first copy of each key in each batch.
 """
 
 from __future__ import annotations
@@ -33,12 +34,21 @@ from pyspark.sql import functions as F
 from feedyard.functions.dates import parse_feed_timestamp
 from feedyard.functions.text import is_blank
 from feedyard.operators.extract import ARTICLE_FIELDS
+from feedyard.operators.validate import DUPLICATE_KEY, duplicate_message
 from feedyard.plans.ingest import DEFAULT_AS_OF, FeedRun
 from feedyard.runtime import exists
-from feedyard.sources.tables import FEED_FILES_SCHEMA, FeedTables
+from feedyard.sources.tables import FEED_FILES_SCHEMA, FeedTables, stream_path
 
 LANDING_ORDER = ("modified_at", "path", "record_pos")
 
+_LANDING = "modified_at timestamp_ntz, path string, record_pos int"
+ARTICLES_SCHEMA = f"{_LANDING}, vendor string, file string, published_at timestamp_ntz, " + ", ".join(
+    f"{field} string" for field in ARTICLE_FIELDS
+)
+OUTCOMES_SCHEMA = f"{_LANDING}, vendor string, file string, publication_name string, article_id string, errors array<string>"
+FILE_REJECTS_SCHEMA = "file string, errors string"
+CLAIMS_SCHEMA = f"publication_name string, article_id string, claim struct<{_LANDING}>"
+
 
 @dataclass(frozen=True)
 class StreamState:
@@ -59,27 +69,19 @@ class StreamState:
         return f"{self.root}/outcomes"
 
     @property
-    def rejects(self) -> str:
-        return f"{self.root}/rejects"
+    def file_rejects(self) -> str:
+        return f"{self.root}/file_rejects"
 
     @property
-    def seen_keys(self) -> str:
-        return f"{self.root}/seen_keys"
-
-
-def landed_file_stream(
-    spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Landed files (``feed_files`` layout) as a stream of the Parquet files in ``folder``
-    whose names match ``pattern``, oldest files first."""
-    reader = (
-        spark.readStream.schema(FEED_FILES_SCHEMA)
-        .option("latestFirst", "false")
-        .option("pathGlobFilter", pattern)
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    def claims(self) -> str:
+        return f"{self.root}/claims"
+
+
+def landed_file_stream(spark: SparkSession, table: str, max_files_per_trigger: int = 100) -> DataFrame:
+    """Landed files (``feed_files`` layout) as a stream of the Parquet files of ``table``,
+    a folder of part files or a single file, oldest files first."""
+    reader = spark.readStream.schema(FEED_FILES_SCHEMA).option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(stream_path(table))
 
 
 def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -101,47 +103,20 @@ class StreamingIngest:
         self.as_of = as_of
         self.run_options = run_options
 
-    def _prior_claims(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        schema = "publication_name string, article_id string, batch_id long"
-        if not exists(spark, self.state.seen_keys):
-            return spark.createDataFrame([], schema).drop("batch_id")
-        seen = spark.read.schema(schema).parquet(self.state.seen_keys)
-        return seen.filter(F.col("batch_id") < F.lit(batch_id)).drop("batch_id")
-
     def __call__(self, files: DataFrame, batch_id: int) -> None:
-        spark = files.sparkSession
-        files = files.persist(StorageLevel.MEMORY_AND_DISK)
+        run = FeedRun(self.tables.with_files(files), as_of=self.as_of, order=LANDING_ORDER, **self.run_options)
+        validated = run.validated.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            prior = self._prior_claims(spark, batch_id)
-            run = FeedRun(
-                self.tables.with_files(files),
-                as_of=self.as_of,
-                order=LANDING_ORDER,
-                prior_claims=prior,
-                **self.run_options,
-            )
-            validated = run.validated.persist(StorageLevel.MEMORY_AND_DISK)
-            valid = F.size("errors") == 0
-            _write_partition(
-                validated.filter(valid).select(
-                    "path", "vendor", "file", "record_pos", "modified_at",
-                    parse_feed_timestamp("published_date").alias("published_at"), *ARTICLE_FIELDS,
-                ),
-                self.state.articles,
-                batch_id,
-            )
-            _write_partition(
-                validated.select("path", "vendor", "record_pos", "modified_at", valid.alias("valid")),
-                self.state.outcomes,
-                batch_id,
-            )
-            _write_partition(run.reject_report, self.state.rejects, batch_id)
-            keyed = ~is_blank("publication_name") & ~is_blank("article_id")
-            new_keys = validated.filter(keyed).select("publication_name", "article_id").distinct()
-            _write_partition(new_keys.join(prior, ["publication_name", "article_id"], "left_anti"), self.state.seen_keys, batch_id)
-            validated.unpersist()
+            published = parse_feed_timestamp("published_date").alias("published_at")
+            articles = validated.filter(F.size("errors") == 0).select(*LANDING_ORDER, "vendor", "file", published, *ARTICLE_FIELDS)
+            _write_partition(articles, self.state.articles, batch_id)
+            _write_partition(validated.select(*LANDING_ORDER, "vendor", "file", *DUPLICATE_KEY, "errors"), self.state.outcomes, batch_id)
+            keyed = validated.filter(~is_blank("publication_name") & ~is_blank("article_id"))
+            claims = keyed.groupBy(*DUPLICATE_KEY).agg(F.min(F.struct(*LANDING_ORDER)).alias("claim"))
+            _write_partition(claims, self.state.claims, batch_id)
+            _write_partition(run.file_rejects, self.state.file_rejects, batch_id)
         finally:
-            files.unpersist()
+            validated.unpersist()
 
 
 def run_streaming_ingest(
@@ -161,44 +136,45 @@ def run_streaming_ingest(
     query.awaitTermination()
 
 
-def read_articles(spark: SparkSession, state: StreamState) -> DataFrame:
-    return spark.read.parquet(state.articles).drop("batch_id")
+def _read_state(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table of the stream, which is empty before the first batch."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).drop("batch_id")
 
 
-def read_bronze(spark: SparkSession, state: StreamState) -> DataFrame:
-    return read_articles(spark, state).select(*ARTICLE_FIELDS)
+def _with_loss(spark: SparkSession, state: StreamState, records: DataFrame) -> DataFrame:
+    """Add ``_lost``: another batch has an earlier copy of the record's key.
 
+    Only keys that several batches claim are joined, each as one row.
+    """
+    claims = _read_state(spark, state.claims, CLAIMS_SCHEMA).groupBy(*DUPLICATE_KEY)
+    contested = claims.agg(F.min("claim").alias("_owner"), F.count("*").alias("_batches")).filter("_batches > 1").drop("_batches")
+    lost = F.coalesce(F.struct(*LANDING_ORDER) != F.col("_owner"), F.lit(False))
+    return records.join(contested, list(DUPLICATE_KEY), "left").withColumn("_lost", lost).drop("_owner")
 
-def read_outcomes(spark: SparkSession, state: StreamState) -> DataFrame:
-    return spark.read.parquet(state.outcomes).drop("batch_id")
 
+def read_articles(spark: SparkSession, state: StreamState) -> DataFrame:
+    """Valid records so far, with lineage."""
+    articles = _read_state(spark, state.articles, ARTICLES_SCHEMA)
+    return _with_loss(spark, state, articles).filter(~F.col("_lost")).drop("_lost")
 
-def country_counts(articles: DataFrame) -> DataFrame:
-    """Per-country article counts; works on a batch or a streaming DataFrame."""
-    return articles.groupBy("country").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
 
+def read_bronze(spark: SparkSession, state: StreamState) -> DataFrame:
+    return read_articles(spark, state).select(*ARTICLE_FIELDS)
 
-def maintain_country_counts(spark: SparkSession, state: StreamState, serving_path: str) -> DataFrame:
-    """Keep per-country counts current from the appended articles (a second stream).
 
-    The aggregate lives in the stream's state store; after each micro-batch the whole
-    (small, one row per country) result replaces the serving copy.
-    """
-    articles = spark.readStream.schema(read_articles(spark, state).schema).parquet(state.articles)
+def read_outcomes(spark: SparkSession, state: StreamState) -> DataFrame:
+    """Every record so far with its final ``errors`` and whether it is ``valid``."""
+    outcomes = _with_loss(spark, state, _read_state(spark, state.outcomes, OUTCOMES_SCHEMA))
+    errors = F.when(F.col("_lost"), F.array_union("errors", F.array(duplicate_message()))).otherwise(F.col("errors"))
+    return outcomes.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0).drop("_lost")
 
-    def publish(counts: DataFrame, batch_id: int) -> None:
-        counts.write.mode("overwrite").parquet(serving_path)
 
-    query = (
-        country_counts(articles)
-        .writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", f"{state.root}/country_counts_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(serving_path)
+def read_rejects(spark: SparkSession, state: StreamState) -> DataFrame:
+    """The reject report so far: rejected records and files as ``(file, errors)``."""
+    records = read_outcomes(spark, state).filter(~F.col("valid")).select("file", F.array_join("errors", ", ").alias("errors"))
+    return records.unionByName(_read_state(spark, state.file_rejects, FILE_REJECTS_SCHEMA))
 
 
 def hourly_windows(articles: DataFrame, lateness: dt.timedelta = dt.timedelta(hours=48)) -> DataFrame:

@@ -15,17 +15,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedyard.operators.ledger import LEDGER_COLUMNS, ledger_from_state, run_state
-from feedyard.sources.tables import RUN_EVENTS_SCHEMA
+from feedyard.sources.tables import RUN_EVENTS_SCHEMA, stream_path
 
 
-def run_event_stream(
-    spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Run events as a stream of the Parquet files in ``folder`` matching ``pattern``."""
-    reader = spark.readStream.schema(RUN_EVENTS_SCHEMA).option("pathGlobFilter", pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+def run_event_stream(spark: SparkSession, table: str, max_files_per_trigger: int = 100) -> DataFrame:
+    """Run events as a stream of the Parquet files of ``table``, a folder of part files or a single file."""
+    reader = spark.readStream.schema(RUN_EVENTS_SCHEMA).option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(stream_path(table))
 
 
 def maintain_run_ledger(spark: SparkSession, events: DataFrame, state_root: str) -> DataFrame:

@@ -7,7 +7,6 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 import model
 from feedyard.plans.layers import count_by_country
@@ -18,61 +17,68 @@ from conftest import data_dir
 BRONZE = ("article_id", "publication_name", "section", "published_date", "headline", "author", "content", "country")
 
 
-def _landing_folder(source: str, chunks: int) -> str:
-    """Copy feed_files into ``chunks`` Parquet files in landing order, oldest first."""
+def _landing_folder(source: str, chunks: int, late_first: bool) -> str:
+    """Copy feed_files into ``chunks`` Parquet files of consecutive landings, which arrive in
+    landing order or the other way round."""
     table = pq.read_table(os.path.join(source, "feed_files.parquet")).sort_by([("modified_at", "ascending"), ("path", "ascending")])
     folder = tempfile.mkdtemp(prefix="feedyard-landing-")
     size = -(-table.num_rows // chunks)
     for i in range(chunks):
         path = os.path.join(folder, f"part-{i:04d}.parquet")
         pq.write_table(table.slice(i * size, size), path)
-        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+        arrival = 1_700_000_000 + (chunks - i if late_first else i)
+        os.utime(path, (arrival, arrival))
     return folder
 
 
-@pytest.fixture(scope="module")
-def streamed(spark):
-    folder = data_dir("sf0.001")
-    landing = _landing_folder(folder, 4)
+def _stream(spark, tables: FeedTables, source: str) -> feed_stream.StreamState:
     state = feed_stream.StreamState(tempfile.mkdtemp(prefix="feedyard-stream-"))
-    tables = FeedTables.read(spark, folder)
-    source = feed_stream.landed_file_stream(spark, landing, "*.parquet", max_files_per_trigger=1)
-    feed_stream.run_streaming_ingest(spark, tables, source, state)
-    return tables, state, model.run_model(folder, landing_order=True)
+    feed_stream.run_streaming_ingest(spark, tables, feed_stream.landed_file_stream(spark, source, max_files_per_trigger=1), state)
+    return state
+
 
+def _bronze(spark, state):
+    return sorted(tuple(r) for r in feed_stream.read_bronze(spark, state).collect())
 
-def test_stream_ran_several_batches(spark, streamed):
-    _, state, _ = streamed
-    batches = spark.read.parquet(state.outcomes).select("batch_id").distinct().count()
-    assert batches == 4
+
+@pytest.fixture(scope="module", params=[False, True], ids=["in landing order", "late files first"])
+def streamed(spark, request):
+    folder = data_dir("sf0.001")
+    tables = FeedTables.read(spark, folder)
+    return tables, _stream(spark, tables, _landing_folder(folder, 4, request.param)), model.run_model(folder, landing_order=True)
 
 
-def test_stream_bronze_is_landing_order_batch_bronze(spark, streamed):
+def test_stream_is_the_batch_result_in_landing_order(spark, streamed):
     _, state, expected = streamed
-    got = sorted(tuple(r) for r in feed_stream.read_bronze(spark, state).collect())
-    want = sorted(tuple(r[f] for f in BRONZE) for r in expected.records if not r["errors"])
-    assert got == want
+    assert spark.read.parquet(state.outcomes).select("batch_id").distinct().count() == 4
+    assert _bronze(spark, state) == sorted(tuple(r[f] for f in BRONZE) for r in expected.records if not r["errors"])
 
 
 def test_stream_rejects_match(spark, streamed):
     _, state, expected = streamed
-    got = spark.read.parquet(state.rejects).count()
-    invalid = sum(1 for r in expected.records if r["errors"])
-    assert got == invalid + len(expected.unknown) + len(expected.malformed)
+    rejects = feed_stream.read_rejects(spark, state)
+    messages = sorted(", ".join(r["errors"]) for r in expected.records if r["errors"])
+    files = len(expected.unknown) + len(expected.malformed)
+    got = sorted(r.errors for r in rejects.collect() if not r.errors.startswith(("Unknown vendor", "Malformed XML")))
+    assert got == messages
+    assert rejects.count() == len(messages) + files
 
 
-def test_replayed_batch_replaces_its_output(spark, streamed):
+def test_replayed_batch_changes_nothing(spark, streamed):
     tables, state, _ = streamed
-    before = spark.read.parquet(state.articles).filter("batch_id = 1").count()
+    before = sorted(map(tuple, count_by_country(feed_stream.read_articles(spark, state)).collect()), key=repr)
     landing_batch = spark.read.parquet(state.outcomes).filter("batch_id = 1").select("path").distinct()
-    files = tables.feed_files.join(landing_batch, "path", "left_semi")
+    files = tables.feed_files.join(landing_batch, "path", "left_semi").checkpoint()
     feed_stream.StreamingIngest(tables, state)(files, 1)
-    assert spark.read.parquet(state.articles).filter("batch_id = 1").count() == before
+    assert sorted(map(tuple, count_by_country(feed_stream.read_articles(spark, state)).collect()), key=repr) == before
+
 
+def test_single_file_streams_like_a_folder(spark, streamed):
+    tables, state, _ = streamed
+    assert _bronze(spark, _stream(spark, tables, os.path.join(data_dir("sf0.001"), "feed_files.parquet"))) == _bronze(spark, state)
 
-def test_country_counts_follow_the_stream(spark, streamed):
-    _, state, _ = streamed
-    counts = feed_stream.maintain_country_counts(spark, state, f"{state.root}/counts")
-    expected = count_by_country(feed_stream.read_articles(spark, state))
-    assert sorted(map(tuple, counts.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
-    assert counts.agg(F.sum("count")).first()[0] == feed_stream.read_articles(spark, state).count()
+
+def test_stream_without_batches_is_empty(spark):
+    state = feed_stream.StreamState(tempfile.mkdtemp(prefix="feedyard-stream-"))
+    assert feed_stream.read_bronze(spark, state).count() == 0
+    assert feed_stream.read_rejects(spark, state).count() == 0

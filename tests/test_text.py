@@ -33,14 +33,8 @@ TEXT = st.text(
     alphabet=st.sampled_from(list(WHITESPACE_CHARS) + list("ab Zé​﻿.-'1ñ")),
     max_size=12,
 )
-# letters whose title-case mapping is a single character, plus separators and digits
-NAME = st.lists(st.sampled_from(list("abcXYZéÉžŽōŌǆǅǄσΣß'-. 3") + ["straße"]), max_size=8).map("".join)
-
-
-def _no_leading_sharp_s(s: str) -> bool:
-    """``ß`` opening a cased run title-cases to ``Ss`` in Python but stays ``ß`` with the
-    JDK's simple mapping; names do not start words with it."""
-    return not any(c == "ß" and (i == 0 or not s[i - 1].isalpha()) for i, c in enumerate(s))
+# letters of all cases, some with a title case of several characters, plus separators and digits
+NAME = st.lists(st.sampled_from(list("abcXYZéÉžŽōŌǆǅǄσΣßﬁŉ'-. 3") + ["straße"]), max_size=8).map("".join)
 
 
 def _values(spark, values, fn):
@@ -67,7 +61,7 @@ def test_clean_is_split_join(spark, values):
 
 
 @SETTINGS
-@given(st.lists(NAME.filter(_no_leading_sharp_s), min_size=50, max_size=200))
+@given(st.lists(NAME, min_size=50, max_size=200))
 def test_title_case_is_str_title(spark, values):
     assert _values(spark, values, title_case) == [v.title() for v in values]
 
