@@ -43,8 +43,3 @@ def parse_feed_timestamp(c: Column | str) -> Column:
     # year 0000 is not a date; try_make_timestamp_ntz would accept it as 1 BC
     ok = text.rlike(DATE_TIME_PATTERN) & (parts[0] != F.lit("0000"))
     return F.when(ok, made)
-
-
-def is_valid_feed_timestamp(c: Column | str) -> Column:
-    """True when the text is a valid feed date-time; null for null input."""
-    return F.when(_col(c).isNotNull(), parse_feed_timestamp(c).isNotNull())

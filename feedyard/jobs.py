@@ -25,7 +25,7 @@ from feedyard.plans import incremental, layers, linking, reports
 from feedyard.plans.ingest import DEFAULT_AS_OF, FeedRun, UnknownStageError, check_stages, write_ingest
 from feedyard.plans.layers import Layout
 from feedyard.plans.orchestrate import orchestrated_run
-from feedyard.runtime import collect_small, use_jdk_case_mapping, work_dir
+from feedyard.runtime import use_jdk_case_mapping, work_dir
 from feedyard.sources.jdbc import JdbcServingTable, ParquetServingTable, ServingTable
 from feedyard.sources.landing import DEFAULT_LANDING_ROOT, feed_scan, path_lineage
 from feedyard.sources.tables import FeedTables, read_table, table_path
@@ -306,13 +306,10 @@ def stratified_article_sample_job(spark: SparkSession, tables_dir: str) -> DataF
 def configured_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest under each configured stage list; unknown stages fail before any read."""
     t = _tables(spark, tables_dir)
-    rows = collect_small(t.stage_configs, "stage_configs")
-    configs: dict[str, list[tuple[int, str]]] = {}
-    for r in rows:
-        configs.setdefault(r.config_name, []).append((r.position, r.stage_name))
+    steps = F.sort_array(F.collect_set(F.struct("position", "stage_name")))
     out = []
-    for name in sorted(configs):
-        stages = [s for _, s in sorted(set(configs[name]))]
+    for name, steps in t.stage_configs.groupBy("config_name").agg(steps).orderBy("config_name").toLocalIterator():
+        stages = [s.stage_name for s in steps]
         try:
             check_stages(stages)
         except UnknownStageError as err:
@@ -475,6 +472,24 @@ def vendor_delivery_sessions_job(spark: SparkSession, tables_dir: str) -> DataFr
     return sessions.select("vendor", "session_start", "session_end", F.col("events").alias("files"), "bytes")
 
 
+# -- arrivals ----------------------------------------------------------------------------
+def _arrived(spark: SparkSession, tables_dir: str) -> FeedRun:
+    """A run over all files that ever arrived (``feed_arrivals``)."""
+    files = read_table(spark, tables_dir, "feed_arrivals").drop("arrival_seq")
+    return FeedRun(_tables(spark, tables_dir).with_files(files), root=ROOT, as_of=AS_OF)
+
+
+def reject_trend_by_rule_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected records per rule and landing week, to see which rule starts failing after a vendor change."""
+    return reports.reject_trend_by_rule(_arrived(spark, tables_dir).validated)
+
+
+def vendor_mapping_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields that a vendor suddenly leaves empty, to catch layout changes before records are rejected."""
+    run = _arrived(spark, tables_dir)
+    return reports.vendor_mapping_drift(run.normalized, run.tables.vendor_registry.join(run.tables.vendor_mappings, "mapping_name"))
+
+
 # -- streaming ---------------------------------------------------------------------------
 def _streamed(spark: SparkSession, tables_dir: str) -> tuple[FeedTables, feed_stream.StreamState]:
     tables = _tables(spark, tables_dir)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from feedyard.functions.dates import parse_feed_timestamp
 from feedyard.functions.text import is_blank
 from feedyard.operators.ranking import rank_within_groups
-from feedyard.runtime import collect_small
 
 DUPLICATE_KEY = ("publication_name", "article_id")
 RECORD_ORDER = ("path", "record_pos")
@@ -33,17 +32,13 @@ class RuleSet:
 
     @classmethod
     def from_table(cls, validation_rules: DataFrame, name: str) -> "RuleSet":
-        rows = collect_small(validation_rules.filter(F.col("rule_set") == name), "validation_rules")
+        fields = validation_rules.filter(F.col("rule_set") == name).groupBy("kind", "field_name").agg(F.min("position").alias("position"))
+        rows = sorted(fields.collect(), key=lambda r: (r.position, r.field_name))  # a row for each field of an article
         if not rows:
             raise ValueError(f"unknown rule set: {name}")
 
         def ordered(kind: str) -> tuple[str, ...]:
-            picked = sorted({(r.position, r.field_name) for r in rows if r.kind == kind})
-            seen: list[str] = []
-            for _, field in picked:
-                if field not in seen:
-                    seen.append(field)
-            return tuple(seen)
+            return tuple(r.field_name for r in rows if r.kind == kind)
 
         return cls(name, ordered("required"), ordered("date"))
 

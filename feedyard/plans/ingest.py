@@ -246,7 +246,7 @@ def write_ingest(run: FeedRun, bronze_path: str, rejects_path: str) -> dict:
         run.bronze.write.mode("overwrite").parquet(bronze_path)
         run.reject_report.write.mode("overwrite").json(rejects_path)
         totals = run.run_summary.first().asDict()
-        totals["records_extracted"] = totals["valid_total"] + totals["record_rejects"]
+        totals["records_extracted"] = run.file_status.agg(F.coalesce(F.sum("records_found"), F.lit(0))).first()[0]
     finally:
         validated.unpersist()
     return totals

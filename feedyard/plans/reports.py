@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedyard.functions.dates import parse_feed_timestamp
@@ -139,6 +139,44 @@ def rejects_by_reason(validated: DataFrame, unknown_rejects: DataFrame, quaranti
     )
 
 
+def reject_trend_by_rule(validated: DataFrame) -> DataFrame:
+    """Rejected records per rule and landing week, with a row for each rule in every week that has records.
+
+    All duplicate messages are one rule. Records are counted once, into a row per week; the
+    rest works on those few rows.
+    """
+    week = F.trunc(F.to_date("modified_at"), "week").alias("week")
+    rule = lambda e: F.when(e.startswith(DUPLICATE_REASON + " "), F.lit(DUPLICATE_REASON)).otherwise(e)
+    # the empty rule stands for the record itself
+    marks = validated.select(week, F.explode(F.concat(F.array(F.lit("")), F.transform("errors", rule))).alias("rule"))
+    counts = marks.groupBy("week", "rule").agg(F.count("*").alias("rejected"))
+    weeks = counts.groupBy("week").agg(F.map_from_entries(F.collect_list(F.struct("rule", "rejected"))).alias("by_rule"))
+    rules = counts.agg(F.collect_set("rule").alias("rules"))  # one row
+    grid = weeks.crossJoin(rules).select("week", "by_rule", F.explode("rules").alias("rule")).filter("rule != ''")
+    grid = grid.select("rule", "week", F.coalesce(F.try_element_at("by_rule", "rule"), F.lit(0)).alias("rejected"), F.col("by_rule")[""].alias("records"))
+    return grid.withColumn("reject_rate", F.col("rejected") / F.col("records"))
+
+
+def vendor_mapping_drift(records: DataFrame, vendor_fields: DataFrame) -> DataFrame:
+    """Fields whose fill rate in a month is under half of that in all the vendor's earlier months.
+
+    ``vendor_fields`` names the fields (``target``) that each ``vendor``'s mapping fills.
+    """
+    month = F.trunc(F.to_date("modified_at"), "month").alias("month")
+    filled = [F.count_if(~is_blank(f)).alias(f) for f in ARTICLE_FIELDS]
+    monthly = records.groupBy("vendor", month).agg(F.count("*").alias("records"), *filled)
+    cells = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("filled")) for f in ARTICLE_FIELDS])
+    rates = monthly.select("vendor", "month", "records", F.inline(cells))
+    earlier = Window.partitionBy("vendor", "field").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    rates = rates.withColumns({f"_{c}": F.sum(c).over(earlier) for c in ("records", "filled")})
+    dropped = rates.filter(F.col("filled") * F.col("_records") * 2 < F.col("_filled") * F.col("records"))
+    mapped = vendor_fields.select("vendor", F.col("target").alias("field"))
+    return dropped.join(mapped, ["vendor", "field"], "left_semi").select(
+        "vendor", "month", "field", "records",
+        (F.col("filled") / F.col("records")).alias("fill_rate"), (F.col("_filled") / F.col("_records")).alias("previous_rate"),
+    )
+
+
 def duplicate_groups(validated: DataFrame) -> DataFrame:
     """Every repeated (publication, article id) key with its copies and its first copy."""
     keyed = validated.filter(~is_blank("publication_name") & ~is_blank("article_id"))

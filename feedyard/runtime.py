@@ -10,9 +10,8 @@ import zipfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Configuration tables (registry, mappings, rules, aliases, stage lists) are tiny and do
-# not grow with the feeds. Anything read to the driver or broadcast as configuration must
-# stay under this many rows; beyond it the caller gets an error or a shuffle join.
+# Configuration tables (registry, mappings, aliases) are tiny and do not grow with the feeds.
+# They are broadcast up to this many rows; beyond it they are joined by a shuffle.
 MAX_CONFIG_ROWS = 100_000
 
 
@@ -80,14 +79,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/feedyard/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def collect_small(df: DataFrame, what: str, max_rows: int = MAX_CONFIG_ROWS) -> list:
-    """Collect a configuration table, refusing one that is not small."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; it is not configuration")
-    return rows
-
-
 def static_max_rows(df: DataFrame) -> int | None:
     """The optimizer's upper bound on the row count of ``df``, when the plan proves one
     (local data, limits, global aggregates); no job runs."""
@@ -106,11 +97,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> DataFra
     return F.broadcast(df) if n <= max_rows else df
 
 
-def local_path(uri: str) -> str:
-    """File-system path of a ``file:`` URI (for local checks only)."""
-    return uri[len("file:"):] if uri.startswith("file:") else uri
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop's file system of the path."""
     jvm = spark.sparkContext._jvm

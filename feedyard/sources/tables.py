@@ -27,6 +27,7 @@ RUN_EVENTS_SCHEMA = (
 
 SCHEMAS = {
     "feed_files": FEED_FILES_SCHEMA,
+    "feed_arrivals": f"{FEED_FILES_SCHEMA}, arrival_seq bigint",
     "vendor_registry": VENDOR_REGISTRY_SCHEMA,
     "vendor_mappings": VENDOR_MAPPINGS_SCHEMA,
     "validation_rules": VALIDATION_RULES_SCHEMA,
