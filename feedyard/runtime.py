@@ -47,8 +47,8 @@ def use_jdk_case_mapping(spark: SparkSession) -> None:
 
     Both give full Unicode case mapping for ``upper``/``lower`` (``ß`` -> ``SS``, final
     sigma), as the feed rules require, but loading ICU's data costs the first query of
-    every JVM up to a minute. The one difference: ``initcap`` title-cases a leading
-    ``ß`` or ligature by the simple mapping (``ß`` stays ``ß``).
+    every JVM up to a minute. The one difference: ``initcap`` leaves a leading ``ß`` or
+    ligature as it is, so ``functions.text.title_case`` maps these letters itself.
     """
     spark.conf.set("spark.sql.icu.caseMappings.enabled", "false")
 
