@@ -21,7 +21,7 @@ from feedyard.operators import ledger as led
 from feedyard.operators import validate as val
 from feedyard.operators.normalize import canonical_publication, title_case_author
 from feedyard.operators.sessions import gap_sessions
-from feedyard.plans import incremental, layers, linking, reports
+from feedyard.plans import incremental, layers, linking, repairs, reports
 from feedyard.plans.ingest import DEFAULT_AS_OF, FeedRun, UnknownStageError, check_stages, write_ingest
 from feedyard.plans.layers import Layout
 from feedyard.plans.orchestrate import orchestrated_run
@@ -229,6 +229,28 @@ def ingest_feeds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layers.read_bronze(spark, layout)
 
 
+def custom_stage_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest with a stage that names articles without a publication after their vendor folder; return bronze."""
+    stages = ("pre_generic", "vendor_preprocessor", "parser", "fill_publication", "post_generic", "validator")
+    run = _run(spark, tables_dir, stages=stages, user_stages={"fill_publication": repairs.fill_publication})
+    layout = _layout(spark, "custom-stage")
+    write_ingest(run, layout.bronze, layout.rejects)
+    return layers.read_bronze(spark, layout)
+
+
+def vendor_hook_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest with a repair of one vendor's publication dates before extraction; return bronze."""
+    run = _run(spark, tables_dir, vendor_hooks={"Meridian": repairs.space_between_date_and_time})
+    layout = _layout(spark, "vendor-hook")
+    write_ingest(run, layout.bronze, layout.rejects)
+    return layers.read_bronze(spark, layout)
+
+
+def lost_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resent articles that are rejected as duplicates although they change the first copy."""
+    return reports.lost_corrections(_run(spark, tables_dir).validated)
+
+
 def reject_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run ingest and return the reject report as written."""
     layout = _layout(spark, "ingest")
@@ -342,8 +364,8 @@ def build_gold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    layout = _ingested(spark, tables_dir, "silver")
-    return layers.build_silver(spark, layout)
+    """Silver rows for a report, which writes no layers."""
+    return layers.standardize_silver(_run(spark, tables_dir).bronze)
 
 
 def publish_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -457,7 +479,7 @@ def incremental_daily_merge_job(spark: SparkSession, tables_dir: str) -> DataFra
     run = incremental.daily_ingest(_tables(spark, tables_dir), root=ROOT, as_of=AS_OF)
     path = f"{work_dir(spark, 'daily-articles')}/by_day"
     incremental.write_daily_bronze(run.valid, path)
-    return incremental.current_articles(spark.read.parquet(path))
+    return incremental.current_articles(incremental.read_daily_bronze(spark, path))
 
 
 def summary_change_between_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:

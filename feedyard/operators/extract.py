@@ -8,14 +8,14 @@ parsed ``records`` array.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.runtime import bounded_broadcast
 from feedyard.sources.landing import DEFAULT_LANDING_ROOT, feed_scan
-from feedyard.sources.xml_records import FILE_ROW, nested_flag, parse_feed_files
+from feedyard.sources.xml_records import FILE_ROW, VendorHook, nested_flag, parse_feed_files
 
 # The common article schema every vendor mapping is projected onto, in column order.
 ARTICLE_FIELDS = (
@@ -109,25 +109,24 @@ def parse_registered_feeds(
     vendor_mappings: DataFrame,
     root: str = DEFAULT_LANDING_ROOT,
     targets: Sequence[str] = ARTICLE_FIELDS,
-    vendor_hook: Callable[[Column, Column], Column] | None = None,
+    vendor_hooks: Mapping[str, VendorHook] | None = None,
     extra: Sequence[str] = (),
     clean: bool = True,
+    clean_before_hook: bool = True,
 ) -> DataFrame:
     """Parse every feed file of a registered vendor.
 
     Rows: one status row per file (``record_pos`` 0) and one row per record, each with
     path, vendor, file, modified_at, length, mapping_name, record_tag, mapped_targets,
     readable, records_found, record_pos, the target values and their nested flags.
-    ``vendor_hook(vendor, content)`` may rewrite a file's bytes before parsing.
+    ``vendor_hooks`` repair the documents of the vendors they name before extraction.
     """
     feeds = feed_scan(feed_files, root, keep_content=True, extra=extra)
     specs = bounded_broadcast(mapping_specs(vendor_registry, vendor_mappings))
     joined = feeds.join(specs, "vendor", "inner").withColumn(
         "mapped_targets", F.transform("sources", lambda s: s["target"])
     )
-    if vendor_hook is not None:
-        joined = joined.withColumn("content", vendor_hook(F.col("vendor"), F.col("content")))
-    return parse_feed_files(joined, targets, clean)
+    return parse_feed_files(joined, targets, clean, vendor_hooks, clean_before_hook)
 
 
 def file_rows(parsed: DataFrame) -> DataFrame:

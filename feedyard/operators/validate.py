@@ -20,6 +20,9 @@ from feedyard.operators.ranking import rank_within_groups
 
 DUPLICATE_KEY = ("publication_name", "article_id")
 RECORD_ORDER = ("path", "record_pos")
+# The records of one key are joined with its first copy in this many parts, so that a key
+# that holds much of all records isn't left to one task.
+KEY_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -82,35 +85,53 @@ def duplicate_message(key: Sequence[str] = DUPLICATE_KEY) -> Column:
     )
 
 
-def first_copy_claims(
+def with_first_copy(
     records: DataFrame,
     key: Sequence[str] = DUPLICATE_KEY,
     order: Sequence[str] = RECORD_ORDER,
     scope: Sequence[str] = (),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``is_repeat``: the record repeats a key whose first copy came earlier.
+    """Add ``first_copy``: the ``order`` and ``carry`` columns of the first record with the same key.
 
-    The first copy in ``order`` claims the key whether or not it is valid otherwise.
-    Records with a null or empty key part never count.
-    Skew-safe: the claim per key is a ``min`` aggregate (combined map-side, so a hot key
-    costs one row per task), joined back on the key, where adaptive execution splits a
-    hot key's partition.
+    Null where the key is used once, or a part of it is null or empty.
+    Skew-safe: the first copy is a ``min`` aggregate (combined map-side, so a hot key costs
+    one row per task), joined back on the key and a part of it that the record's place
+    decides. Only repeated keys are copied to all parts.
     """
-    keyed = F.struct(*[F.col(c) for c in order])
     has_key = F.lit(True)
     for c in key:
         has_key = has_key & ~is_blank(c)
-    claims = (
+    firsts = (
         records.filter(has_key)
         .groupBy(*scope, *key)
-        .agg(F.min(keyed).alias("_first"), F.count(F.lit(1)).alias("_copies"))
+        .agg(F.min(F.struct(*order, *carry)).alias("first_copy"), F.count(F.lit(1)).alias("_copies"))
         .filter(F.col("_copies") > 1)
         .drop("_copies")
+        .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1))))
     )
-    joined = records.join(claims, [*scope, *key], "left")
-    return joined.withColumn(
-        "is_repeat", F.coalesce(F.col("_first").isNotNull() & (keyed != F.col("_first")), F.lit(False))
-    ).drop("_first")
+    part = F.pmod(F.xxhash64(*order), F.lit(KEY_PARTS)).cast("int")
+    return records.withColumn("_part", part).join(firsts, [*scope, *key, "_part"], "left").drop("_part")
+
+
+def is_later_copy(order: Sequence[str] = RECORD_ORDER) -> Column:
+    """Whether a record of :func:`with_first_copy` repeats a key whose first copy came earlier."""
+    first = F.struct(*[F.col("first_copy")[c].alias(c) for c in order])
+    return F.col("first_copy").isNotNull() & (F.struct(*order) != first)
+
+
+def first_copy_claims(
+    records: DataFrame,
+    key: Sequence[str] = DUPLICATE_KEY,
+    order: Sequence[str] = RECORD_ORDER,
+    scope: Sequence[str] = (),
+) -> DataFrame:
+    """Add ``is_repeat``: the record repeats a key whose first copy came earlier.
+
+    The first copy in ``order`` claims the key whether or not it is valid otherwise.
+    Records with a null or empty key part never count.
+    """
+    return with_first_copy(records, key, order, scope).withColumn("is_repeat", is_later_copy(order)).drop("first_copy")
 
 
 def collect_errors(
@@ -121,17 +142,17 @@ def collect_errors(
     order: Sequence[str] = RECORD_ORDER,
     scope: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``errors``: every rule's messages in rule order; an empty array means valid."""
-    claimed = first_copy_claims(records, key, order, scope)
-    claimed = claimed.withColumns({_ts_col(f): parse_feed_timestamp(f) for f in rules.dates})
-    checks = [
-        *required_messages(rules),
-        *date_messages(rules, as_of),
-        F.when(F.col("is_repeat"), duplicate_message(key)),
-    ]
-    return claimed.withColumn("errors", F.array_compact(F.array(*checks))).drop(
-        "is_repeat", *[_ts_col(f) for f in rules.dates]
-    )
+    """Add ``errors``: every rule's messages in rule order; an empty array means valid.
+
+    The rules on single fields run before records are joined with the first copies of their
+    keys, so the join moves only the columns that the caller reads.
+    """
+    checked = records.withColumns({_ts_col(f): parse_feed_timestamp(f) for f in rules.dates})
+    messages = F.array(*required_messages(rules), *date_messages(rules, as_of)).cast("array<string>")
+    checked = checked.withColumn("errors", F.array_compact(messages)).drop(*[_ts_col(f) for f in rules.dates])
+    claimed = first_copy_claims(checked, key, order, scope)
+    errors = F.when(F.col("is_repeat"), F.array_append("errors", duplicate_message(key))).otherwise(F.col("errors"))
+    return claimed.withColumn("errors", errors).drop("is_repeat")
 
 
 def required_fields(records: DataFrame, rules: RuleSet) -> DataFrame:

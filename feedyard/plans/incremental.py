@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.operators.extract import ARTICLE_FIELDS
@@ -21,6 +21,7 @@ from feedyard.sources.tables import FeedTables
 
 KEY = ("publication_name", "article_id")
 DAY = "landing_day"
+FILES_PER_DAY = 8
 
 
 def with_landing_day(feed_files: DataFrame) -> DataFrame:
@@ -28,9 +29,13 @@ def with_landing_day(feed_files: DataFrame) -> DataFrame:
 
 
 def write_daily_bronze(valid: DataFrame, path: str) -> None:
-    """Replace the partitions of the landing days present in ``valid`` (one run per day)."""
+    """Replace the partitions of the landing days present in ``valid`` (one run per day).
+
+    A day's articles go to at most ``FILES_PER_DAY`` files, however many tasks hold some.
+    """
     (
         valid.select(*ARTICLE_FIELDS, DAY)
+        .repartition(DAY, F.pmod(F.xxhash64(*KEY), F.lit(FILES_PER_DAY)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY)
@@ -38,6 +43,12 @@ def write_daily_bronze(valid: DataFrame, path: str) -> None:
     )
 
 
+def read_daily_bronze(spark: SparkSession, path: str) -> DataFrame:
+    """All days' articles; none before the first valid one."""
+    schema = ", ".join(f"{field} string" for field in ARTICLE_FIELDS) + f", {DAY} date"
+    return spark.read.schema(schema).parquet(path)
+
+
 def current_articles(daily: DataFrame) -> DataFrame:
     """Latest row of every key across days, with ``first_day`` and ``last_day``.
 

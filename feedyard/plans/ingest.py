@@ -1,30 +1,32 @@
 """The ingest job: landed feed files to the bronze table and the reject report.
 
 ``FeedRun`` builds the plan once and hands out its outputs. Files are parsed exactly once
-per run: the parsed file table is checkpointed into the shared checkpoint folder (which
-also cuts lineage, so a lost executor re-reads the checkpoint instead of re-parsing), and
-every output -- records, rejects, metrics -- is derived from it.
+per run: the parse is written to the shared work folder (which also cuts lineage, so a lost
+executor re-reads it instead of re-parsing), and every output -- records, rejects,
+metrics -- is derived from it.
 
 Configured stages (``stage_configs``) choose which cleaning steps run, in order:
 
 * ``pre_generic``         -- whitespace cleanup of element text;
-* ``vendor_preprocessor`` -- a per-vendor rewrite of the file before parsing (identity
-  unless a hook is given);
+* ``vendor_preprocessor`` -- repairs to the documents of vendors that have a hook;
 * ``parser``              -- record extraction (without it there are no records);
 * ``post_generic``        -- normalisation (title case, canonical publication, strip);
 * ``validator``           -- the rules (without it every record is valid).
 
-An unknown stage name fails the configuration before any file is read.
+Users add stages of their own by name (``user_stages``): functions from records to records,
+which keep the lineage columns. The first two stages work on documents and do nothing once
+records are extracted; all others work on records and do nothing before that. An unknown
+stage name fails the configuration before any file is read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -39,22 +41,26 @@ from feedyard.operators.extract import (
 )
 from feedyard.operators.normalize import normalize_records
 from feedyard.operators.validate import RuleSet, collect_errors
+from feedyard.runtime import kept_table
 from feedyard.sources.landing import DEFAULT_LANDING_ROOT, feed_scan
 from feedyard.sources.tables import FeedTables
+from feedyard.sources.xml_records import VendorHook
 
 KNOWN_STAGES = ("pre_generic", "vendor_preprocessor", "parser", "post_generic", "validator")
 DEFAULT_STAGES = KNOWN_STAGES
 DEFAULT_AS_OF = "2026-07-01 00:00:00"
 
+RecordStage = Callable[[DataFrame], DataFrame]
+
 
 class UnknownStageError(ValueError):
     pass
 
 
-def check_stages(stages: Sequence[str]) -> tuple[str, ...]:
+def check_stages(stages: Sequence[str], user_stages: Sequence[str] = ()) -> tuple[str, ...]:
     """Return the stage list, or raise ``Unknown pipeline stage: <first unknown name>``."""
     for name in stages:
-        if name not in KNOWN_STAGES:
+        if name not in KNOWN_STAGES and name not in user_stages:
             raise UnknownStageError(f"Unknown pipeline stage: {name}")
     return tuple(stages)
 
@@ -75,7 +81,8 @@ class FeedRun:
         rule_set: str = "active",
         as_of: dt.datetime | str = DEFAULT_AS_OF,
         stages: Sequence[str] = DEFAULT_STAGES,
-        vendor_hook: Callable[[Column, Column], Column] | None = None,
+        user_stages: Mapping[str, RecordStage] | None = None,
+        vendor_hooks: Mapping[str, VendorHook] | None = None,
         materialize: bool = True,
         scope: Sequence[str] = (),
         order: Sequence[str] = ("path", "record_pos"),
@@ -85,13 +92,35 @@ class FeedRun:
         self.root = root
         self.rule_set = rule_set
         self.as_of = as_of
-        self.stages = check_stages(stages)
-        self.vendor_hook = vendor_hook
+        self.user_stages = dict(user_stages or {})
+        self.stages = check_stages(stages, tuple(self.user_stages))
+        self.vendor_hooks = vendor_hooks
         self.materialize = materialize
         self.scope = tuple(scope)
         self.order = tuple(order)
         self.keep_validated = keep_validated
 
+    # -- stages ----------------------------------------------------------------------
+    @cached_property
+    def document_stages(self) -> tuple[str, ...]:
+        """The stages before the parser."""
+        return self.stages[: self.stages.index("parser")] if "parser" in self.stages else self.stages
+
+    @cached_property
+    def record_stages(self) -> tuple[str, ...]:
+        """The stages after the parser."""
+        return self.stages[len(self.document_stages) + 1 :]
+
+    def _apply(self, records: DataFrame, stages: Sequence[str]) -> DataFrame:
+        for name in stages:
+            if name in self.user_stages:
+                records = self.user_stages[name](records)
+            elif name == "post_generic":
+                records = normalize_records(records, self.tables.publication_aliases)
+            elif name == "validator":
+                records = collect_errors(records, self.rules, self.as_of, order=self.order, scope=self.scope)
+        return records
+
     # -- files -----------------------------------------------------------------------
     @cached_property
     def feeds(self) -> DataFrame:
@@ -100,20 +129,20 @@ class FeedRun:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        """Parsed feed files of registered vendors, checkpointed when ``materialize``."""
-        hook = self.vendor_hook if "vendor_preprocessor" in self.stages else None
+        """Parsed feed files of registered vendors, written once when ``materialize``."""
+        stages = self.document_stages
+        cleaned = stages.index("pre_generic") if "pre_generic" in stages else len(stages)
         parsed = parse_registered_feeds(
             self.tables.feed_files,
             self.tables.vendor_registry,
             self.tables.vendor_mappings,
             self.root,
-            vendor_hook=hook,
+            vendor_hooks=self.vendor_hooks if "vendor_preprocessor" in stages else None,
             extra=self.scope,
-            clean="pre_generic" in self.stages,
+            clean="pre_generic" in stages,
+            clean_before_hook="vendor_preprocessor" in stages[cleaned:],
         )
-        if self.materialize:
-            parsed = parsed.checkpoint(eager=True)
-        return parsed
+        return kept_table(parsed, "parsed") if self.materialize else parsed
 
     @cached_property
     def file_status(self) -> DataFrame:
@@ -143,9 +172,12 @@ class FeedRun:
 
     @cached_property
     def normalized(self) -> DataFrame:
-        if "post_generic" not in self.stages:
-            return self.extracted
-        return normalize_records(self.extracted, self.tables.publication_aliases)
+        """Records as the validator sees them."""
+        return self._apply(self.extracted, self.record_stages[: self._validator_at])
+
+    @cached_property
+    def _validator_at(self) -> int:
+        return self.record_stages.index("validator") if "validator" in self.record_stages else len(self.record_stages)
 
     @cached_property
     def rules(self) -> RuleSet:
@@ -156,12 +188,9 @@ class FeedRun:
         """Normalised records with ``errors`` (empty array = valid). With ``keep_validated``
         they are checkpointed, for plans that read them in many branches (similarity
         joins, component rounds), so the duplicate join runs once."""
-        if "validator" not in self.stages:
-            validated = self.normalized.withColumn("errors", F.array().cast("array<string>"))
-        else:
-            validated = collect_errors(
-                self.normalized, self.rules, self.as_of, order=self.order, scope=self.scope
-            )
+        validated = self._apply(self.normalized, self.record_stages[self._validator_at :])
+        if "validator" not in self.record_stages:
+            validated = validated.withColumn("errors", F.array().cast("array<string>"))
         return validated.checkpoint(eager=True) if self.keep_validated else validated
 
     # -- outputs ---------------------------------------------------------------------

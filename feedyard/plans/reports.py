@@ -18,9 +18,11 @@ from feedyard.functions.text import code_point_length, is_blank, letter_terms
 from feedyard.operators.extract import ARTICLE_FIELDS
 from feedyard.operators.ledger import hours_between
 from feedyard.operators.ranking import rank_within_groups
+from feedyard.operators.validate import is_later_copy, with_first_copy
 from feedyard.runtime import bounded_broadcast
 
 DUPLICATE_REASON = "Duplicate article_id"
+ARTICLE_KEY = ("publication_name", "article_id")
 
 
 def _lag_hours() -> Column:
@@ -200,6 +202,20 @@ def duplicate_groups(validated: DataFrame) -> DataFrame:
     )
 
 
+def lost_corrections(validated: DataFrame) -> DataFrame:
+    """Rejected copies that differ from their key's first copy, with the names of the ``changed`` fields.
+
+    Long values are compared by their SHA-256, so no article text is moved.
+    """
+    fields = [f for f in ARTICLE_FIELDS if f not in ARTICLE_KEY]
+    values = F.struct(*[(F.sha2(f, 256) if f == "content" else F.col(f)).alias(f) for f in fields]).alias("fields")
+    alone = (F.size("errors") == 1).alias("otherwise_valid")
+    copies = with_first_copy(validated.select("path", "record_pos", *ARTICLE_KEY, values, alone), carry=["fields"])
+    differing = [F.when(~F.col("fields")[f].eqNullSafe(F.col("first_copy")["fields"][f]), F.lit(f)) for f in fields]
+    changed = copies.filter(is_later_copy()).withColumn("changed", F.array_compact(F.array(*differing)))
+    return changed.filter(F.size("changed") > 0).select("path", "record_pos", *ARTICLE_KEY, "changed", "otherwise_valid")
+
+
 def shared_ids_across_publications(records: DataFrame) -> DataFrame:
     keyed = records.filter(~is_blank("publication_name") & ~is_blank("article_id"))
     return (
@@ -317,18 +333,14 @@ def stratified_sample(bronze: DataFrame, fraction: float = 0.01, seed: int = 0,
     """Exactly ``ceil(fraction * n)`` rows of each stratum, uniformly, reproducible by ``seed``.
 
     Each row gets a seeded hash of its key; a stratum keeps its rows with the smallest
-    hashes. Ranking uses :func:`rank_within_groups`, so a large stratum is split.
+    hashes. Only keys are ranked, by :func:`rank_within_groups`, which splits a large
+    stratum; the chosen keys then pick their rows.
     """
-    ranked_key = F.xxhash64(F.lit(seed), *[F.col(c) for c in bronze.columns])
-    counted = bronze.withColumn("_h", ranked_key)
-    sizes = counted.groupBy(strata).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = rank_within_groups(counted, [strata], ["_h", *bronze.columns], "_rank")
-    keep = F.ceil(F.col("_n") * F.lit(fraction))
-    return (
-        ranked.join(sizes, strata)
-        .filter(F.col("_rank") <= keep)
-        .select(*bronze.columns)
-    )
+    keys = bronze.select(*ARTICLE_KEY, F.xxhash64(F.lit(seed), *ARTICLE_KEY).alias("_h"))
+    ranked = rank_within_groups(keys, [strata], ["_h", *ARTICLE_KEY], "_rank")
+    sizes = ranked.groupBy(strata).agg(F.count(F.lit(1)).alias("_n"))
+    chosen = ranked.join(sizes, strata).filter(F.col("_rank") <= F.ceil(F.col("_n") * F.lit(fraction)))
+    return bronze.join(chosen.select(*ARTICLE_KEY), list(ARTICLE_KEY), "left_semi").select(*bronze.columns)
 
 
 def publication_freshness(valid: DataFrame, within: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:

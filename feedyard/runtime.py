@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Configuration tables (registry, mappings, aliases) are tiny and do not grow with the feeds.
-# They are broadcast up to this many rows; beyond it they are joined by a shuffle.
-MAX_CONFIG_ROWS = 100_000
+# They are broadcast if their files have at most this many bytes; beyond it they are joined by a shuffle.
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def build_session(
@@ -79,22 +79,28 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/feedyard/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def static_max_rows(df: DataFrame) -> int | None:
-    """The optimizer's upper bound on the row count of ``df``, when the plan proves one
-    (local data, limits, global aggregates); no job runs."""
-    bound = df._jdf.queryExecution().optimizedPlan().maxRows()
-    return int(bound.get()) if bound.isDefined() else None
+def kept_table(df: DataFrame, name: str) -> DataFrame:
+    """A written copy of ``df`` in the shared work folder, read back.
+
+    It cuts the lineage as a checkpoint does, and its readers fetch only the columns they use.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def source_bytes(df: DataFrame) -> int:
+    """Bytes of the files and local rows that ``df`` reads, from its plan; no job runs."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> DataFrame:
-    """Broadcast ``df`` if it has at most ``max_rows`` rows, else leave it to a shuffle join.
+def bounded_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df`` if all that it reads has at most ``max_bytes`` bytes, else leave it to a shuffle join.
 
-    The bound comes from the plan when it proves one, else from counting at most
-    ``max_rows + 1`` rows.
+    For tables that are filtered, aggregated or joined on unique keys, and so don't outgrow their sources.
     """
-    bound = static_max_rows(df)
-    n = bound if bound is not None else df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if source_bytes(df) <= max_bytes else df
 
 
 def exists(spark: SparkSession, path: str) -> bool:

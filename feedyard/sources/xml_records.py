@@ -17,8 +17,9 @@ the JVM side never handles deeply nested values.
 
 from __future__ import annotations
 
+import re
 import xml.etree.ElementTree as ET
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,6 +29,11 @@ from feedyard.runtime import ship_library
 
 FILE_ROW = 0
 
+#: Repairs a vendor's document in place, given its root element, before records are extracted.
+VendorHook = Callable[[ET.Element], None]
+
+_DECLARED_ENCODING = re.compile(rb"""\A\s*<\?xml[^>]*?encoding\s*=\s*["']([A-Za-z0-9._-]+)["']""")
+
 
 def nested_flag(target: str) -> str:
     return f"_nested_{target}"
@@ -59,20 +65,48 @@ def element_text(element: ET.Element, clean: bool = True) -> tuple[str, bool]:
     return " ".join(s for s in (piece.strip() for piece in pieces) if s), nested
 
 
+def read_document(content: bytes) -> ET.Element:
+    """The root element of a document in any encoding that Python knows.
+
+    expat reads only single-byte encodings and UTF-8 and UTF-16 itself; documents in others,
+    such as Shift_JIS, are decoded first.
+    """
+    try:
+        return ET.fromstring(content)
+    except ValueError:
+        declared = _DECLARED_ENCODING.match(content)
+        if not declared:
+            raise
+        return ET.fromstring(content.decode(declared[1].decode("ascii")))
+
+
+def clean_document(root: ET.Element) -> None:
+    """Collapse the whitespace runs of all text in a document and strip the ends."""
+    for element in root.iter():
+        element.text = element.text and " ".join(element.text.split())
+        element.tail = element.tail and " ".join(element.tail.split())
+
+
 def parse_feed(
     content: bytes | None,
     record_tag: str | None,
     sources: Sequence[tuple[str, str]],
     targets: Sequence[str],
     clean: bool = True,
+    hook: VendorHook | None = None,
+    clean_before_hook: bool = True,
 ) -> tuple[bool, list[dict]]:
     """Parse one file: (readable, records); a record maps target -> (text, nested) or None."""
     if not content:
         return False, []
     try:
-        root = ET.fromstring(content)
+        root = read_document(content)
     except (ET.ParseError, ValueError, LookupError, UnicodeError):
         return False, []
+    if hook:
+        if clean and clean_before_hook:
+            clean_document(root)
+        hook(root)
     if record_tag is None:
         return True, []
     paths = {t: p.split("/") for t, p in sources if t in targets}
@@ -88,17 +122,25 @@ def parse_feed(
     return True, records
 
 
-def parse_feed_files(files: DataFrame, targets: Sequence[str], clean: bool = True) -> DataFrame:
+def parse_feed_files(
+    files: DataFrame,
+    targets: Sequence[str],
+    clean: bool = True,
+    hooks: Mapping[str, VendorHook] | None = None,
+    clean_before_hook: bool = True,
+) -> DataFrame:
     """Parse the ``content`` of every row of ``files``.
 
-    ``files`` must have ``content`` (binary), ``record_tag`` (string) and ``sources``
-    (array of struct ``target, source_path``). Every other column is kept. Per file, one
+    ``files`` must have ``vendor`` and ``record_tag`` (strings), ``content`` (binary) and ``sources``
+    (array of struct ``target, source_path``). A vendor's hook, if it has one, repairs its documents
+    before records are extracted. Every other column is kept. Per file, one
     status row (``record_pos`` 0) carries ``readable`` and ``records_found``; each record
     adds a row with its 1-based ``record_pos``, one string column per target (null when
     the element is absent or unmapped) and a ``_nested_<target>`` flag.
     """
     ship_library(files.sparkSession)
     targets = list(targets)
+    hooks = dict(hooks or {})
     keep = [f for f in files.schema.fields if f.name not in ("content", "sources")]
     added = [
         T.StructField("readable", T.BooleanType(), False),
@@ -115,13 +157,14 @@ def parse_feed_files(files: DataFrame, targets: Sequence[str], clean: bool = Tru
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents = batch.column("content").to_pylist()
+            vendors = batch.column("vendor").to_pylist()
             tags = batch.column("record_tag").to_pylist()
             sources = batch.column("sources").to_pylist()
             take: list[int] = []
             cols: list[list] = [[] for _ in range(3 + 2 * len(targets))]
-            for i, (content, tag, src) in enumerate(zip(contents, tags, sources)):
+            for i, (vendor, content, tag, src) in enumerate(zip(vendors, contents, tags, sources)):
                 pairs = [(s["target"], s["source_path"]) for s in (src or [])]
-                ok, records = parse_feed(content, tag, pairs, targets, clean)
+                ok, records = parse_feed(content, tag, pairs, targets, clean, hooks.get(vendor), clean_before_hook)
                 rows = [(FILE_ROW, None)] + [(n + 1, r) for n, r in enumerate(records)]
                 for pos, record in rows:
                     take.append(i)
