@@ -34,7 +34,7 @@ def characters_in(text: Column, characters: str) -> Column:
 
 def words_of(text: Column) -> Column:
     """The words of a text: runs of anything but ASCII white space."""
-    return F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
 
 
 def duplicate_lines(text: Column) -> Column:
@@ -54,9 +54,6 @@ def repeated_window_words(words: Column) -> Column:
         firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0)))
         return F.transform(firsts, lambda x, i: F.xxhash64(x, F.get(hashes, i + 1), F.get(hashes, i + 2)))
 
-    def any_repeat(ordered: Column) -> Column:
-        return F.exists(F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), lambda a, b: a == b), lambda same: F.coalesce(same, F.lit(False)))
-
     def repeats(ordered: Column) -> Column:
         same = lambda window, i: F.coalesce(F.get(ordered, i)["hash"] == window["hash"], F.lit(False))
         return F.filter(ordered, lambda window, i: same(window, i + 1) | ((i > 0) & same(window, F.greatest(i - 1, F.lit(0)))))
@@ -68,7 +65,7 @@ def repeated_window_words(words: Column) -> Column:
     def count(found: Column) -> Column:
         placed = F.sort_array(F.transform(found, lambda x, i: F.struct(x.alias("hash"), i.alias("place"))))
         starts = F.sort_array(F.transform(bound(placed, repeats), lambda window: window["place"]))
-        return F.when(bound(F.sort_array(found), any_repeat), bound(starts, covered)).otherwise(0)
+        return F.when(F.size(F.array_distinct(found)) < F.size(found), bound(starts, covered)).otherwise(0)
 
     return bound(bound(F.transform(words, lambda word: F.xxhash64(word)), windows), count)
 
