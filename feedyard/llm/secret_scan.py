@@ -2,19 +2,21 @@
 
 Each text is scanned as it stands, then a worklist unwraps what is encoded in it: URL escapes,
 Unicode escapes, base64 and compressed data. Every unwrapped layer is scanned and searched for
-further layers until nothing new turns up. Findings carry the span of the original text that
+further layers until nothing new turns up. Content that stands in several places is decoded
+once and reported at each. Findings carry the span of the original text that
 they came from, so a redaction removes the encoded form.
 """
 
 from __future__ import annotations
 
-import base64
 import binascii
 import bz2
 import lzma
 import re
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,10 +32,15 @@ _ASSIGN_WORDS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 _LONG_RUN = re.compile(r"(?<!\S)\S{16,}")
-_URL_ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})")
-_UNICODE_ESCAPE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
+_ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})|\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 _ESCAPED_RUN = re.compile(r"\S*(?:%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})\S*")
+_STREAMS = (
+    (b"\x1f\x8b\x08", lambda: zlib.decompressobj(31)),
+    *((b"\x78" + level, zlib.decompressobj) for level in (b"\x01", b"\x5e", b"\x9c", b"\xda")),
+    (b"BZh", bz2.BZ2Decompressor),
+    (b"\xfd7zXZ", lzma.LZMADecompressor),
+)
 
 #: A compressed layer that is longer than this is counted in ``unopened``, not scanned.
 MAX_INFLATED_BYTES = 64 << 20
@@ -55,133 +62,139 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+Place = Callable[[int, int], tuple[int, int]]
+
+
 class Layer:
-    """A decoded text, and for each of its characters the span of the original text behind it."""
+    """A text and the way back to the text that it was decoded from: ``place`` gives the span there.
+
+    All of a ``packed`` layer comes from the same span, that of the compressed data.
+    ``bounds`` is the span of the original text behind the whole layer.
+    """
 
-    def __init__(self, text: str, starts: list[int], ends: list[int], depth: int) -> None:
-        self.text, self.starts, self.ends, self.depth = text, starts, ends, depth
+    def __init__(self, text: str, outer: Layer | None = None, place: Place | None = None, packed: bool = False) -> None:
+        self.text, self.outer, self.place, self.packed = text, outer, place, packed
+        self.depth, self.bounds = 0, (0, len(text))
+        if outer:
+            around = place(0, len(text))
+            self.depth = outer.depth + 1
+            self.bounds = outer.bounds if around == (0, len(outer.text)) else outer.span(*around)
 
     def span(self, start: int, end: int) -> tuple[int, int]:
-        return self.starts[start], self.ends[end - 1]
-
-
-def _unescape(text: str) -> tuple[str, list[tuple[int, int]]]:
-    """Replace URL and Unicode escapes, with the place of every resulting character."""
-    out, places, at = [], [], 0
-    while at < len(text):
-        if m := _URL_ESCAPE.match(text, at):
-            raw, end = bytearray(), at
-            while m := _URL_ESCAPE.match(text, end):
-                raw.append(int(m[1], 16))
-                end = m.end()
-            try:
-                piece = raw.decode()
-            except UnicodeDecodeError:
-                piece = raw.decode("latin-1")
-            for char in piece:
-                width = 3 * (len(char.encode()) if len(piece) < len(raw) else 1)
-                places.append((at, at + width))
-                at += width
-            out.append(piece)
-            at = end
-        elif m := _UNICODE_ESCAPE.match(text, at):
-            code = int(m[1] or m[2], 16)
-            out.append(chr(code) if not 0xD800 <= code < 0xE000 else "�")
-            places.append((at, m.end()))
-            at = m.end()
-        else:
-            out.append(text[at])
-            places.append((at, at + 1))
-            at += 1
-    return "".join(out), places
-
-
-def _inflate(data: bytes) -> bytes | None:
-    """The content of gzip, zlib, bzip2 or xz data; the data itself if it isn't compressed; None if too long."""
-    for magic, opener in (
-        (b"\x1f\x8b", lambda: zlib.decompressobj(31)),
-        (b"\x78", lambda: zlib.decompressobj()),
-        (b"BZh", bz2.BZ2Decompressor),
-        (b"\xfd7zXZ", lzma.LZMADecompressor),
-    ):
+        """The span of the original text behind a span of this one."""
+        layer = self
+        while layer.outer:
+            start, end = layer.place(start, end)
+            layer = layer.outer
+        return start, end
+
+    def spot(self, at: int) -> tuple[Layer, int]:
+        """Where a character stands in the original text or the innermost packed layer around it."""
+        layer = self
+        while layer.outer and not layer.packed:
+            at = layer.place(at, at + 1)[0]
+            layer = layer.outer
+        return layer, at
+
+
+def _unescape(text: str, first: int, last: int) -> tuple[str, Place]:
+    """Replace the escapes between two places of a text. Escaped bytes become a character each, which keeps ASCII."""
+    out, at, length, inner_ends, outer_ends = [], first, 0, [0], [first]
+    for m in _ESCAPE.finditer(text, first, last):
+        out += text[at : m.start()], chr(int(m[1] or m[2] or m[3], 16))
+        length += m.start() - at + 1
+        at = m.end()
+        inner_ends.append(length)
+        outer_ends.append(at)
+
+    def place(start: int, end: int) -> tuple[int, int]:
+        a, b = bisect_right(inner_ends, start) - 1, bisect_right(inner_ends, end) - 1
+        return outer_ends[a] + start - inner_ends[a], outer_ends[b] + end - inner_ends[b]
+
+    return "".join(out) + text[at:last], place
+
+
+def _inflate(data: bytes) -> tuple[bytes, int, bool] | None:
+    """What compressed data holds, the length of the data, and whether all was read; None if it isn't compressed."""
+    for magic, opener in _STREAMS:
         if data.startswith(magic):
             try:
-                inflated = opener().decompress(data, MAX_INFLATED_BYTES + 1)
+                content = opener().decompress(data, MAX_INFLATED_BYTES + 1)
             except (zlib.error, OSError, lzma.LZMAError, EOFError):
-                continue
-            return inflated if len(inflated) <= MAX_INFLATED_BYTES else None
-    return data
-
+                return None
+            return (content, len(data), True) if len(content) <= MAX_INFLATED_BYTES else (b"", len(data), False)
+    return None
 
-def _open_base64(text: str) -> tuple[str, list[tuple[int, int]]] | None | bool:
-    """The text inside a base64 run with the place of every character.
 
-    None if the run holds no readable text; False if its compressed content is too long.
-    """
-    body = text.rstrip("=")
-    if len(body) % 4 == 1:
-        return None
-    try:
-        data = base64.b64decode(body.replace("-", "+").replace("_", "/") + "=" * (-len(body) % 4), validate=True)
-    except (binascii.Error, ValueError):
-        return None
-    content = _inflate(data)
-    if content is None:
-        return False
+def _texts(data: bytes) -> list[tuple[str, int]]:
+    """The readable text that bytes hold, and how many bytes a character has."""
     try:
-        inner = content.decode()
+        readable = all(c.isprintable() or c in "\t\n\r" for c in data.decode())
     except UnicodeDecodeError:
-        return None
-    if not inner or not all(c.isprintable() or c in "\t\n\r" for c in inner):
-        return None
-    if content is not data:
-        return inner, [(0, len(text))] * len(inner)
-    places, at = [], 0
-    for char in inner:
-        end = at + len(char.encode())
-        places.append((at * 4 // 3, min(len(body), -(-end * 4 // 3))))
-        at = end
-    return inner, places
-
-
-def unwrap(text: str) -> tuple[list[Layer], int]:
-    """All layers encoded in a text, at any depth, and how many were too long to open.
-
-    A worklist holds texts that may have encoded parts. Each text is opened once, which ends
-    data that decodes to itself.
-    """
-    layers, unopened, seen = [], 0, {text}
-    work = [Layer(m[0], range(m.start(), m.end()), range(m.start() + 1, m.end() + 1), 0) for m in _LONG_RUN.finditer(text) if _BASE64.search(m[0]) or _ESCAPED_RUN.search(m[0])]
+        return []
+    return [(data.decode("latin-1"), 1)] if data and readable else []
+
+
+def _open_base64(text: str, lines: list[tuple[int, int]]) -> tuple[list[tuple[str, Place, bool]], bool | None]:
+    """The layers in base64 that stands on these lines, and whether compressed data was read to its end, if it is any."""
+    body = "".join(text[start:end] for start, end in lines).rstrip("=")
+    body = body[: len(body) - (len(body) % 4 == 1)]
+    data = binascii.a2b_base64(body.replace("-", "+").replace("_", "/") + "=" * (-len(body) % 4))
+    firsts = [0, *accumulate(end - start for start, end in lines)]
+
+    def place(start: int, end: int, width: int = 1) -> tuple[int, int]:
+        a, b = start * width * 4 // 3, min(len(body), -(-end * width * 4 // 3)) - 1
+        i, j = bisect_right(firsts, a) - 1, bisect_right(firsts, b) - 1
+        return lines[i][0] + a - firsts[i], lines[j][0] + b - firsts[j] + 1
+
+    layers, inflated = [], _inflate(data)
+    if inflated:
+        whole = (lines[0][0], lines[-1][1]) if inflated[1] == len(data) else place(0, inflated[1])
+        layers += [(inner, lambda start, end: whole, True) for inner, _ in _texts(inflated[0])]
+    if not inflated or not inflated[2] or inflated[1] < len(data):
+        layers += [(inner, lambda start, end, width=width: place(start, end, width), False) for inner, width in _texts(data)]
+    return layers, inflated and inflated[2]
+
+
+def open_layers(text: str) -> tuple[list[tuple[str, Place, bool]], set[int], set[int]]:
+    """The layers encoded in a text, and where compressed data starts that was read to its end, and that was not."""
+    layers, whole, cut = [], set(), set()
     if "%" in text or "\\" in text:
-        work += [Layer(m[0], range(m.start(), m.end()), range(m.start() + 1, m.end() + 1), 0) for m in _ESCAPED_RUN.finditer(text) if m.end() - m.start() < 16]
-    while work:
-        outer = work.pop()
-        opened = [(m.start(), _unescape(m[0])) for m in _ESCAPED_RUN.finditer(outer.text)]
-        for m in _BASE64.finditer(outer.text):
-            inner = _open_base64(m[0])
-            unopened += inner is False
-            if inner:
-                opened.append((m.start(), inner))
-        for first, (inner, places) in opened:
-            if inner not in seen:
-                seen.add(inner)
-                starts = [outer.starts[first + a] for a, _ in places]
-                ends = [outer.ends[first + b - 1] for _, b in places]
-                layers.append(Layer(inner, starts, ends, outer.depth + 1))
-                work.append(layers[-1])
-    return layers, unopened
+        layers += [(*_unescape(text, *m.span()), False) for m in _ESCAPED_RUN.finditer(text)]
+    for m in _BASE64.finditer(text):
+        inner, complete = _open_base64(text, [m.span()])
+        layers += inner
+        if complete is not None:
+            (whole if complete else cut).add(m.start())
+    return layers, whole, cut
 
 
 def scan_text(text: str | None) -> tuple[list[tuple[str, int, int, int]], int]:
-    """Secrets of a text and of all its layers, ``(kind, start, end, depth)`` by start, and the unopened layers."""
+    """Secrets of a text and of all its layers, ``(kind, start, end, depth)`` by start, and the unopened layers.
+
+    A worklist holds the layers to search, outer ones first. Equal layers are searched once,
+    and what they hold is reported for every place. A layer that comes again from the same
+    place is left out, which ends data that decodes to itself.
+    """
     if not text:
         return [], 0
-    found = {(kind, start, end): 0 for kind, start, end in find_secrets(text)}
-    layers, unopened = unwrap(text)
-    for layer in layers:
-        for kind, start, end in find_secrets(layer.text):
+    found, searched, seen, whole, cut = {}, {}, set(), set(), set()
+    work = [Layer(text)]
+    for layer in work:
+        if layer.text not in searched:
+            searched[layer.text] = find_secrets(layer.text), *open_layers(layer.text)
+        secrets, inner_layers, ended, unended = searched[layer.text]
+        for kind, start, end in secrets:
             found.setdefault((kind, *layer.span(start, end)), layer.depth)
-    return sorted(((*key, depth) for key, depth in found.items()), key=lambda s: (s[1], KINDS.index(s[0]), s[2])), unopened
+        whole.update(map(layer.spot, ended))
+        cut.update(map(layer.spot, unended))
+        for inner in inner_layers:
+            new = Layer(inner[0], layer, *inner[1:])
+            key = (new.text, new.bounds)
+            if key not in seen:
+                seen.add(key)
+                work.append(new)
+    return sorted(((*key, depth) for key, depth in found.items()), key=lambda s: (s[1], KINDS.index(s[0]), s[2])), len(cut - whole)
 
 
 def scan_secrets(documents: DataFrame, keys: list[str], text: str = "text") -> DataFrame:

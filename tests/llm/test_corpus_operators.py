@@ -136,6 +136,12 @@ def test_secrets_in_layers():
     assert scan_text(None) == scan_text("") == ([], 0)
 
 
+def test_repeated_encoded_secret_is_found_at_every_place():
+    wrapped = base64.b64encode(b'api_key = "abcdefghijkl1234"').decode()  # made up for the test
+    found, _ = scan_text(f"first {wrapped} then {wrapped} end")
+    assert len(found) == 2 and found[1][1] - found[0][1] == len(wrapped) + 6
+
+
 def test_urls(spark):
     rules = [UrlRule("allow", "org", "/"), UrlRule("block", "example.org", "/es/")]
     urls = ["http://A.example.org/es/1", "http://b.org/casino", "http://casino.net", "http://casinos.net", "x://free.bets.net?q", "http://free.net", None, "nothing"]
