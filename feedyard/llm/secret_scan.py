@@ -34,7 +34,6 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 _LONG_RUN = re.compile(r"(?<!\S)\S{16,}")
 _ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})|\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
-_ESCAPED_RUN = re.compile(r"\S*(?:%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})\S*")
 _STREAMS = (
     (b"\x1f\x8b\x08", lambda: zlib.decompressobj(31)),
     *((b"\x78" + level, zlib.decompressobj) for level in (b"\x01", b"\x5e", b"\x9c", b"\xda")),
@@ -97,21 +96,26 @@ class Layer:
         return layer, at
 
 
-def _unescape(text: str, first: int, last: int) -> tuple[str, Place]:
-    """Replace the escapes between two places of a text. Escaped bytes become a character each, which keeps ASCII."""
-    out, at, length, inner_ends, outer_ends = [], first, 0, [0], [first]
-    for m in _ESCAPE.finditer(text, first, last):
+def _unescape(text: str) -> tuple[str, Place] | None:
+    """Replace the escapes of a text in place, so that names stay before their values; None if it has none.
+
+    Escaped bytes become a character each, which keeps ASCII.
+    """
+    out, at, length, inner_ends, outer_ends = [], 0, 0, [0], [0]
+    for m in _ESCAPE.finditer(text):
         out += text[at : m.start()], chr(int(m[1] or m[2] or m[3], 16))
         length += m.start() - at + 1
         at = m.end()
         inner_ends.append(length)
         outer_ends.append(at)
+    if not out:
+        return None
 
     def place(start: int, end: int) -> tuple[int, int]:
         a, b = bisect_right(inner_ends, start) - 1, bisect_right(inner_ends, end) - 1
         return outer_ends[a] + start - inner_ends[a], outer_ends[b] + end - inner_ends[b]
 
-    return "".join(out) + text[at:last], place
+    return "".join(out) + text[at:], place
 
 
 def _inflate(data: bytes) -> tuple[bytes, int, bool] | None:
@@ -160,7 +164,8 @@ def open_layers(text: str) -> tuple[list[tuple[str, Place, bool]], set[int], set
     """The layers encoded in a text, and where compressed data starts that was read to its end, and that was not."""
     layers, whole, cut = [], set(), set()
     if "%" in text or "\\" in text:
-        layers += [(*_unescape(text, *m.span()), False) for m in _ESCAPED_RUN.finditer(text)]
+        unescaped = _unescape(text)
+        layers += [(*unescaped, False)] if unescaped else []
     for m in _BASE64.finditer(text):
         inner, complete = _open_base64(text, [m.span()])
         layers += inner

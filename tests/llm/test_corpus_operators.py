@@ -142,6 +142,12 @@ def test_repeated_encoded_secret_is_found_at_every_place():
     assert len(found) == 2 and found[1][1] - found[0][1] == len(wrapped) + 6
 
 
+def test_name_before_a_blank_belongs_to_an_escaped_value():
+    for text in ('{"token": "abc%2Fdef%2Bghijklmn"}', r"password = abc\u002fdefghijklm"):  # made up for the test
+        ((kind, start, end, depth),) = scan_text(text)[0]
+        assert (kind, depth) == ("assign", 1) and text[start:end].startswith(("token", "password")) and text[start:end].endswith(("klmn", "klm"))
+
+
 def test_urls(spark):
     rules = [UrlRule("allow", "org", "/"), UrlRule("block", "example.org", "/es/")]
     urls = ["http://A.example.org/es/1", "http://b.org/casino", "http://casino.net", "http://casinos.net", "x://free.bets.net?q", "http://free.net", None, "nothing"]
