@@ -32,8 +32,12 @@ _ASSIGN_WORDS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 _LONG_RUN = re.compile(r"(?<!\S)\S{16,}")
-_ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})|\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
+_ESCAPE = re.compile(r'%([0-9A-Fa-f]{2})|\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2})|([nrt"/\\]))')
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+_LINE_BREAK = re.compile(r"[ \t]*\r?\n[ \t]*")
+_LINE_BEFORE = re.compile(r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]+)[ \t]*\r?\n[ \t]*\Z")
+_LINE_AFTER = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})")
+_CONTROLS = {"n": "\n", "r": "\r", "t": "\t"}
 _STREAMS = (
     (b"\x1f\x8b\x08", lambda: zlib.decompressobj(31)),
     *((b"\x78" + level, zlib.decompressobj) for level in (b"\x01", b"\x5e", b"\x9c", b"\xda")),
@@ -41,7 +45,7 @@ _STREAMS = (
     (b"\xfd7zXZ", lzma.LZMADecompressor),
 )
 
-#: A compressed layer that is longer than this is counted in ``unopened``, not scanned.
+#: Of a compressed layer that is longer than this, the rest is not scanned, and ``unopened`` counts it.
 MAX_INFLATED_BYTES = 64 << 20
 
 
@@ -103,7 +107,7 @@ def _unescape(text: str) -> tuple[str, Place] | None:
     """
     out, at, length, inner_ends, outer_ends = [], 0, 0, [0], [0]
     for m in _ESCAPE.finditer(text):
-        out += text[at : m.start()], chr(int(m[1] or m[2] or m[3], 16))
+        out += text[at : m.start()], _CONTROLS.get(m[4], m[4]) if m[4] else chr(int(m[1] or m[2] or m[3], 16))
         length += m.start() - at + 1
         at = m.end()
         inner_ends.append(length)
@@ -118,16 +122,59 @@ def _unescape(text: str) -> tuple[str, Place] | None:
     return "".join(out) + text[at:], place
 
 
+def _base64_blocks(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Base64 in a text as spans of its lines: wrapped data first, then every long run alone.
+
+    Wrapped data has lines of equal length and at most a shorter last one. Its first line may
+    be of any length, as a name can stand before it. Where a line could belong to what is
+    before it or start anew, both are given.
+    """
+    chains: list[list[tuple[int, int]]] = []
+    for m in _BASE64.finditer(text):
+        last = chains[-1][-1][1] if chains else 0
+        if last and text[last - 1] != "=" and _LINE_BREAK.fullmatch(text, last, m.start()):
+            chains[-1].append(m.span())
+        else:
+            chains.append([m.span()])
+    for chain in chains:
+        (first, _), (_, last) = chain[0], chain[-1]
+        before = _LINE_BEFORE.search(text, max(0, first - 100), first)
+        after = text[last - 1] != "=" and _LINE_AFTER.match(text, last)
+        lines = [*([before.span(1)] if before else []), *chain, *([after.span(1)] if after else [])]
+        widths = [end - start for start, end in lines]
+        for i in range(len(lines) - 1):
+            if i == 0 or widths[i] != widths[i - 1]:
+                end = i + 2
+                while end < len(lines) and widths[end] == widths[i + 1]:
+                    end += 1
+                yield lines[i : end + (end < len(lines) and widths[end] < widths[i + 1])]
+    for chain in chains:
+        yield from ([line] for line in chain)
+
+
 def _inflate(data: bytes) -> tuple[bytes, int, bool] | None:
-    """What compressed data holds, the length of the data, and whether all was read; None if it isn't compressed."""
-    for magic, opener in _STREAMS:
-        if data.startswith(magic):
-            try:
-                content = opener().decompress(data, MAX_INFLATED_BYTES + 1)
-            except (zlib.error, OSError, lzma.LZMAError, EOFError):
-                return None
-            return (content, len(data), True) if len(content) <= MAX_INFLATED_BYTES else (b"", len(data), False)
-    return None
+    """What compressed data holds in all its members, their length, and whether all was read; None if it isn't compressed.
+
+    Of data that is damaged or ends early, what comes before is returned.
+    """
+    content, at = bytearray(), 0
+    while opener := next((opener for magic, opener in _STREAMS if data.startswith(magic, at)), None):
+        stream, end, known = opener(), at, len(content)
+        try:
+            while not stream.eof and end < len(data) and len(content) <= MAX_INFLATED_BYTES:
+                content += stream.decompress(data[end : end + 64])
+                end += 64
+        except (zlib.error, OSError, lzma.LZMAError, EOFError):
+            pass
+        if not stream.eof or len(content) > MAX_INFLATED_BYTES:
+            # The two bytes of a zlib header can be chance: without content it is none.
+            if data[at] == 0x78 and len(content) == known:
+                break
+            return bytes(content[:MAX_INFLATED_BYTES]), len(data), False
+        at = min(end, len(data)) - len(stream.unused_data)
+        while data.startswith(b"\0", at):
+            at += 1
+    return (bytes(content), at, True) if at else None
 
 
 def _texts(data: bytes) -> list[tuple[str, int]]:
@@ -166,11 +213,16 @@ def open_layers(text: str) -> tuple[list[tuple[str, Place, bool]], set[int], set
     if "%" in text or "\\" in text:
         unescaped = _unescape(text)
         layers += [(*unescaped, False)] if unescaped else []
-    for m in _BASE64.finditer(text):
-        inner, complete = _open_base64(text, [m.span()])
+    opened = set()
+    for lines in _base64_blocks(text):
+        if len(lines) == 1 and lines[0] in opened:
+            continue
+        inner, complete = _open_base64(text, lines)
         layers += inner
+        if complete:
+            opened.update(lines)
         if complete is not None:
-            (whole if complete else cut).add(m.start())
+            (whole if complete else cut).add(lines[0][0])
     return layers, whole, cut
 
 

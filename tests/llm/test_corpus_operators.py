@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
+import json
 import os
 import re
 from urllib.parse import quote
@@ -148,6 +150,19 @@ def test_name_before_a_blank_belongs_to_an_escaped_value():
         assert (kind, depth) == ("assign", 1) and text[start:end].startswith(("token", "password")) and text[start:end].endswith(("klmn", "klm"))
 
 
+def test_wrapped_and_compressed_base64():
+    filler = " ".join(str(i * i) for i in range(200))
+    secret = f'{filler} api_key = "abcdefghijkl1234" {filler}'.encode()  # made up for the test
+    members = gzip.compress(filler.encode()) + gzip.compress(secret)
+    for data in (secret, gzip.compress(secret), bz2.compress(secret), members):
+        wrapped = base64.encodebytes(data).decode()
+        for text in (f"see\n{wrapped}\nend", f"data: {wrapped}", f"attachment\n{wrapped}word\n", json.dumps({"data": wrapped}), wrapped.replace("\n", "\r\n  ")):
+            found, unopened = scan_text(text)
+            assert [s[0] for s in found] == ["assign"] and unopened == 0
+    short = base64.b64encode(members[:-40]).decode()
+    assert scan_text(f"a {short} b")[1] == 1
+
+
 def test_urls(spark):
     rules = [UrlRule("allow", "org", "/"), UrlRule("block", "example.org", "/es/")]
     urls = ["http://A.example.org/es/1", "http://b.org/casino", "http://casino.net", "http://casinos.net", "x://free.bets.net?q", "http://free.net", None, "nothing"]
