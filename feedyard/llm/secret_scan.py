@@ -178,12 +178,13 @@ def _inflate(data: bytes) -> tuple[bytes, int, bool] | None:
 
 
 def _texts(data: bytes) -> list[tuple[str, int]]:
-    """The readable text that bytes hold, and how many bytes a character has."""
-    try:
-        readable = all(c.isprintable() or c in "\t\n\r" for c in data.decode())
-    except UnicodeDecodeError:
-        return []
-    return [(data.decode("latin-1"), 1)] if data and readable else []
+    """Texts that bytes can be read as, and how many bytes a character has.
+
+    Secrets and encodings are ASCII, which Latin-1 keeps in any bytes, whatever stands around
+    it. In UTF-16, of either byte order, ASCII is every second byte.
+    """
+    texts = [(data, 1), *([(data[::2], 2), (data[1::2], 2)] if b"\0" in data else [])]
+    return [(part.decode("latin-1"), width) for part, width in texts if part]
 
 
 def _open_base64(text: str, lines: list[tuple[int, int]]) -> tuple[list[tuple[str, Place, bool]], bool | None]:

@@ -163,6 +163,15 @@ def test_wrapped_and_compressed_base64():
     assert scan_text(f"a {short} b")[1] == 1
 
 
+def test_layers_with_unusual_characters_are_scanned():
+    secret = 'api_key = "abcdefghijkl1234"'  # made up for the test
+    around = ["prix\N{NO-BREAK SPACE}: ", "\N{ZERO WIDTH NO-BREAK SPACE}", "\N{ZERO WIDTH JOINER}", "\0"]
+    texts = [*((before + secret).encode() for before in around), f"caf\N{LATIN SMALL LETTER E WITH ACUTE} {secret}".encode("latin-1")]
+    for data in (*texts, secret.encode("utf-16"), secret.encode("utf-16-be"), gzip.compress(secret.encode("utf-16-le"))):
+        found, unopened = scan_text(f"a {base64.b64encode(data).decode()} b")
+        assert [s[0] for s in found] == ["assign"] and unopened == 0
+
+
 def test_urls(spark):
     rules = [UrlRule("allow", "org", "/"), UrlRule("block", "example.org", "/es/")]
     urls = ["http://A.example.org/es/1", "http://b.org/casino", "http://casino.net", "http://casinos.net", "x://free.bets.net?q", "http://free.net", None, "nothing"]
