@@ -6,7 +6,8 @@ has nearly the right shares. The slots of a source are ranked, and slot ``r`` ta
 ``r`` of that source's shuffled words. All blocks of a source have the same number of words.
 
 How many earlier slots a source has can be computed for any slot, so that the schedule is
-made in independent pieces without counting.
+made in independent pieces without counting. Small sources whose stretch no point falls on get
+a slot each at the end.
 """
 
 from __future__ import annotations
@@ -29,7 +30,10 @@ ORDER_BUCKET_BITS = 12
 
 @dataclass(frozen=True)
 class SourceShare:
-    """What the mix takes from one source: ``target`` words in blocks of ``block`` words."""
+    """What the mix takes from one source: ``target`` words in blocks of ``block`` words.
+
+    ``missed`` tells that no slot falls on its stretch, so that it has one at the end.
+    """
 
     source: str | None
     size: int
@@ -37,6 +41,7 @@ class SourceShare:
     starts: int
     ends: int
     block: int
+    missed: bool = False
 
 
 def target_sizes(sizes: Sequence[int], weights: Sequence[float], most_repeats: float) -> list[float]:
@@ -83,8 +88,8 @@ def plan_shares(
 ) -> tuple[list[SourceShare], int]:
     """Each source's stretch of the circle and block length, and the number of slots.
 
-    There are at least 64 slots for each source. A source whose stretch no slot falls on
-    (its target is below a block) gets no words.
+    There are at least 64 slots for each source. A source whose stretch no slot falls on has a
+    small target, which is a single block.
     """
     total = sum(targets)
     slots = max(-(-int(total) // block_words), 64 * len(sizes))
@@ -94,7 +99,7 @@ def plan_shares(
         reached += target
         ends = min(CIRCLE, int(reached / total * CIRCLE)) if total else 0
         own = slots_below(slots, ends) - slots_below(slots, starts)
-        shares.append(SourceShare(source, size, target, starts, ends, max(1, -(-round(target) // own)) if own else 0))
+        shares.append(SourceShare(source, size, target, starts, ends, max(1, -(-round(target) // max(1, own))), not own and target > 0))
     return shares, slots
 
 
@@ -102,6 +107,9 @@ def slot_schedule(spark: SparkSession, shares: Sequence[SourceShare], slots: int
     """The source of every slot: ``slot``, ``source_no`` (place in ``shares``) and ``source_rank`` (from 0)."""
     ship_library(spark)
     ends = np.array([min(s.ends, CIRCLE - 1) for s in shares], dtype=np.uint64)
+    missed = np.array([number for number, s in enumerate(shares) if s.missed], np.int32)
+    pieces = -(-slots // SLOTS_PER_TASK)
+    names = ["slot", "source_no", "source_rank"]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,9 +123,10 @@ def slot_schedule(spark: SparkSession, shares: Sequence[SourceShare], slots: int
                     own = owner == number
                     share = shares[number]
                     rank[own] = np.arange(own.sum()) + slots_below(first, share.ends) - slots_below(first, share.starts)
-                yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(owner.astype(np.int32)), pa.array(rank)], ["slot", "source_no", "source_rank"])
+                yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(owner.astype(np.int32)), pa.array(rank)], names)
+                if piece == pieces - 1:
+                    yield pa.RecordBatch.from_arrays([pa.array(slots + np.arange(missed.size)), pa.array(missed), pa.array(np.zeros(missed.size, np.int64))], names)
 
-    pieces = -(-slots // SLOTS_PER_TASK)
     return spark.range(0, pieces, 1, min(pieces, 10_000) or 1).mapInArrow(deal, "slot long, source_no int, source_rank long")
 
 
@@ -179,7 +188,7 @@ def mix_sources(
     targets = target_sizes([n for _, n in sums], [weights[i % len(weights)] for i in range(len(sums))], most_repeats)
     shares, slots = plan_shares(sums, targets, block_words)
     table = spark.createDataFrame(
-        [(i, s.source, s.size, float(s.target), round(s.target) if s.block else 0, max(1, s.block)) for i, s in enumerate(shares)],
+        [(i, s.source, s.size, float(s.target), round(s.target), s.block) for i, s in enumerate(shares)],
         "source_no int, share_source string, source_size long, target double, quota long, block long",
     )
     placed = shuffled_places(rows, keys, seed).join(F.broadcast(table), F.col("source").eqNullSafe(F.col("share_source"))).drop("share_source")

@@ -101,6 +101,12 @@ def test_mix_reaches_targets(spark):
         assert abs(source.taken.sum() - source.target.iloc[0]) <= 1
 
 
+def test_mix_takes_small_sources_beside_a_large_one(spark):
+    rows = [(0, "large", 3_000_000), *((i, f"small{i}", 10) for i in range(1, 9))]
+    taken = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long"), ["doc_id"]).taken().toPandas()
+    assert sorted(taken.taken[taken.doc_id > 0]) == [30] * 8
+
+
 def test_best_fit_packs_without_overlap():
     lengths = np.random.default_rng(0).integers(1, 100, 500)
     windows, offsets = best_fit_decreasing(lengths, 100)
