@@ -2,9 +2,9 @@
 
 Strict rules find e-mail addresses, IP addresses, card numbers and phone numbers that are
 valid in form. Loose generators then propose everything that looks alike, with overlaps.
-Boosted trees learn from the candidates that the rules confirm how such data is written and
-what stands around it, and a threshold is calibrated on candidates held back from training. Candidates above
-it are added.
+Boosted trees learn from labelled examples how such data is written and what stands around it,
+and a threshold is calibrated on examples held back from training. Candidates above it are added.
+The labels don't depend on the strict rules, so that the trees can find what those miss.
 
 All of it is column expressions and Spark's own machine learning, without Python workers.
 """
@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.llm.quality import bound
@@ -35,8 +35,23 @@ _LOOSE_TOKEN = r"[0-9][0-9.-]*[0-9]"
 _LOOSE_ADDRESS = r"(?:(?<![^\s@<>()])|\G)[^\s@<>()]++@[^\s@<>()]++"
 _CONTEXT = r"(?i)(mail|tel|phone|call|fax|mobile|card|visa|account|host|server|addr|\bip\b)"
 
-#: Candidates that trees are trained and thresholds calibrated on.
-TRAINING_CANDIDATES = 20_000
+#: Ways to write personal data that the strict rules don't confirm; # is any digit. National phone
+#: numbers, cards of 15 digits, and addresses with other letters in the domain.
+PERSONAL_FORMS = (
+    "(###) ###-####", "(###)###-####", "(###) ### ####", "###-###-####", "###.###.####", "### ### ####", "1-###-###-####", "1 (###) ###-####",
+    "0## #### ####", "0### ### ####", "0#### ######", "(0##) #### ####", "0## #######", "0##-#######", "0# ## ## ## ##", "00## ### ### ####",
+    "34## ###### #####", "37## ###### #####", "34##-######-#####", "37##-######-#####", "34#############", "37#############",
+    "anna.k@m\N{LATIN SMALL LETTER U WITH DIAERESIS}ller.example", "info##@caf\N{LATIN SMALL LETTER E WITH ACUTE}.example",
+)
+#: What looks alike but is none: dates, amounts, versions, book and serial numbers, times, hosts.
+OTHER_FORMS = (
+    "20##-0#-1#", "19##-1#-2#", "1#.0#.20##", "20##-0#-1# 1#", "20## - 20##", "20##0#1#", "1# ### ###", "### ### ###", "#.#######", "##.########", "1#.#.####.##",
+    "978-#-##-######-#", "978##########", "#######", "########", "##########", "17########", "17###########", "1##############", "9##############", "################",
+    "# # # # # # # # # #", "## ## ## ## ##", "#### #### ####", "###-####", "##-#######", "####-####", "#### ####", "root@server", "git@main", "##@##",
+)
+#: What stands before an example, with and without words that hint at personal data.
+EXAMPLE_CONTEXTS = ("", "you can call ", "phone: ", "the card is ", "write to ", "and then ", "it was (see above) ", "number ", "account ", "value=")
+EXAMPLES_OF_EACH = 6
 LEAST_PRECISION = 0.99
 
 
@@ -117,8 +132,11 @@ def _candidate(match: Column, start: Column, end: Column, before: Column, after:
     digits, dots = count("0123456789"), count(".")
     kind = F.when(match.contains("@"), "email").when(dots == 3, "ip").when(digits >= 13, "card").otherwise("phone")
     near = F.right(before, F.lit(24))
+    first, last = F.regexp_extract(F.left(match, F.lit(16)), "[0-9]+", 0), F.regexp_extract(F.right(match, F.lit(16)), "[0-9]+$", 0)
+    leading = F.coalesce(F.rpad(F.left(first, F.lit(2)), 2, "0").try_cast("int"), F.lit(0))
     features = (
-        digits, F.length(match), dots, count(" "), count("-"), count("()"), match.startswith("+"), match.contains("@"),
+        digits, F.length(match), dots, count(" "), count("-"), count("()"), match.contains("@"), F.length(F.regexp_replace(match, "[ -~]", "")),
+        F.length(first), F.length(last), leading,
         near.rlike(r"\w$"), after.rlike(r"^\w"), near.rlike(_CONTEXT), near.rlike(r"[=:]\s?\W?$"),
     )
     return F.struct(kind.alias("kind"), start.alias("start"), end.alias("end"), F.array(*(f.cast("double") for f in features)).alias("features"))
@@ -149,21 +167,29 @@ def tree_prediction(debug_string: str, features: Column) -> Column:
     return node()
 
 
-def learn_rating(documents: DataFrame, text: Column) -> Callable[[Column], Column] | None:
-    """What tells selected candidates from others by their features, learnt from ``documents``.
+def labelled_candidates(spark: SparkSession) -> DataFrame:
+    """Candidates in the example texts: ``features``, ``label`` (1 for personal data) and a fixed random ``order``."""
+    forms = [F.struct(F.lit(form).alias("form"), F.lit(personal).alias("personal")) for personal, forms in ((1.0, PERSONAL_FORMS), (0.0, OTHER_FORMS)) for form in forms]
+    examples = spark.range(0, EXAMPLES_OF_EACH, 1, 1).select("id", F.explode(F.array(*forms)).alias("f")).select("*", F.explode(F.array(*map(F.lit, EXAMPLE_CONTEXTS))).alias("before"))
+    digit = lambda place: F.pmod(F.xxhash64("id", "f.form", "before", place), F.lit(10)).cast("string")
+    value = F.array_join(F.transform(F.split("f.form", ""), lambda c, place: F.when(c == "#", digit(place)).otherwise(c)), "")
+    texts = examples.withColumn("value", value).withColumn("text", F.concat("before", "value", F.lit(", as agreed")))
+    found = texts.select("*", F.explode(candidate_spans(F.col("text"))).alias("c"))
+    whole = (F.col("c.start") == F.length("before")) & (F.col("c.end") == F.length("before") + F.length("value"))
+    # An address is taken up to the next blank, with the comma.
+    whole |= F.col("value").contains("@") & F.col("c.kind").eqNullSafe("email")
+    return found.select("c.features", F.when(whole, F.col("f.personal")).otherwise(0.0).alias("label"), F.xxhash64("text", "c.start", "c.end").alias("order"))
 
-    Boosted trees are fitted on half of a bounded sample of candidates, labelled by whether
-    strict rules confirm the span. The other half gives the lowest threshold at which
-    ``LEAST_PRECISION`` of what is selected is confirmed. None if the sample has one class
-    only, or no such threshold.
+
+def learn_rating(spark: SparkSession) -> Callable[[Column], Column] | None:
+    """What tells personal data from other candidates by their features, learnt from labelled examples.
+
+    Boosted trees are fitted on half of the examples. The other half gives the lowest
+    threshold at which ``LEAST_PRECISION`` of what is selected is personal data. None if
+    there is no such threshold.
     """
-    found = documents.select(strict_spans(text).alias("strict"), F.explode(candidate_spans(text)).alias("c"))
-    confirmed = F.exists("strict", lambda s: (s["start"] == F.col("c.start")) & (s["end"] == F.col("c.end")))
-    rows = found.select("c.features", confirmed.cast("double").alias("label"), F.xxhash64("c", "strict").alias("order"))
-    sample = rows.orderBy("order").limit(TRAINING_CANDIDATES).withColumn("vector", array_to_vector("features")).coalesce(1).cache()
+    sample = labelled_candidates(spark).withColumn("vector", array_to_vector("features")).coalesce(1).cache()
     fitted, held_back = sample.filter("order % 2 = 0"), sample.filter("order % 2 != 0")
-    if fitted.select("label").distinct().count() < 2:
-        return None
     model = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=8, maxDepth=4, seed=11).fit(fitted)
 
     def rating(features: Column) -> Column:
@@ -190,7 +216,7 @@ def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     that don't overlap it. Null and empty texts have none; repeated rows are searched each.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    selected = learn_rating(documents, whole)
+    selected = learn_rating(documents.sparkSession)
     place = lambda s: F.struct(F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]).alias("kind_no"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))
     plain = lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
 

@@ -204,6 +204,13 @@ def test_personal_data(spark):
     assert all(r.strict == [] for r in others)
 
 
+def test_personal_data_beyond_the_strict_rules(spark):
+    text = "reach me on (555) 010-9999 or 020 7946 0958, card 3782 822463 10005; since 2024-01-05, part 12345678, isbn 978-3-16-148410-0"  # made up for the test
+    (row,) = find_personal_data(spark.createDataFrame([(text,)], "text string")).collect()
+    assert row.strict == []
+    assert [text[s.start : s.end] for s in row.spans] == ["3782 822463 10005", "(555) 010-9999", "020 7946 0958"]
+
+
 def test_preferences(spark):
     turns = [("chosen", 0, "user", "hi"), ("rejected", 0, "user", "hi"), ("chosen", 1, "assistant", "good"), ("rejected", 1, "assistant", None)]  # made up
     pair = format_preferences(spark.createDataFrame([(7, *t) for t in turns], "pair_id long, side string, turn int, role string, text string")).collect()[0]
