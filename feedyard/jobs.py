@@ -513,11 +513,11 @@ def vendor_mapping_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # -- streaming ---------------------------------------------------------------------------
-def _streamed(spark: SparkSession, tables_dir: str) -> tuple[FeedTables, feed_stream.StreamState]:
+def _streamed(spark: SparkSession, tables_dir: str, serving: ServingTable | None = None) -> tuple[FeedTables, feed_stream.StreamState]:
     tables = _tables(spark, tables_dir)
     state = feed_stream.StreamState(work_dir(spark, "stream"))
     source = feed_stream.landed_file_stream(spark, table_path(tables_dir, "feed_files"))
-    feed_stream.run_streaming_ingest(spark, tables, source, state, AS_OF)
+    feed_stream.run_streaming_ingest(spark, tables, source, state, AS_OF, serving)
     return tables, state
 
 
@@ -528,9 +528,10 @@ def streaming_feed_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def streaming_country_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-country counts of the articles streamed so far."""
-    _, state = _streamed(spark, tables_dir)
-    return layers.count_by_country(feed_stream.read_articles(spark, state))
+    """Per-country counts of the articles streamed so far, from the serving table that each micro-batch updates."""
+    serving = serving_table(spark, _layout(spark, "stream-counts"))
+    _streamed(spark, tables_dir, serving)
+    return serving.read().withColumnRenamed("article_count", "count")
 
 
 def hourly_article_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ for each key, the position of the batch's first copy in landing order ``(modifie
 path, record_pos)``.
 
 Who owns a key is settled on read: the copy with the smallest position of all batches.
-So a micro-batch never reads history, the result doesn't depend on how files fall into
+So ingest never reads history, the result doesn't depend on how files fall into
 micro-batches, and a file that arrives late takes back the keys that it was first to use.
 
 Every table the stream maintains is partitioned by ``batch_id`` and each micro-batch
@@ -19,7 +19,11 @@ Tables under the state folder:
 * ``articles``     -- records that are valid within their batch, with lineage;
 * ``outcomes``     -- every record with its key and the messages of its batch;
 * ``file_rejects`` -- rejected files;
-* ``claims``       -- the first copy of each key in each batch.
+* ``claims``       -- the first copy of each key in each batch;
+* ``country_counts`` -- articles per country in each batch, kept if counts are served.
+
+A serving table, if given, is replaced at the end of each micro-batch. Its counts are the sum
+over all batches, less the articles whose key an earlier copy in another batch owns.
 """
 
 from __future__ import annotations
@@ -36,6 +40,7 @@ from feedyard.functions.text import is_blank
 from feedyard.operators.extract import ARTICLE_FIELDS
 from feedyard.operators.validate import DUPLICATE_KEY, duplicate_message
 from feedyard.plans.ingest import DEFAULT_AS_OF, FeedRun
+from feedyard.plans.layers import ServingTable, count_by_country
 from feedyard.runtime import exists
 from feedyard.sources.tables import FEED_FILES_SCHEMA, FeedTables, stream_path
 
@@ -47,6 +52,7 @@ ARTICLES_SCHEMA = f"{_LANDING}, vendor string, file string, published_at timesta
 )
 OUTCOMES_SCHEMA = f"{_LANDING}, vendor string, file string, publication_name string, article_id string, errors array<string>"
 FILE_REJECTS_SCHEMA = "file string, errors string"
+COUNTS_SCHEMA = "country string, count bigint"
 CLAIMS_SCHEMA = f"publication_name string, article_id string, claim struct<{_LANDING}>"
 
 
@@ -76,6 +82,10 @@ class StreamState:
     def claims(self) -> str:
         return f"{self.root}/claims"
 
+    @property
+    def country_counts(self) -> str:
+        return f"{self.root}/country_counts"
+
 
 def landed_file_stream(spark: SparkSession, table: str, max_files_per_trigger: int = 100) -> DataFrame:
     """Landed files (``feed_files`` layout) as a stream of the Parquet files of ``table``,
@@ -97,10 +107,11 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
 class StreamingIngest:
     """The ``foreachBatch`` body of the streaming ingest (one instance per query)."""
 
-    def __init__(self, tables: FeedTables, state: StreamState, as_of: dt.datetime | str = DEFAULT_AS_OF, **run_options):
+    def __init__(self, tables: FeedTables, state: StreamState, as_of: dt.datetime | str = DEFAULT_AS_OF, serving: ServingTable | None = None, **run_options):
         self.tables = tables
         self.state = state
         self.as_of = as_of
+        self.serving = serving
         self.run_options = run_options
 
     def __call__(self, files: DataFrame, batch_id: int) -> None:
@@ -115,6 +126,9 @@ class StreamingIngest:
             claims = keyed.groupBy(*DUPLICATE_KEY).agg(F.min(F.struct(*LANDING_ORDER)).alias("claim"))
             _write_partition(claims, self.state.claims, batch_id)
             _write_partition(run.file_rejects, self.state.file_rejects, batch_id)
+            if self.serving is not None:
+                _write_partition(count_by_country(articles), self.state.country_counts, batch_id)
+                serve_country_counts(files.sparkSession, self.state, self.serving)
         finally:
             validated.unpersist()
 
@@ -125,10 +139,16 @@ def run_streaming_ingest(
     source: DataFrame,
     state: StreamState,
     as_of: dt.datetime | str = DEFAULT_AS_OF,
+    serving: ServingTable | None = None,
 ) -> None:
-    """Process everything the source has now (``availableNow``), then stop."""
+    """Process everything the source has now (``availableNow``), then stop.
+
+    ``serving`` has the counts per country after each micro-batch, and before the first one.
+    """
+    if serving is not None:
+        serve_country_counts(spark, state, serving)
     query = (
-        source.writeStream.foreachBatch(StreamingIngest(tables, state, as_of))
+        source.writeStream.foreachBatch(StreamingIngest(tables, state, as_of, serving))
         .option("checkpointLocation", state.checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -160,6 +180,14 @@ def read_articles(spark: SparkSession, state: StreamState) -> DataFrame:
     return _with_loss(spark, state, articles).filter(~F.col("_lost")).drop("_lost")
 
 
+def serve_country_counts(spark: SparkSession, state: StreamState, serving: ServingTable) -> None:
+    """Replace the serving table by the counts so far. Only articles with contested keys are counted again."""
+    lost = _with_loss(spark, state, _read_state(spark, state.articles, ARTICLES_SCHEMA)).filter("_lost")
+    less = count_by_country(lost).withColumn("count", -F.col("count"))
+    counts = _read_state(spark, state.country_counts, COUNTS_SCHEMA).unionByName(less)
+    serving.replace(counts.groupBy("country").agg(F.sum("count").alias("article_count")).filter("article_count > 0"))
+
+
 def read_bronze(spark: SparkSession, state: StreamState) -> DataFrame:
     return read_articles(spark, state).select(*ARTICLE_FIELDS)
 

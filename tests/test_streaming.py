@@ -78,6 +78,19 @@ def test_single_file_streams_like_a_folder(spark, streamed):
     assert _bronze(spark, _stream(spark, tables, os.path.join(data_dir("sf0.001"), "feed_files.parquet"))) == _bronze(spark, state)
 
 
+def test_counts_are_served_after_each_batch(spark):
+    class Served(list):
+        def replace(self, counts):
+            self.append({r.country: r.article_count for r in counts.collect()})
+
+    folder, served = data_dir("sf0.001"), Served()
+    tables, state = FeedTables.read(spark, folder), feed_stream.StreamState(tempfile.mkdtemp(prefix="feedyard-stream-"))
+    source = feed_stream.landed_file_stream(spark, _landing_folder(folder, 2, True), max_files_per_trigger=1)
+    feed_stream.run_streaming_ingest(spark, tables, source, state, serving=served)
+    assert len(served) == 3 and served[0] == {} and 0 < sum(served[1].values()) < sum(served[2].values())
+    assert served[2] == {r["country"]: r["count"] for r in count_by_country(feed_stream.read_articles(spark, state)).collect()}
+
+
 def test_stream_without_batches_is_empty(spark):
     state = feed_stream.StreamState(tempfile.mkdtemp(prefix="feedyard-stream-"))
     assert feed_stream.read_bronze(spark, state).count() == 0
