@@ -23,7 +23,9 @@ from feedyard.llm.secret_scan import KINDS as SECRET_KINDS
 from feedyard.llm.secret_scan import scan_secrets
 from feedyard.llm.sharding import shuffle_into_shards
 from feedyard.llm.shingles import word_count
+from feedyard.llm.token_files import read_token_files, write_token_files
 from feedyard.llm.urls import UrlRule, judge_urls
+from feedyard.runtime import work_dir
 
 SHARDS = 16
 END_OF_TEXT = 2
@@ -129,3 +131,15 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str |
     pieces = tokenize_pieces(documents, ["doc_id"], path, END_OF_TEXT)
     narrow = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return pack_pieces(narrow, ["doc_id", "start", "ids_crc32"], groups)
+
+
+def token_file_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Write all documents as bit-packed token files, read them back and give each document's place and checksum.
+
+    The tokenizer is ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names, unless a
+    path is given.
+    """
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    folder = work_dir(spark, "token-files")
+    write_token_files(table(spark, tables_dir, "documents"), folder, path, END_OF_TEXT)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
