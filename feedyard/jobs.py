@@ -25,9 +25,9 @@ from feedyard.plans import incremental, layers, linking, repairs, reports
 from feedyard.plans.ingest import DEFAULT_AS_OF, FeedRun, UnknownStageError, check_stages, write_ingest
 from feedyard.plans.layers import Layout
 from feedyard.plans.orchestrate import orchestrated_run
-from feedyard.runtime import use_jdk_case_mapping, work_dir
+from feedyard.runtime import qualified_path, use_jdk_case_mapping, work_dir
 from feedyard.sources.jdbc import JdbcServingTable, ParquetServingTable, ServingTable
-from feedyard.sources.landing import DEFAULT_LANDING_ROOT, feed_scan, path_lineage
+from feedyard.sources.landing import DEFAULT_LANDING_ROOT, feed_scan, path_lineage, read_landing_folder
 from feedyard.sources.tables import FeedTables, read_table, table_path
 from feedyard.streaming import feeds as feed_stream
 from feedyard.streaming import ledger as ledger_stream
@@ -229,6 +229,19 @@ def ingest_feeds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layers.read_bronze(spark, layout)
 
 
+def ingest_folder(spark: SparkSession, config_dir: str, landing_root: str, layout: Layout, as_of: dt.datetime | str) -> DataFrame:
+    """Ingest the XML files below a real landing folder and account for every feed file found there.
+
+    ``config_dir`` holds the configuration tables, ``layout`` says where bronze and the reject
+    report go. Returns a row per feed file: its error, if it was rejected whole, and record counts.
+    """
+    use_jdk_case_mapping(spark)
+    tables = FeedTables.read(spark, config_dir, feed_files=read_landing_folder(spark, landing_root))
+    run = FeedRun(tables, root=qualified_path(spark, landing_root), as_of=as_of)
+    write_ingest(run, layout.bronze, layout.rejects)
+    return run.file_outcomes
+
+
 def custom_stage_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest with a stage that names articles without a publication after their vendor folder; return bronze."""
     stages = ("pre_generic", "vendor_preprocessor", "parser", "fill_publication", "post_generic", "validator")

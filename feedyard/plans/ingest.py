@@ -32,6 +32,7 @@ from pyspark.sql.types import ArrayType
 
 from feedyard.operators.extract import (
     ARTICLE_FIELDS,
+    MALFORMED_XML,
     extract_records,
     failed_file_quarantine,
     file_rows,
@@ -42,7 +43,7 @@ from feedyard.operators.extract import (
 from feedyard.operators.normalize import normalize_records
 from feedyard.operators.validate import RuleSet, collect_errors
 from feedyard.runtime import kept_table
-from feedyard.sources.landing import DEFAULT_LANDING_ROOT, feed_scan
+from feedyard.sources.landing import DEFAULT_LANDING_ROOT, feed_scan, file_of, vendor_of
 from feedyard.sources.tables import FeedTables
 from feedyard.sources.xml_records import VendorHook
 
@@ -245,6 +246,17 @@ class FeedRun:
             )
         )
 
+    @cached_property
+    def file_outcomes(self) -> DataFrame:
+        """Every feed file with its ``error``, if the file as a whole was rejected, and its record counts."""
+        counts = ("records_processed", "valid_records", "invalid_records")
+        read = self.file_metrics.select(
+            "vendor", file_of("path").alias("file"), F.when(F.col("files_processed") == 0, MALFORMED_XML).alias("error"), *counts
+        )
+        zeros = [F.lit(0).alias(c) for c in counts]
+        unknown = self.unknown_vendor_rejects.select(vendor_of("path").alias("vendor"), "file", F.col("errors").alias("error"), *zeros)
+        return read.unionByName(unknown)
+
     @cached_property
     def run_summary(self) -> DataFrame:
         """One row: valid and invalid totals, where invalid adds rejected files."""

@@ -103,14 +103,30 @@ def bounded_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> Da
     return F.broadcast(df) if source_bytes(df) <= max_bytes else df
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's path object for a path, and the file system that it is in."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop's file system of the path."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path pattern matches a file or folder."""
+    hpath, fs = _file_system(spark, pattern)
+    return len(fs.globStatus(hpath) or ()) > 0
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, as Spark's readers report the paths of files."""
+    hpath, fs = _file_system(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -11,9 +11,13 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedyard.runtime import matches_any, qualified_path
+from feedyard.sources.tables import FEED_FILES_SCHEMA
+
 DEFAULT_LANDING_ROOT = "file:/landing/newsfeeds"
 
 
@@ -86,17 +90,26 @@ def feed_scan(
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     """Landed files straight from storage, in the ``feed_files`` layout.
 
-    Only ``<root>/*/raw/*.xml`` is listed, so other folders are never opened. Note that
-    the ``binaryFile`` source skips zero-byte files.
+    Only ``<root>/<vendor>/raw/*.xml`` is listed, so other folders are never opened. Spark's readers
+    leave out empty files, although their listing has them: those are added from the listing, with
+    empty content and no time. Names are kept as written. As everywhere in Hadoop, files whose name
+    starts with ``_`` or ``.`` are hidden.
     """
-    df = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.xml")
-        .load(root.rstrip("/") + "/*/raw/")
-    )
-    return df.select(
-        "path",
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "length",
-        "content",
-    )
+    folders = f"{qualified_path(spark, root)}/*/raw"
+    if not matches_any(spark, folders):
+        return spark.createDataFrame([], FEED_FILES_SCHEMA)
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.xml").load(folders)
+    filled = reader.select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), "length", "content")
+    empty = listed_paths(reader).join(filled.select("path"), "path", "left_anti")
+    nothing = [F.lit(None).cast("timestamp_ntz").alias("modified_at"), F.lit(0).cast("long").alias("length"), F.lit(b"").alias("content")]
+    return filled.unionByName(empty.select("path", *nothing))
+
+
+def listed_paths(files: DataFrame) -> DataFrame:
+    """The ``path`` of every file that a reader lists, empty ones too, as the ``binaryFile`` source writes it.
+
+    Spark keeps the listing on the driver, from where the names go back to the executors.
+    """
+    names = files.sparkSession.createDataFrame(pa.table({"name": pa.array(files.inputFiles(), pa.string())}))
+    encoded = F.replace("name", F.lit("+"), F.lit("%2B"))  # a plus sign stands for itself here
+    return names.select(F.regexp_replace(F.url_decode(encoded), "^file:///", "file:/").alias("path"))

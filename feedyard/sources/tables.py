@@ -70,15 +70,15 @@ class FeedTables:
     stage_configs: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, tables_dir: str) -> "FeedTables":
-        """Read a snapshot. Equal rows of a configuration table are copies and are kept
-        once; joins broadcast these tables after a size check."""
+    def read(cls, spark: SparkSession, tables_dir: str, feed_files: DataFrame | None = None) -> "FeedTables":
+        """Read a snapshot, or only its configuration if ``feed_files`` are given. Equal rows of a
+        configuration table are copies and are kept once; joins broadcast these tables after a size check."""
 
         def config(name: str) -> DataFrame:
             return read_table(spark, tables_dir, name).dropDuplicates()
 
         return cls(
-            feed_files=read_table(spark, tables_dir, "feed_files"),
+            feed_files=read_table(spark, tables_dir, "feed_files") if feed_files is None else feed_files,
             vendor_registry=config("vendor_registry"),
             vendor_mappings=config("vendor_mappings"),
             validation_rules=config("validation_rules"),
