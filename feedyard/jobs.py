@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,15 +23,18 @@ from feedyard.operators import validate as val
 from feedyard.operators.normalize import canonical_publication, title_case_author
 from feedyard.operators.sessions import gap_sessions
 from feedyard.plans import incremental, layers, linking, repairs, reports
+from feedyard.plans.archive import ArticleArchive, with_fallback_source, with_unknown_vendors
 from feedyard.plans.ingest import DEFAULT_AS_OF, FeedRun, UnknownStageError, check_stages, write_ingest
 from feedyard.plans.layers import Layout
 from feedyard.plans.orchestrate import orchestrated_run
-from feedyard.runtime import qualified_path, use_jdk_case_mapping, work_dir
+from feedyard.runtime import kept_table, qualified_path, use_jdk_case_mapping, work_dir
+from feedyard.sources.formats import XML_FEEDS, FeedFormat
 from feedyard.sources.jdbc import JdbcServingTable, ParquetServingTable, ServingTable
 from feedyard.sources.landing import DEFAULT_LANDING_ROOT, feed_scan, path_lineage, read_landing_folder
-from feedyard.sources.tables import FeedTables, read_table, table_path
+from feedyard.sources.tables import SCHEMAS, FeedTables, read_table, table_path
 from feedyard.streaming import feeds as feed_stream
 from feedyard.streaming import ledger as ledger_stream
+from feedyard.streaming.claims import ClaimHistory
 
 AS_OF = DEFAULT_AS_OF
 ROOT = DEFAULT_LANDING_ROOT
@@ -229,15 +233,15 @@ def ingest_feeds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layers.read_bronze(spark, layout)
 
 
-def ingest_folder(spark: SparkSession, config_dir: str, landing_root: str, layout: Layout, as_of: dt.datetime | str) -> DataFrame:
-    """Ingest the XML files below a real landing folder and account for every feed file found there.
+def ingest_folder(spark: SparkSession, config_dir: str, landing_root: str, layout: Layout, as_of: dt.datetime | str, feed_format: FeedFormat = XML_FEEDS) -> DataFrame:
+    """Ingest the feed files below a real landing folder and account for every feed file found there.
 
     ``config_dir`` holds the configuration tables, ``layout`` says where bronze and the reject
     report go. Returns a row per feed file: its error, if it was rejected whole, and record counts.
     """
     use_jdk_case_mapping(spark)
-    tables = FeedTables.read(spark, config_dir, feed_files=read_landing_folder(spark, landing_root))
-    run = FeedRun(tables, root=qualified_path(spark, landing_root), as_of=as_of)
+    tables = FeedTables.read(spark, config_dir, feed_files=read_landing_folder(spark, landing_root, feed_format.suffix))
+    run = FeedRun(tables, root=qualified_path(spark, landing_root), as_of=as_of, feed_format=feed_format)
     write_ingest(run, layout.bronze, layout.rejects)
     return run.file_outcomes
 
@@ -264,6 +268,39 @@ def lost_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.lost_corrections(_run(spark, tables_dir).validated)
 
 
+def _archive_of(spark: SparkSession, tables: FeedTables, name: str) -> ArticleArchive:
+    """An archive with one finished run over all landed files."""
+    archive = ArticleArchive(spark, work_dir(spark, name))
+    archive.add(FeedRun(tables, root=ROOT, as_of=AS_OF), step=0)
+    return archive
+
+
+def mapping_fix_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correct the mapping of one vendor that renamed its headlines, and read only its files again.
+
+    Returns all articles; ``recovered`` ones were missing before.
+    """
+    use_jdk_case_mapping(spark)
+    tables = FeedTables.read(spark, tables_dir, feed_files=read_table(spark, tables_dir, "feed_arrivals").drop("arrival_seq"))
+    archive = _archive_of(spark, tables, "replay")
+    before = kept_table(archive.articles().select(*val.DUPLICATE_KEY, F.lit(False).alias("recovered")), "articles-before")
+    corrected = with_fallback_source(tables.of_vendor("Northgate", ROOT), "Northgate", "headline", "title")
+    archive.add(FeedRun(corrected, root=ROOT, as_of=AS_OF), step=1)
+    after = archive.articles().join(before, list(val.DUPLICATE_KEY), "left")
+    return after.select(*ex.ARTICLE_FIELDS, F.coalesce("recovered", F.lit(True)).alias("recovered"))
+
+
+def unknown_vendor_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register all unknown vendor folders and ingest their files beside the finished run.
+
+    Returns all articles; ``backfilled`` ones come from the new vendors.
+    """
+    tables = _tables(spark, tables_dir)
+    archive = _archive_of(spark, tables, "backfill")
+    archive.add(FeedRun(with_unknown_vendors(tables, ROOT, "article_std"), root=ROOT, as_of=AS_OF), step=1, load=1)
+    return archive.articles().select(*ex.ARTICLE_FIELDS, (F.col("load") > 0).alias("backfilled"))
+
+
 def reject_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run ingest and return the reject report as written."""
     layout = _layout(spark, "ingest")
@@ -490,9 +527,11 @@ def run_outcomes_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_daily_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest each landing day and merge its bronze rows into the long-lived article table."""
     run = incremental.daily_ingest(_tables(spark, tables_dir), root=ROOT, as_of=AS_OF)
-    path = f"{work_dir(spark, 'daily-articles')}/by_day"
-    incremental.write_daily_bronze(run.valid, path)
-    return incremental.current_articles(incremental.read_daily_bronze(spark, path))
+    table = incremental.article_table(spark, work_dir(spark, "daily-articles"))
+    valid = run.valid.persist(StorageLevel.MEMORY_AND_DISK)
+    incremental.merge_days(table, valid, load=0)
+    valid.unpersist()
+    return table.rows()
 
 
 def summary_change_between_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -553,6 +592,14 @@ def hourly_article_windows_job(spark: SparkSession, tables_dir: str) -> DataFram
     return feed_stream.hourly_windows(feed_stream.read_articles(spark, state))
 
 
+def late_claim_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles that change hands because a file written earlier arrives late."""
+    arrivals = feed_stream.landed_file_stream(spark, table_path(tables_dir, "feed_arrivals"), schema=SCHEMAS["feed_arrivals"])
+    history = ClaimHistory(_tables(spark, tables_dir), work_dir(spark, "claim-history"), as_of=AS_OF)
+    history.follow(arrivals)
+    return history.corrections()
+
+
 def invalid_rate_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registered vendor and landing day pairs with a high share of rejected records."""
     tables, state = _streamed(spark, tables_dir)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.runtime import bounded_broadcast
+from feedyard.sources.formats import XML_FEEDS, FeedFormat
 from feedyard.sources.landing import DEFAULT_LANDING_ROOT, feed_scan
 from feedyard.sources.xml_records import FILE_ROW, VendorHook, nested_flag, parse_feed_files
 
@@ -31,8 +32,6 @@ ARTICLE_FIELDS = (
 
 LINEAGE = ("path", "vendor", "file", "record_pos")
 
-MALFORMED_XML = "Malformed XML"
-
 # DuckDB statements of the vendor joins over the feed scan, used to test them.
 _FEEDS_CTE = r"""
 WITH feeds AS (
@@ -113,6 +112,7 @@ def parse_registered_feeds(
     extra: Sequence[str] = (),
     clean: bool = True,
     clean_before_hook: bool = True,
+    feed_format: FeedFormat = XML_FEEDS,
 ) -> DataFrame:
     """Parse every feed file of a registered vendor.
 
@@ -121,12 +121,12 @@ def parse_registered_feeds(
     readable, records_found, record_pos, the target values and their nested flags.
     ``vendor_hooks`` repair the documents of the vendors they name before extraction.
     """
-    feeds = feed_scan(feed_files, root, keep_content=True, extra=extra)
+    feeds = feed_scan(feed_files, root, keep_content=True, extra=extra, suffix=feed_format.suffix)
     specs = bounded_broadcast(mapping_specs(vendor_registry, vendor_mappings))
     joined = feeds.join(specs, "vendor", "inner").withColumn(
         "mapped_targets", F.transform("sources", lambda s: s["target"])
     )
-    return parse_feed_files(joined, targets, clean, vendor_hooks, clean_before_hook)
+    return parse_feed_files(joined, targets, clean, vendor_hooks, clean_before_hook, feed_format.parse)
 
 
 def file_rows(parsed: DataFrame) -> DataFrame:
@@ -169,8 +169,8 @@ def mapped_projection(records: DataFrame, targets: Sequence[str] = ARTICLE_FIELD
     )
 
 
-def failed_file_quarantine(parsed: DataFrame) -> DataFrame:
-    """Feed files of registered vendors that are empty or not well-formed XML."""
+def failed_file_quarantine(parsed: DataFrame, reason: str = XML_FEEDS.malformed) -> DataFrame:
+    """Feed files of registered vendors that are empty or not well-formed."""
     return file_rows(parsed).filter(~F.col("readable")).select(
-        "path", "vendor", "file", "length", F.lit(MALFORMED_XML).alias("errors")
+        "path", "vendor", "file", "length", F.lit(reason).alias("errors")
     )

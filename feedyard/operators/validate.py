@@ -64,7 +64,7 @@ def date_messages(rules: RuleSet, as_of: dt.datetime | str) -> list[Column]:
     """Per date field: invalid layout, or after ``as_of``; never both, nothing for empty.
 
     Expects the parsed timestamp of each date field in ``_ts_<field>`` (see
-    :func:`collect_errors`), so each date is parsed once.
+    :func:`field_errors`), so each date is parsed once.
     """
     cutoff = as_of_literal(as_of)
     out = []
@@ -134,6 +134,13 @@ def first_copy_claims(
     return with_first_copy(records, key, order, scope).withColumn("is_repeat", is_later_copy(order)).drop("first_copy")
 
 
+def field_errors(records: DataFrame, rules: RuleSet, as_of: dt.datetime | str) -> DataFrame:
+    """Add ``errors``: the messages of the rules on single fields, in rule order."""
+    checked = records.withColumns({_ts_col(f): parse_feed_timestamp(f) for f in rules.dates})
+    messages = F.array(*required_messages(rules), *date_messages(rules, as_of)).cast("array<string>")
+    return checked.withColumn("errors", F.array_compact(messages)).drop(*[_ts_col(f) for f in rules.dates])
+
+
 def collect_errors(
     records: DataFrame,
     rules: RuleSet,
@@ -147,10 +154,7 @@ def collect_errors(
     The rules on single fields run before records are joined with the first copies of their
     keys, so the join moves only the columns that the caller reads.
     """
-    checked = records.withColumns({_ts_col(f): parse_feed_timestamp(f) for f in rules.dates})
-    messages = F.array(*required_messages(rules), *date_messages(rules, as_of)).cast("array<string>")
-    checked = checked.withColumn("errors", F.array_compact(messages)).drop(*[_ts_col(f) for f in rules.dates])
-    claimed = first_copy_claims(checked, key, order, scope)
+    claimed = first_copy_claims(field_errors(records, rules, as_of), key, order, scope)
     errors = F.when(F.col("is_repeat"), F.array_append("errors", duplicate_message(key))).otherwise(F.col("errors"))
     return claimed.withColumn("errors", errors).drop("is_repeat")
 

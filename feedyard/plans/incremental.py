@@ -1,11 +1,9 @@
 """Daily incremental ingest into a long-lived article table, and run-to-run comparison.
 
-The article table is merge-on-read: each landing day's bronze rows are written to that
-day's partition (only that partition is replaced, so rerunning a day changes nothing and
-other days are never rewritten), and the current table is the latest day's row of every
-``(publication_name, article_id)`` key, with the first and latest day that delivered it.
-Many days are ingested in one job by giving the run a per-day duplicate scope, exactly as
-if each day had been a separate run.
+The article table has one row per ``(publication_name, article_id)`` key, in key buckets: a day's
+articles replace the rows of their keys, and only the buckets that hold such keys are rewritten.
+A backlog of many days is ingested in one job, by giving the run a duplicate scope for each day,
+exactly as if each day had been a separate run.
 """
 
 from __future__ import annotations
@@ -17,50 +15,35 @@ from pyspark.sql import functions as F
 
 from feedyard.operators.extract import ARTICLE_FIELDS
 from feedyard.plans.ingest import FeedRun
+from feedyard.sources.keyed import KeyedTable
 from feedyard.sources.tables import FeedTables
 
 KEY = ("publication_name", "article_id")
 DAY = "landing_day"
-FILES_PER_DAY = 8
+ARTICLE_TABLE_SCHEMA = ", ".join(f"{field} string" for field in ARTICLE_FIELDS) + ", first_day date, last_day date"
 
 
 def with_landing_day(feed_files: DataFrame) -> DataFrame:
     return feed_files.withColumn(DAY, F.to_date("modified_at"))
 
 
-def write_daily_bronze(valid: DataFrame, path: str) -> None:
-    """Replace the partitions of the landing days present in ``valid`` (one run per day).
-
-    A day's articles go to at most ``FILES_PER_DAY`` files, however many tasks hold some.
-    """
-    (
-        valid.select(*ARTICLE_FIELDS, DAY)
-        .repartition(DAY, F.pmod(F.xxhash64(*KEY), F.lit(FILES_PER_DAY)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY)
-        .parquet(path)
-    )
+def article_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The current articles, with the first and the latest day that delivered each."""
+    return KeyedTable(spark, path, ARTICLE_TABLE_SCHEMA, KEY)
 
 
-def read_daily_bronze(spark: SparkSession, path: str) -> DataFrame:
-    """All days' articles; none before the first valid one."""
-    schema = ", ".join(f"{field} string" for field in ARTICLE_FIELDS) + f", {DAY} date"
-    return spark.read.schema(schema).parquet(path)
+def merge_days(table: KeyedTable, valid: DataFrame, load: int) -> None:
+    """Put the valid articles of one or more landing days into the table; the latest day's row stays.
 
+    ``load`` numbers the calls. Running the last one again replaces what it wrote.
+    """
 
-def current_articles(daily: DataFrame) -> DataFrame:
-    """Latest row of every key across days, with ``first_day`` and ``last_day``.
+    def latest(rows: DataFrame) -> DataFrame:
+        newest = F.max(F.struct("last_day", *ARTICLE_FIELDS)).alias("newest")
+        merged = rows.groupBy(*KEY).agg(newest, F.min("first_day").alias("first_day"))
+        return merged.select("newest.*", "first_day")
 
-    One aggregate per key (combined map-side): the maximum of ``(day, row)`` picks the
-    latest delivery, the minimum day the first.
-    """
-    latest = F.max(F.struct(F.col(DAY), *[F.col(c) for c in ARTICLE_FIELDS]))
-    return daily.groupBy(*KEY).agg(latest.alias("_latest"), F.min(DAY).alias("first_day")).select(
-        *[F.col("_latest")[c].alias(c) for c in ARTICLE_FIELDS],
-        "first_day",
-        F.col("_latest")[DAY].alias("last_day"),
-    )
+    table.update(load, valid.select(*ARTICLE_FIELDS, F.col(DAY).alias("first_day"), F.col(DAY).alias("last_day")), latest)
 
 
 def daily_ingest(tables: FeedTables, **run_options) -> FeedRun:

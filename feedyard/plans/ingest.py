@@ -32,7 +32,6 @@ from pyspark.sql.types import ArrayType
 
 from feedyard.operators.extract import (
     ARTICLE_FIELDS,
-    MALFORMED_XML,
     extract_records,
     failed_file_quarantine,
     file_rows,
@@ -43,6 +42,7 @@ from feedyard.operators.extract import (
 from feedyard.operators.normalize import normalize_records
 from feedyard.operators.validate import RuleSet, collect_errors
 from feedyard.runtime import kept_table
+from feedyard.sources.formats import XML_FEEDS, FeedFormat
 from feedyard.sources.landing import DEFAULT_LANDING_ROOT, feed_scan, file_of, vendor_of
 from feedyard.sources.tables import FeedTables
 from feedyard.sources.xml_records import VendorHook
@@ -88,6 +88,7 @@ class FeedRun:
         scope: Sequence[str] = (),
         order: Sequence[str] = ("path", "record_pos"),
         keep_validated: bool = False,
+        feed_format: FeedFormat = XML_FEEDS,
     ):
         self.tables = tables
         self.root = root
@@ -100,6 +101,7 @@ class FeedRun:
         self.scope = tuple(scope)
         self.order = tuple(order)
         self.keep_validated = keep_validated
+        self.feed_format = feed_format
 
     # -- stages ----------------------------------------------------------------------
     @cached_property
@@ -126,7 +128,7 @@ class FeedRun:
     @cached_property
     def feeds(self) -> DataFrame:
         """Feed files (feed_scan) with the scope columns."""
-        return feed_scan(self.tables.feed_files, self.root, extra=self.scope)
+        return feed_scan(self.tables.feed_files, self.root, extra=self.scope, suffix=self.feed_format.suffix)
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -142,6 +144,7 @@ class FeedRun:
             extra=self.scope,
             clean="pre_generic" in stages,
             clean_before_hook="vendor_preprocessor" in stages[cleaned:],
+            feed_format=self.feed_format,
         )
         return kept_table(parsed, "parsed") if self.materialize else parsed
 
@@ -215,7 +218,7 @@ class FeedRun:
 
     @cached_property
     def quarantine(self) -> DataFrame:
-        return failed_file_quarantine(self.parsed)
+        return failed_file_quarantine(self.parsed, self.feed_format.malformed)
 
     @cached_property
     def file_rejects(self) -> DataFrame:
@@ -251,7 +254,7 @@ class FeedRun:
         """Every feed file with its ``error``, if the file as a whole was rejected, and its record counts."""
         counts = ("records_processed", "valid_records", "invalid_records")
         read = self.file_metrics.select(
-            "vendor", file_of("path").alias("file"), F.when(F.col("files_processed") == 0, MALFORMED_XML).alias("error"), *counts
+            "vendor", file_of("path").alias("file"), F.when(F.col("files_processed") == 0, self.feed_format.malformed).alias("error"), *counts
         )
         zeros = [F.lit(0).alias(c) for c in counts]
         unknown = self.unknown_vendor_rejects.select(vendor_of("path").alias("vendor"), "file", F.col("errors").alias("error"), *zeros)

@@ -39,9 +39,9 @@ FROM feed_files
 """
 
 
-def feed_path_pattern(root: str) -> str:
+def feed_path_pattern(root: str, suffix: str = "xml") -> str:
     """Java regex for a feed path below ``root``; group 1 is the vendor, 2 the file name."""
-    return "\\A" + re.escape(root.rstrip("/")) + "/([^/]+)/raw/([^/]+\\.xml)\\z"
+    return "\\A" + re.escape(root.rstrip("/")) + f"/([^/]+)/raw/([^/]+\\.{suffix})\\z"
 
 
 def vendor_of(path: Column | str) -> Column:
@@ -62,14 +62,14 @@ def path_lineage(landed: DataFrame) -> DataFrame:
 
 
 def feed_scan(
-    landed: DataFrame, root: str = DEFAULT_LANDING_ROOT, keep_content: bool = False, extra: tuple | list = ()
+    landed: DataFrame, root: str = DEFAULT_LANDING_ROOT, keep_content: bool = False, extra: tuple | list = (), suffix: str = "xml"
 ) -> DataFrame:
     """The feed files of a landing snapshot with their lineage.
 
     The prefix test is pushed down to the Parquet scan; the full pattern is checked after.
     Empty files and files of unregistered vendors are included.
     """
-    pattern = feed_path_pattern(root)
+    pattern = feed_path_pattern(root, suffix)
     cols = [
         "path",
         F.regexp_extract("path", pattern, 1).alias("vendor"),
@@ -87,10 +87,10 @@ def feed_scan(
     )
 
 
-def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
+def read_landing_folder(spark: SparkSession, root: str, suffix: str = "xml") -> DataFrame:
     """Landed files straight from storage, in the ``feed_files`` layout.
 
-    Only ``<root>/<vendor>/raw/*.xml`` is listed, so other folders are never opened. Spark's readers
+    Only ``<root>/<vendor>/raw/*.<suffix>`` is listed, so other folders are never opened. Spark's readers
     leave out empty files, although their listing has them: those are added from the listing, with
     empty content and no time. Names are kept as written. As everywhere in Hadoop, files whose name
     starts with ``_`` or ``.`` are hidden.
@@ -98,7 +98,7 @@ def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     folders = f"{qualified_path(spark, root)}/*/raw"
     if not matches_any(spark, folders):
         return spark.createDataFrame([], FEED_FILES_SCHEMA)
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.xml").load(folders)
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", f"*.{suffix}").load(folders)
     filled = reader.select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), "length", "content")
     empty = listed_paths(reader).join(filled.select("path"), "path", "left_anti")
     nothing = [F.lit(None).cast("timestamp_ntz").alias("modified_at"), F.lit(0).cast("long").alias("length"), F.lit(b"").alias("content")]

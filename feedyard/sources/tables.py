@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FEED_FILES_SCHEMA = "path string, modified_at timestamp_ntz, length bigint, content binary"
 VENDOR_REGISTRY_SCHEMA = "vendor string, mapping_name string"
@@ -96,3 +97,7 @@ class FeedTables:
             self.publication_aliases,
             self.stage_configs,
         )
+
+    def of_vendor(self, vendor: str, root: str) -> "FeedTables":
+        """The same configuration over the files of one vendor folder; the scan skips all others."""
+        return self.with_files(self.feed_files.filter(F.col("path").startswith(f"{root.rstrip('/')}/{vendor}/raw/")))

@@ -96,7 +96,10 @@ def parse_feed(
     hook: VendorHook | None = None,
     clean_before_hook: bool = True,
 ) -> tuple[bool, list[dict]]:
-    """Parse one file: (readable, records); a record maps target -> (text, nested) or None."""
+    """Parse one file: (readable, records); a record maps target -> (text, nested) or None.
+
+    A target with several sources takes the first of them that the record has.
+    """
     if not content:
         return False, []
     try:
@@ -109,14 +112,14 @@ def parse_feed(
         hook(root)
     if record_tag is None:
         return True, []
-    paths = {t: p.split("/") for t, p in sources if t in targets}
+    paths = {target: [p.split("/") for t, p in sources if t == target] for target in targets}
     records = []
     for element in root:
         if element.tag != record_tag:
             continue
         record = {}
         for t in targets:
-            found = _first_element(element, paths[t]) if t in paths else None
+            found = next((e for path in paths[t] if (e := _first_element(element, path)) is not None), None)
             record[t] = None if found is None else element_text(found, clean)
         records.append(record)
     return True, records
@@ -128,12 +131,13 @@ def parse_feed_files(
     clean: bool = True,
     hooks: Mapping[str, VendorHook] | None = None,
     clean_before_hook: bool = True,
+    parse: Callable = parse_feed,
 ) -> DataFrame:
     """Parse the ``content`` of every row of ``files``.
 
     ``files`` must have ``vendor`` and ``record_tag`` (strings), ``content`` (binary) and ``sources``
     (array of struct ``target, source_path``). A vendor's hook, if it has one, repairs its documents
-    before records are extracted. Every other column is kept. Per file, one
+    before records are extracted. ``parse`` reads one file, XML unless another format's is given. Every other column is kept. Per file, one
     status row (``record_pos`` 0) carries ``readable`` and ``records_found``; each record
     adds a row with its 1-based ``record_pos``, one string column per target (null when
     the element is absent or unmapped) and a ``_nested_<target>`` flag.
@@ -164,7 +168,7 @@ def parse_feed_files(
             cols: list[list] = [[] for _ in range(3 + 2 * len(targets))]
             for i, (vendor, content, tag, src) in enumerate(zip(vendors, contents, tags, sources)):
                 pairs = [(s["target"], s["source_path"]) for s in (src or [])]
-                ok, records = parse_feed(content, tag, pairs, targets, clean, hooks.get(vendor), clean_before_hook)
+                ok, records = parse(content, tag, pairs, targets, clean, hooks.get(vendor), clean_before_hook)
                 rows = [(FILE_ROW, None)] + [(n + 1, r) for n, r in enumerate(records)]
                 for pos, record in rows:
                     take.append(i)

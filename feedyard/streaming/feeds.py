@@ -5,11 +5,12 @@ runs the batch operators over its files alone -- parse, normalise, validate -- a
 for each key, the position of the batch's first copy in landing order ``(modified_at,
 path, record_pos)``.
 
-Who owns a key is settled on read: the copy with the smallest position of all batches.
-So ingest never reads history, the result doesn't depend on how files fall into
+The copy with the smallest position of all batches owns a key. The owners are kept in a table
+in key buckets, of which a micro-batch reads and writes only those that its keys fall into. So
+its work doesn't grow with history, the result doesn't depend on how files fall into
 micro-batches, and a file that arrives late takes back the keys that it was first to use.
 
-Every table the stream maintains is partitioned by ``batch_id`` and each micro-batch
+The other tables are partitioned by ``batch_id`` and each micro-batch
 overwrites only its own partition. A batch replayed after a failure (Structured
 Streaming re-runs the last uncommitted batch with the same files) therefore replaces its
 earlier output instead of doubling it.
@@ -19,11 +20,11 @@ Tables under the state folder:
 * ``articles``     -- records that are valid within their batch, with lineage;
 * ``outcomes``     -- every record with its key and the messages of its batch;
 * ``file_rejects`` -- rejected files;
-* ``claims``       -- the first copy of each key in each batch;
-* ``country_counts`` -- articles per country in each batch, kept if counts are served.
+* ``claims``       -- the owner of each key, and whether several batches had copies of it;
+* ``country_counts`` -- articles per country, kept if counts are served.
 
-A serving table, if given, is replaced at the end of each micro-batch. Its counts are the sum
-over all batches, less the articles whose key an earlier copy in another batch owns.
+A serving table, if given, is replaced at the end of each micro-batch. The counts change by the
+articles whose keys found an owner in this batch, less those that lost theirs to it.
 """
 
 from __future__ import annotations
@@ -42,6 +43,7 @@ from feedyard.operators.validate import DUPLICATE_KEY, duplicate_message
 from feedyard.plans.ingest import DEFAULT_AS_OF, FeedRun
 from feedyard.plans.layers import ServingTable, count_by_country
 from feedyard.runtime import exists
+from feedyard.sources.keyed import KeyedTable
 from feedyard.sources.tables import FEED_FILES_SCHEMA, FeedTables, stream_path
 
 LANDING_ORDER = ("modified_at", "path", "record_pos")
@@ -53,7 +55,7 @@ ARTICLES_SCHEMA = f"{_LANDING}, vendor string, file string, published_at timesta
 OUTCOMES_SCHEMA = f"{_LANDING}, vendor string, file string, publication_name string, article_id string, errors array<string>"
 FILE_REJECTS_SCHEMA = "file string, errors string"
 COUNTS_SCHEMA = "country string, count bigint"
-CLAIMS_SCHEMA = f"publication_name string, article_id string, claim struct<{_LANDING}>"
+CLAIMS_SCHEMA = f"publication_name string, article_id string, owner struct<{_LANDING.replace(' ', ':').replace(',:', ', ')}>, valid boolean, country string, contested boolean"
 
 
 @dataclass(frozen=True)
@@ -87,10 +89,18 @@ class StreamState:
         return f"{self.root}/country_counts"
 
 
-def landed_file_stream(spark: SparkSession, table: str, max_files_per_trigger: int = 100) -> DataFrame:
+def claims_table(spark: SparkSession, state: StreamState) -> KeyedTable:
+    return KeyedTable(spark, state.claims, CLAIMS_SCHEMA, DUPLICATE_KEY)
+
+
+def counts_table(spark: SparkSession, state: StreamState) -> KeyedTable:
+    return KeyedTable(spark, state.country_counts, COUNTS_SCHEMA, ["country"], buckets=1)
+
+
+def landed_file_stream(spark: SparkSession, table: str, max_files_per_trigger: int = 100, schema: str = FEED_FILES_SCHEMA) -> DataFrame:
     """Landed files (``feed_files`` layout) as a stream of the Parquet files of ``table``,
     a folder of part files or a single file, oldest files first."""
-    reader = spark.readStream.schema(FEED_FILES_SCHEMA).option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(stream_path(table))
 
 
@@ -122,16 +132,41 @@ class StreamingIngest:
             articles = validated.filter(F.size("errors") == 0).select(*LANDING_ORDER, "vendor", "file", published, *ARTICLE_FIELDS)
             _write_partition(articles, self.state.articles, batch_id)
             _write_partition(validated.select(*LANDING_ORDER, "vendor", "file", *DUPLICATE_KEY, "errors"), self.state.outcomes, batch_id)
-            keyed = validated.filter(~is_blank("publication_name") & ~is_blank("article_id"))
-            claims = keyed.groupBy(*DUPLICATE_KEY).agg(F.min(F.struct(*LANDING_ORDER)).alias("claim"))
-            _write_partition(claims, self.state.claims, batch_id)
             _write_partition(run.file_rejects, self.state.file_rejects, batch_id)
-            if self.serving is not None:
-                _write_partition(count_by_country(articles), self.state.country_counts, batch_id)
-                serve_country_counts(files.sparkSession, self.state, self.serving)
+            self._claim(validated, batch_id)
         finally:
             validated.unpersist()
 
+    def _claim(self, validated: DataFrame, batch_id: int) -> None:
+        """Enter the first copies of this batch, and count the articles that change hands by it."""
+        spark, key = validated.sparkSession, list(DUPLICATE_KEY)
+        has_key = ~is_blank("publication_name") & ~is_blank("article_id")
+        valid = F.size("errors") == 0
+        first = F.min(F.struct(F.struct(*LANDING_ORDER).alias("owner"), valid.alias("valid"), "country")).alias("first")
+        firsts = validated.filter(has_key).groupBy(*key).agg(first).select(*key, "first.*", F.lit(False).alias("contested"))
+        firsts = firsts.persist(StorageLevel.MEMORY_AND_DISK)
+        claims = claims_table(spark, self.state)
+        try:
+            if self.serving is not None:
+                before = claims.before(batch_id, firsts).select(*key, F.struct("owner", "valid", "country").alias("old"))
+                won = firsts.join(before, key, "left").filter(F.col("old").isNull() | (F.col("owner") < F.col("old.owner")))
+                changes = won.filter("valid").select("country", F.lit(1).alias("change"))
+                changes = changes.unionByName(won.filter("old.valid").select("old.country", F.lit(-1).alias("change")))
+                changes = changes.unionByName(validated.filter(~has_key & valid).select("country", F.lit(1).alias("change")))
+                totals = changes.groupBy("country").agg(F.sum("change").alias("count")).persist()
+                counts_table(spark, self.state).update(batch_id, totals, lambda rows: rows.groupBy("country").agg(F.sum("count").alias("count")))
+                totals.unpersist()
+                serve_country_counts(spark, self.state, self.serving)
+            claims.update(batch_id, firsts, _first_owners)
+        finally:
+            firsts.unpersist()
+
+
+def _first_owners(claims: DataFrame) -> DataFrame:
+    first = F.min(F.struct("owner", "valid", "country")).alias("first")
+    contested = (F.count("*") > 1) | F.bool_or("contested")
+    return claims.groupBy(*DUPLICATE_KEY).agg(first, contested.alias("contested")).select(*DUPLICATE_KEY, "first.*", "contested")
+
 
 def run_streaming_ingest(
     spark: SparkSession,
@@ -168,8 +203,7 @@ def _with_loss(spark: SparkSession, state: StreamState, records: DataFrame) -> D
 
     Only keys that several batches claim are joined, each as one row.
     """
-    claims = _read_state(spark, state.claims, CLAIMS_SCHEMA).groupBy(*DUPLICATE_KEY)
-    contested = claims.agg(F.min("claim").alias("_owner"), F.count("*").alias("_batches")).filter("_batches > 1").drop("_batches")
+    contested = claims_table(spark, state).rows().filter("contested").select(*DUPLICATE_KEY, F.col("owner").alias("_owner"))
     lost = F.coalesce(F.struct(*LANDING_ORDER) != F.col("_owner"), F.lit(False))
     return records.join(contested, list(DUPLICATE_KEY), "left").withColumn("_lost", lost).drop("_owner")
 
@@ -181,11 +215,9 @@ def read_articles(spark: SparkSession, state: StreamState) -> DataFrame:
 
 
 def serve_country_counts(spark: SparkSession, state: StreamState, serving: ServingTable) -> None:
-    """Replace the serving table by the counts so far. Only articles with contested keys are counted again."""
-    lost = _with_loss(spark, state, _read_state(spark, state.articles, ARTICLES_SCHEMA)).filter("_lost")
-    less = count_by_country(lost).withColumn("count", -F.col("count"))
-    counts = _read_state(spark, state.country_counts, COUNTS_SCHEMA).unionByName(less)
-    serving.replace(counts.groupBy("country").agg(F.sum("count").alias("article_count")).filter("article_count > 0"))
+    """Replace the serving table by the counts so far."""
+    counts = counts_table(spark, state).rows().filter("count > 0")
+    serving.replace(counts.withColumnRenamed("count", "article_count"))
 
 
 def read_bronze(spark: SparkSession, state: StreamState) -> DataFrame:

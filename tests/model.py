@@ -62,12 +62,14 @@ class ModelRun:
 
 
 def run_model(
-    tables_dir: str, rule_set: str = "active", as_of: dt.datetime = AS_OF, files=None, landing_order: bool = False
+    tables_dir: str, rule_set: str = "active", as_of: dt.datetime = AS_OF, files=None, landing_order: bool = False,
+    registered: dict | None = None, fallbacks: dict | None = None,
 ) -> ModelRun:
     """Run the rules over ``files`` (default: the whole table) in path order, or in landing
-    order ``(modified_at, path)`` when ``landing_order``."""
+    order ``(modified_at, path)`` when ``landing_order``. ``registered`` adds vendors with their
+    mappings, ``fallbacks`` a second source path for a (vendor, target)."""
     files = files if files is not None else read(tables_dir, "feed_files")
-    registry = {r["vendor"]: r["mapping_name"] for r in read(tables_dir, "vendor_registry")}
+    registry = {r["vendor"]: r["mapping_name"] for r in read(tables_dir, "vendor_registry")} | (registered or {})
     mappings: dict[str, dict] = {}
     for r in read(tables_dir, "vendor_mappings"):
         m = mappings.setdefault(r["mapping_name"], {"tag": r["record_tag"], "fields": {}})
@@ -108,6 +110,8 @@ def run_model(
             for t in FIELDS:
                 if t in mapping["fields"]:
                     el = first_element(child, mapping["fields"][t][1])
+                    if el is None and (vendor, t) in (fallbacks or {}):
+                        el = first_element(child, fallbacks[vendor, t])
                     rec[t] = None if el is None else element_text(el)
                 else:
                     rec[t] = None

@@ -61,3 +61,20 @@ def test_landing_folder_without_feeds(spark, tmp_path, small_dir):
     layout = Layout(str(tmp_path / "layers"))
     assert jobs.ingest_folder(spark, small_dir, str(tmp_path), layout, DEFAULT_AS_OF).count() == 0
     assert layers.read_bronze(spark, layout).count() == 0
+
+
+def test_json_feeds(spark, tmp_path):
+    """Made-up JSON files with numbers, nested and repeated members, and files that aren't feeds."""
+    from feedyard.sources.json_records import parse_json_feed
+
+    sources = [("article_id", "meta/ref"), ("headline", "head"), ("content", "body"), ("author", "by")]
+    targets = [t for t, _ in sources]
+    text = '{"story": [{"meta": {"ref": "007"}, "head": " a\\n b ", "body": {"p": ["one", "two "]}}, {"meta": [{"x": 1}, {"ref": 1.50}], "head": "", "by": [null, "A", "B"]}]}'
+    readable, records = parse_json_feed(text.encode(), "story", sources, targets)
+    assert readable and records == [
+        {"article_id": ("007", False), "headline": ("a b", False), "content": ("one two", True), "author": None},
+        {"article_id": ("1.50", False), "headline": ("", False), "content": None, "author": ("A", False)},
+    ]
+    assert parse_json_feed(b'{"other": 1}', "story", sources, targets) == (True, [])
+    for broken in (b"", None, text[:-3].encode(), b"[1]", b"\xff", b"[" * 100_000):
+        assert parse_json_feed(broken, "story", sources, targets) == (False, [])
