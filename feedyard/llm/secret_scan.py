@@ -45,8 +45,14 @@ _STREAMS = (
     (b"\xfd7zXZ", lzma.LZMADecompressor),
 )
 
-#: Of a compressed layer that is longer than this, the rest is not scanned, and ``unopened`` counts it.
-MAX_INFLATED_BYTES = 64 << 20
+# All characters that an escape can consist of.
+_ESCAPE_RUN = re.compile(r'[%\\0-9A-Fa-fuxnrt"/]{2,}+')
+_ESCAPE_LENGTHS = (2, 3, 4, 6)
+
+#: Compressed layers are read in windows of this size, so that memory is bounded however much they hold.
+WINDOW_BYTES = 64 << 20
+#: What two windows share. Nested data that is longer than this and lies across their border is cut there.
+SHARED_BYTES = 1 << 20
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
@@ -100,26 +106,56 @@ class Layer:
         return layer, at
 
 
-def _unescape(text: str) -> tuple[str, Place] | None:
+class _EscapePlace:
+    """The way back from a text without escapes: where each replaced escape ends, inside and outside."""
+
+    def __init__(self, inner_ends: list[int], outer_ends: list[int]) -> None:
+        self.inner_ends, self.outer_ends = inner_ends, outer_ends
+
+    def __call__(self, start: int, end: int) -> tuple[int, int]:
+        a, b = bisect_right(self.inner_ends, start) - 1, bisect_right(self.inner_ends, end) - 1
+        return self.outer_ends[a] + start - self.inner_ends[a], self.outer_ends[b] + end - self.inner_ends[b]
+
+
+def _nested_escapes(run: str) -> Iterator[tuple[int, int, str]]:
+    """Escapes in a run of their characters, ``(start, end, character)``, where what an escape gives may be part of the next.
+
+    Each character is put on a stack, whose end is replaced for as long as it is an escape.
+    """
+    stack: list[tuple[str, int, int]] = []
+    for at, c in enumerate(run):
+        stack.append((c, at, at + 1))
+        while m := next((m for n in _ESCAPE_LENGTHS if n <= len(stack) and stack[-n][0] in "%\\" and (m := _ESCAPE.fullmatch("".join([x[0] for x in stack[-n:]])))), None):
+            start, end = stack[-len(m[0])][1], stack[-1][2]
+            stack[-len(m[0]) :] = [(_decoded(m), start, end)]
+    return ((start, end, c) for c, start, end in stack if end - start > 1)
+
+
+def _decoded(escape: re.Match) -> str:
+    return _CONTROLS.get(escape[4], escape[4]) if escape[4] else chr(int(escape[1] or escape[2] or escape[3], 16))
+
+
+def _unescape(text: str, nested: bool = False) -> tuple[str, Place] | None:
     """Replace the escapes of a text in place, so that names stay before their values; None if it has none.
 
-    Escaped bytes become a character each, which keeps ASCII.
+    Escaped bytes become a character each, which keeps ASCII. With ``nested``, escapes that are
+    escaped themselves, however often, are replaced too.
     """
+    if nested:
+        runs = (run for run in _ESCAPE_RUN.finditer(text) if "%" in run[0] or "\\" in run[0])
+        escapes = ((run.start() + start, run.start() + end, c) for run in runs for start, end, c in _nested_escapes(run[0]))
+    else:
+        escapes = ((m.start(), m.end(), _decoded(m)) for m in _ESCAPE.finditer(text))
     out, at, length, inner_ends, outer_ends = [], 0, 0, [0], [0]
-    for m in _ESCAPE.finditer(text):
-        out += text[at : m.start()], _CONTROLS.get(m[4], m[4]) if m[4] else chr(int(m[1] or m[2] or m[3], 16))
-        length += m.start() - at + 1
-        at = m.end()
+    for start, end, character in escapes:
+        out += text[at:start], character
+        length += start - at + 1
+        at = end
         inner_ends.append(length)
         outer_ends.append(at)
     if not out:
         return None
-
-    def place(start: int, end: int) -> tuple[int, int]:
-        a, b = bisect_right(inner_ends, start) - 1, bisect_right(inner_ends, end) - 1
-        return outer_ends[a] + start - inner_ends[a], outer_ends[b] + end - inner_ends[b]
-
-    return "".join(out) + text[at:], place
+    return "".join(out) + text[at:], _EscapePlace(inner_ends, outer_ends)
 
 
 def _base64_blocks(text: str) -> Iterator[list[tuple[int, int]]]:
@@ -152,29 +188,36 @@ def _base64_blocks(text: str) -> Iterator[list[tuple[int, int]]]:
         yield from ([line] for line in chain)
 
 
-def _inflate(data: bytes) -> tuple[bytes, int, bool] | None:
-    """What compressed data holds in all its members, their length, and whether all was read; None if it isn't compressed.
+def _inflate(data: bytes) -> Iterator[tuple[bytes, int, bool]]:
+    """What compressed data holds in all its members, in windows; nothing if it isn't compressed.
 
+    With each window come the length of the compressed data and whether it was read to its end.
     Of data that is damaged or ends early, what comes before is returned.
     """
-    content, at = bytearray(), 0
+    content, at, windows = bytearray(), 0, 0
     while opener := next((opener for magic, opener in _STREAMS if data.startswith(magic, at)), None):
-        stream, end, known = opener(), at, len(content)
+        stream, end, known = opener(), at, len(content) + windows
         try:
-            while not stream.eof and end < len(data) and len(content) <= MAX_INFLATED_BYTES:
+            while not stream.eof and end < len(data):
                 content += stream.decompress(data[end : end + 64])
                 end += 64
+                if len(content) >= WINDOW_BYTES:
+                    yield bytes(content), len(data), True
+                    windows += 1
+                    del content[:-SHARED_BYTES]
         except (zlib.error, OSError, lzma.LZMAError, EOFError):
             pass
-        if not stream.eof or len(content) > MAX_INFLATED_BYTES:
+        if not stream.eof:
             # The two bytes of a zlib header can be chance: without content it is none.
-            if data[at] == 0x78 and len(content) == known:
+            if data[at] == 0x78 and len(content) + windows == known:
                 break
-            return bytes(content[:MAX_INFLATED_BYTES]), len(data), False
+            yield bytes(content), len(data), False
+            return
         at = min(end, len(data)) - len(stream.unused_data)
         while data.startswith(b"\0", at):
             at += 1
-    return (bytes(content), at, True) if at else None
+    if at:
+        yield bytes(content), at, True
 
 
 def _texts(data: bytes) -> list[tuple[str, int]]:
@@ -187,8 +230,8 @@ def _texts(data: bytes) -> list[tuple[str, int]]:
     return [(part.decode("latin-1"), width) for part, width in texts if part]
 
 
-def _open_base64(text: str, lines: list[tuple[int, int]]) -> tuple[list[tuple[str, Place, bool]], bool | None]:
-    """The layers in base64 that stands on these lines, and whether compressed data was read to its end, if it is any."""
+def _open_base64(text: str, lines: list[tuple[int, int]]) -> tuple[list[tuple[str, Place, bool]], list[tuple], bool | None]:
+    """What base64 on these lines holds: layers, secrets of further windows, and whether compressed data was read to its end, if it is any."""
     body = "".join(text[start:end] for start, end in lines).rstrip("=")
     body = body[: len(body) - (len(body) % 4 == 1)]
     data = binascii.a2b_base64(body.replace("-", "+").replace("_", "/") + "=" * (-len(body) % 4))
@@ -199,51 +242,64 @@ def _open_base64(text: str, lines: list[tuple[int, int]]) -> tuple[list[tuple[st
         i, j = bisect_right(firsts, a) - 1, bisect_right(firsts, b) - 1
         return lines[i][0] + a - firsts[i], lines[j][0] + b - firsts[j] + 1
 
-    layers, inflated = [], _inflate(data)
-    if inflated:
-        whole = (lines[0][0], lines[-1][1]) if inflated[1] == len(data) else place(0, inflated[1])
-        layers += [(inner, lambda start, end: whole, True) for inner, _ in _texts(inflated[0])]
-    if not inflated or not inflated[2] or inflated[1] < len(data):
+    layers, deep, length, complete = [], set(), 0, None
+    whole = (lines[0][0], lines[-1][1])
+    for number, (content, length, complete) in enumerate(_inflate(data)):
+        if number == 0 and len(content) < WINDOW_BYTES:
+            whole = whole if length == len(data) else place(0, length)
+            layers += [(inner, lambda start, end: whole, True) for inner, _ in _texts(content)]
+        else:  # scanned at once, since only one window is held
+            for inner, _ in _texts(content):
+                found, unopened = scan_text(inner)
+                deep.update((kind, *whole, depth + 1) for kind, _, _, depth in found)
+                complete = complete and not unopened
+    if not complete or length < len(data):
         layers += [(inner, lambda start, end, width=width: place(start, end, width), False) for inner, width in _texts(data)]
-    return layers, inflated and inflated[2]
+    return layers, sorted(deep), complete
+
 
+def open_layers(text: str, unescape: bool = True) -> tuple[list[tuple[str, Place, bool]], list[tuple], set[int], set[int]]:
+    """The layers encoded in a text, secrets already found in long ones, and where compressed data starts that was read to its end, and that was not.
 
-def open_layers(text: str) -> tuple[list[tuple[str, Place, bool]], set[int], set[int]]:
-    """The layers encoded in a text, and where compressed data starts that was read to its end, and that was not."""
-    layers, whole, cut = [], set(), set()
-    if "%" in text or "\\" in text:
+    Escapes are replaced once, and if that leaves some, also down to the last.
+    """
+    layers, deep, whole, cut = [], [], set(), set()
+    if unescape and ("%" in text or "\\" in text):
         unescaped = _unescape(text)
         layers += [(*unescaped, False)] if unescaped else []
+        if unescaped and _ESCAPE.search(unescaped[0]):
+            layers.append((*_unescape(text, nested=True), False))
     opened = set()
     for lines in _base64_blocks(text):
         if len(lines) == 1 and lines[0] in opened:
             continue
-        inner, complete = _open_base64(text, lines)
+        inner, secrets, complete = _open_base64(text, lines)
         layers += inner
+        deep += secrets
         if complete:
             opened.update(lines)
         if complete is not None:
             (whole if complete else cut).add(lines[0][0])
-    return layers, whole, cut
+    return layers, deep, whole, cut
 
 
 def scan_text(text: str | None) -> tuple[list[tuple[str, int, int, int]], int]:
-    """Secrets of a text and of all its layers, ``(kind, start, end, depth)`` by start, and the unopened layers.
+    """Secrets of a text and of all its layers, ``(kind, start, end, depth)`` by start, and the layers not read to their end.
 
     A worklist holds the layers to search, outer ones first. Equal layers are searched once,
     and what they hold is reported for every place. A layer that comes again from the same
-    place is left out, which ends data that decodes to itself.
+    place is left out, which ends data that decodes to itself. Escapes within escapes are one layer.
     """
     if not text:
         return [], 0
     found, searched, seen, whole, cut = {}, {}, set(), set(), set()
-    work = [Layer(text)]
-    for layer in work:
-        if layer.text not in searched:
-            searched[layer.text] = find_secrets(layer.text), *open_layers(layer.text)
-        secrets, inner_layers, ended, unended = searched[layer.text]
-        for kind, start, end in secrets:
-            found.setdefault((kind, *layer.span(start, end)), layer.depth)
+    work = [(Layer(text), True)]
+    for layer, unescape in work:
+        if (layer.text, unescape) not in searched:
+            searched[layer.text, unescape] = find_secrets(layer.text), *open_layers(layer.text, unescape)
+        secrets, inner_layers, deep, ended, unended = searched[layer.text, unescape]
+        for kind, start, end, *depth in (*secrets, *deep):
+            found.setdefault((kind, *layer.span(start, end)), layer.depth + sum(depth))
         whole.update(map(layer.spot, ended))
         cut.update(map(layer.spot, unended))
         for inner in inner_layers:
@@ -251,7 +307,7 @@ def scan_text(text: str | None) -> tuple[list[tuple[str, int, int, int]], int]:
             key = (new.text, new.bounds)
             if key not in seen:
                 seen.add(key)
-                work.append(new)
+                work.append((new, not isinstance(inner[1], _EscapePlace)))
     return sorted(((*key, depth) for key, depth in found.items()), key=lambda s: (s[1], KINDS.index(s[0]), s[2])), len(cut - whole)
 
 

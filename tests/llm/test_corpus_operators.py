@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from feedyard.llm import jobs
+from feedyard.llm import jobs, secret_scan
 from feedyard.llm.jaccard import JaccardRule, joining_links, similarity_groups
 from feedyard.llm.mixing import GOLDEN, mix_sources, slots_below, target_sizes
 from feedyard.llm.nearest import index_vectors, nearest_neighbours
@@ -178,6 +178,34 @@ def test_layers_with_unusual_characters_are_scanned():
         assert [s[0] for s in found] == ["assign"] and unopened == 0
 
 
+def test_escapes_within_escapes_take_linear_time():
+    secret = "token%3Dabcdefghijkl1234"  # made up for the test
+    for levels in (1, 2, 3, 10_000, 200_000):
+        wrapped = secret.replace("%", "%" + "25" * levels)
+        found, unopened = scan_text(f"a {wrapped} b")
+        assert ("assign", 2, 2 + len(wrapped)) in [s[:3] for s in found] and not unopened
+    for levels in range(1, 8):  # quotes in strings in strings
+        text = 'say "token": "abcdefghijkl1234"'
+        for _ in range(levels):
+            text = json.dumps(text)
+        assert [text[a:b].endswith("1234") for _, a, b, _ in scan_text(text)[0]]
+    # An unescaped backslash before the name must not turn it into another word.
+    assert scan_text("%5Ctoken%3Dabcdefghijkl1234")[0]
+
+
+def test_compressed_layers_are_read_to_their_end(monkeypatch):
+    """A made-up secret behind several windows of compressed text, in a later member, and across a border."""
+    monkeypatch.setattr(secret_scan, "WINDOW_BYTES", 1 << 20)
+    monkeypatch.setattr(secret_scan, "SHARED_BYTES", 1 << 12)
+    secret = b' api_key = "abcdefghijkl1234" '
+    for before in (0, 1 << 19, (1 << 20) - 15, 5 << 20):
+        filler = b"word " * (before // 5) + b" " * (before % 5)
+        for data in (gzip.compress(filler + secret), bz2.compress(filler + secret), gzip.compress(filler) + gzip.compress(secret), gzip.compress(filler + base64.b64encode(secret))):
+            text = f"see {base64.b64encode(data).decode()} end"
+            found, unopened = scan_text(text)
+            assert [(kind, start) for kind, start, _, _ in found] == [("assign", 4)] and found[0][2] <= len(text) - 4 and unopened == 0
+
+
 def test_urls(spark):
     rules = [UrlRule("allow", "org", "/"), UrlRule("block", "example.org", "/es/")]
     urls = ["http://A.example.org/es/1", "http://b.org/casino", "http://casino.net", "http://casinos.net", "x://free.bets.net?q", "http://free.net", None, "nothing"]
