@@ -11,6 +11,7 @@ validation time ``2026-07-01 00:00:00``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from feedyard.plans import incremental, layers, linking, repairs, reports
 from feedyard.plans.archive import ArticleArchive, with_fallback_source, with_unknown_vendors
 from feedyard.plans.ingest import DEFAULT_AS_OF, FeedRun, UnknownStageError, check_stages, write_ingest
 from feedyard.plans.layers import Layout
-from feedyard.plans.orchestrate import orchestrated_run
+from feedyard.plans.orchestrate import EventLedger, failure_causes, orchestrated_run
 from feedyard.runtime import kept_table, qualified_path, use_jdk_case_mapping, work_dir
 from feedyard.sources.formats import XML_FEEDS, FeedFormat
 from feedyard.sources.jdbc import JdbcServingTable, ParquetServingTable, ServingTable
@@ -375,13 +376,18 @@ def stratified_article_sample_job(spark: SparkSession, tables_dir: str) -> DataF
     return reports.stratified_sample(_run(spark, tables_dir).bronze, 0.01, seed=20260701)
 
 
+def _configurations(stage_configs: DataFrame) -> Iterator[tuple[str, list[str]]]:
+    """Name and ordered stages of each configuration."""
+    steps = F.sort_array(F.collect_set(F.struct("position", "stage_name")))
+    for name, found in stage_configs.groupBy("config_name").agg(steps).orderBy("config_name").toLocalIterator():
+        yield name, [s.stage_name for s in found]
+
+
 def configured_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest under each configured stage list; unknown stages fail before any read."""
     t = _tables(spark, tables_dir)
-    steps = F.sort_array(F.collect_set(F.struct("position", "stage_name")))
     out = []
-    for name, steps in t.stage_configs.groupBy("config_name").agg(steps).orderBy("config_name").toLocalIterator():
-        stages = [s.stage_name for s in steps]
+    for name, stages in _configurations(t.stage_configs):
         try:
             check_stages(stages)
         except UnknownStageError as err:
@@ -393,6 +399,18 @@ def configured_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "config_name string, outcome string, bronze_rows bigint")
 
 
+def run_failure_causes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A recorded run under each stage list: how it ended, and the error that stopped it."""
+    t, out = _tables(spark, tables_dir), []
+    for run_id, (name, stages) in enumerate(_configurations(t.stage_configs), 1):
+        layout = _layout(spark, f"causes-{run_id}")
+        run = lambda stages=stages: FeedRun(t, root=ROOT, as_of=AS_OF, stages=stages)
+        ended = orchestrated_run(spark, run, layout, serving_table(spark, layout), run_id).first()
+        why = failure_causes(EventLedger(spark, layout.ledger_events).events()).first() or (None, None, None)
+        out.append((name, ended.status, why[1], ended.error_message, why[2]))
+    return spark.createDataFrame(out, "config_name string, status string, failed_step string, error_message string, cause string")
+
+
 # -- layers ------------------------------------------------------------------------------
 def _ingested(spark: SparkSession, tables_dir: str, name: str) -> Layout:
     layout = _layout(spark, name)

@@ -4,7 +4,7 @@ The ledger is an append-only event table (``<layout>/run_events``): a run append
 ``run_started``, one event per step and a closing ``run_succeeded`` / ``run_failed``. Its
 current row is the ledger query over those events, so concurrent writers never update a
 shared row, and a killed run simply stays ``RUNNING``. Steps run in order and the first
-failure stops the run; there is no retry and no rollback -- every layer is replaced whole
+failure stops the run, and its ``step_failed`` event has the message of the error; there is no retry and no rollback -- every layer is replaced whole
 by the next run instead.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import logging
 import time
 from collections.abc import Callable
 
@@ -27,6 +28,7 @@ from feedyard.sources.tables import RUN_EVENTS_SCHEMA
 
 STEPS = ("ingest", "bronze_to_silver", "silver_to_gold", "gold_to_serving")
 
+log = logging.getLogger(__name__)
 _event_counter = itertools.count()
 
 
@@ -60,7 +62,7 @@ class EventLedger:
 
 def orchestrated_run(
     spark: SparkSession,
-    run: FeedRun,
+    run: FeedRun | Callable[[], FeedRun],
     layout: Layout,
     serving: ServingTable,
     run_id: int,
@@ -70,6 +72,7 @@ def orchestrated_run(
 ) -> DataFrame:
     """Run ingest, silver, gold and publish in order as run ``run_id``; return its ledger row.
 
+    ``run`` may be a function that sets the ingest up, whose errors then count as the ingest's.
     ``fail_after`` makes the named step report failure after it has run (to exercise
     restarts); ``step_hook(step)`` is called before each step.
     """
@@ -81,7 +84,7 @@ def orchestrated_run(
             if step_hook is not None:
                 step_hook(step)
             if step == "ingest":
-                totals = write_ingest(run, layout.bronze, layout.rejects)
+                totals = write_ingest(run() if callable(run) else run, layout.bronze, layout.rejects)
                 extracted = totals["records_extracted"]
             elif step == "bronze_to_silver":
                 layers.build_silver(spark, layout)
@@ -91,8 +94,9 @@ def orchestrated_run(
                 layers.publish_summary(spark, layout, serving)
             if fail_after == step:
                 raise StepFailed(f"{step} stopped on request")
-        except Exception:
-            ledger.record(run_id, pipeline_name, "step_failed", step=step, error=f"{step} failed")
+        except Exception as error:
+            log.exception("run %s: %s failed", run_id, step)
+            ledger.record(run_id, pipeline_name, "step_failed", step=step, error=str(error))
             ledger.record(run_id, pipeline_name, "run_failed", error=f"{step} failed")
             break
         ledger.record(run_id, pipeline_name, "step_succeeded", step=step,
@@ -100,3 +104,9 @@ def orchestrated_run(
     else:
         ledger.record(run_id, pipeline_name, "run_succeeded", records=extracted)
     return ledger.ledger().filter(F.col("run_id") == F.lit(run_id)).withColumnRenamed("run_id", "id")
+
+
+def failure_causes(events: DataFrame) -> DataFrame:
+    """The last failed step of each run, with the message of the error that stopped it."""
+    last = F.max_by(F.struct(F.col("step").alias("failed_step"), F.col("error_message").alias("cause")), F.struct("event_time", "event_id"))
+    return events.filter("event_type = 'step_failed'").groupBy("run_id").agg(last.alias("last")).select("run_id", "last.*")

@@ -112,3 +112,11 @@ def test_lost_corrections(spark):
             if changed:
                 want.append((r["path"], r["record_pos"], *key, changed, len(r["errors"]) == 1))
     assert want and spark_rows(jobs.lost_corrections_job(spark, folder)) == canon(want)
+
+
+def test_a_failed_run_reports_its_cause(spark, small_dir):
+    rows = {r.config_name: r for r in jobs.run_failure_causes_job(spark, small_dir).collect()}
+    failed = rows["bad_stage"]
+    assert (failed.status, failed.failed_step, failed.error_message) == ("FAILED", "ingest", "ingest failed")
+    assert failed.cause.startswith("Unknown pipeline stage: ")
+    assert tuple(rows["default"])[1:] == ("SUCCESS", None, None, None)
