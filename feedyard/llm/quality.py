@@ -18,6 +18,8 @@ SYMBOLS = "#*$%&|<>"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Documents that costs and rejections are measured on. They only decide the order of the rules.
 SAMPLE_ROWS = 2_000
+#: Longer documents stay out of the sample, which the driver holds.
+SAMPLE_TEXT_BYTES = 50_000
 
 TextRule = Callable[[Column], Column]
 
@@ -119,14 +121,25 @@ QUALITY_RULES: Mapping[str, TextRule] = {
 }
 
 
+def _sample(documents: DataFrame, text: str) -> DataFrame:
+    """Some texts, from as few partitions as hold enough of them. They stay in the JVM."""
+    spark = documents.sparkSession
+    texts = documents.select(F.coalesce(text, F.lit("")).alias("text")).filter(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
+    return DataFrame(spark._jsparkSession.createDataFrame(texts._jdf.takeAsList(SAMPLE_ROWS), texts._jdf.schema()), spark)
+
+
 def order_rules(documents: DataFrame, rules: Mapping[str, TextRule], text: str = "text") -> list[str]:
-    """Rule names, most rejections per second first, as measured on at most ``SAMPLE_ROWS`` documents."""
-    sample = documents.select(F.coalesce(text, F.lit("")).alias("text")).limit(SAMPLE_ROWS).cache()
+    """Rule names, most rejections per second first, as measured on at most ``SAMPLE_ROWS`` documents.
+
+    Each rule runs twice over the same texts, and the second time counts, when its code is compiled.
+    """
+    sample = _sample(documents, text).cache()
     rows = sample.count()
     ranks = {}
     for name, rule in rules.items():
-        began = time.perf_counter()
         rejected = sample.filter(rule(F.col("text"))).count()
+        began = time.perf_counter()
+        sample.filter(rule(F.col("text"))).count()
         ranks[name] = (rejected + 1) / (rows + 1) / (time.perf_counter() - began)
     sample.unpersist()
     return sorted(ranks, key=ranks.__getitem__, reverse=True)
