@@ -24,13 +24,18 @@ from feedyard.llm.storage import WorkTable
 END_OF_TEXT = 2
 
 
+def _document() -> Column:
+    """All columns of a document as one, which no column that a stage adds can replace."""
+    return F.struct("*").alias("document")
+
+
 def _text_hash() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects, those without words among them."""
-    return judge_quality(docs).filter("rejected_by is null").select(docs.columns)
+    return judge_quality(docs.select("text", _document())).filter("rejected_by is null").select("document.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -45,19 +50,21 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
     dropped = members.filter(~F.struct("doc_id", "text_hash").eqNullSafe(F.col("first"))).select("doc_id", "text_hash").distinct()
     repeated = groups.groupBy("doc_id", "text_hash").count().filter("count > 1").drop("count")
     same = lambda a, b: a["doc_id"].eqNullSafe(b["doc_id"]) & (a["text_hash"] == b["text_hash"])
-    hashed = docs.withColumn("text_hash", _text_hash())
+    hashed = docs.select("doc_id", _text_hash(), _document())
     kept = hashed.join(dropped, same(hashed, dropped), "left_anti")
     if repeated.limit(1).count():
         again = kept.join(repeated, same(kept, repeated), "left_semi").dropDuplicates(["doc_id", "text_hash"])
         kept = kept.join(repeated, same(kept, repeated), "left_anti").unionByName(again)
-    return kept.select(docs.columns)
+    return kept.select("document.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind in brackets."""
-    found = find_personal_data(docs)
+    found = find_personal_data(docs.select("text", _document()))
     text = F.when(F.size("spans") > 0, redact(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    redacted = found.select("document", text.alias("redacted"))
+    changed = {"text": F.col("redacted"), "n_chars": F.length("redacted").cast(docs.schema["n_chars"].dataType)}
+    return redacted.select([changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -71,8 +78,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     times = taken.agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times")).filter("times > 0")
     times = times.select(*(F.col(c).alias(f"mixed_{c}") for c in ("doc_id", "source", "text_hash")), "times")
     same = [F.col(c).eqNullSafe(F.col(f"mixed_{c}")) for c in ("doc_id", "source", "text_hash")]
-    mixed = docs.withColumn("text_hash", _text_hash()).join(times, same)
-    return mixed.withColumn("time", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
+    mixed = docs.select("doc_id", "source", _text_hash(), _document()).join(times, same)
+    return mixed.select("document", F.explode(F.sequence(F.lit(1), "times"))).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
