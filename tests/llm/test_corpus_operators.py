@@ -239,6 +239,38 @@ def test_personal_data_beyond_the_strict_rules(spark):
     assert [text[s.start : s.end] for s in row.spans] == ["3782 822463 10005", "(555) 010-9999", "020 7946 0958"]
 
 
+def test_personal_data_in_long_texts_and_beside_other_numbers(spark):
+    many = " ".join(f"user{i}@mail.example (555) 010-{i % 10_000:04d}" for i in range(12_000))  # made up for the test
+    twice = "cards 4556737586899855 4556737586899855 end"  # made up for the test
+    found = find_personal_data(spark.createDataFrame([(1, many), (2, twice)], "id int, text string"))
+    long, cards = found.select(F.size("strict").alias("n"), redact(F.col("text"), F.col("spans")).alias("clean")).orderBy("id").collect()
+    assert (long.n, long.clean) == (12_000, " ".join(["[EMAIL] [PHONE]"] * 12_000))
+    assert (cards.n, cards.clean) == (0, "cards [CARD] [CARD] end")
+
+
+def plain_personal_data(text: str) -> list[tuple[str, int, int]]:
+    """The strict rules in plain Python."""
+
+    def luhn(digits: str) -> bool:
+        doubled = [int(d) * (1 + place % 2) for place, d in enumerate(reversed(digits))]
+        return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+    digits = lambda match: re.sub("[^0-9]", "", match)
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(part) <= 255 for part in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15),
+    }
+    return [(kind, m.start(), m.end()) for kind, (pattern, passes) in rules.items() for m in re.finditer(pattern, text) if passes(m[0])]
+
+
+def test_strict_personal_data_equals_plain_python(spark, odd_dir):
+    documents = spark.read.parquet(f"{odd_dir}/documents.parquet")
+    for row in find_personal_data(documents).select("text", "strict").collect():
+        assert [tuple(s) for s in row.strict] == plain_personal_data(row.text or "")
+
+
 def test_preferences(spark):
     turns = [("chosen", 0, "user", "hi"), ("rejected", 0, "user", "hi"), ("chosen", 1, "assistant", "good"), ("rejected", 1, "assistant", None)]  # made up
     pair = format_preferences(spark.createDataFrame([(7, *t) for t in turns], "pair_id long, side string, turn int, role string, text string")).collect()[0]
