@@ -22,12 +22,15 @@ from feedyard.operators import extract as ex
 from feedyard.operators import ledger as led
 from feedyard.operators import validate as val
 from feedyard.operators.normalize import canonical_publication, title_case_author
+from feedyard.operators.renames import renamed_elements
 from feedyard.operators.sessions import gap_sessions
 from feedyard.plans import incremental, layers, linking, repairs, reports
 from feedyard.plans.archive import ArticleArchive, with_fallback_source, with_unknown_vendors
+from feedyard.plans.history import ArticleHistory
 from feedyard.plans.ingest import DEFAULT_AS_OF, FeedRun, UnknownStageError, check_stages, write_ingest
 from feedyard.plans.layers import Layout
 from feedyard.plans.orchestrate import EventLedger, failure_causes, orchestrated_run
+from feedyard.plans.rollback import IngestOutcome
 from feedyard.runtime import kept_table, qualified_path, use_jdk_case_mapping, work_dir
 from feedyard.sources.formats import XML_FEEDS, FeedFormat
 from feedyard.sources.jdbc import JdbcServingTable, ParquetServingTable, ServingTable
@@ -40,6 +43,7 @@ from feedyard.streaming.claims import ClaimHistory
 AS_OF = DEFAULT_AS_OF
 ROOT = DEFAULT_LANDING_ROOT
 SNAPSHOT_CUTOFF = dt.datetime(2026, 1, 1)
+FAULTY_PERIOD = (dt.datetime(2025, 7, 1), dt.datetime(2025, 10, 1))
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> FeedTables:
@@ -302,6 +306,35 @@ def unknown_vendor_backfill_job(spark: SparkSession, tables_dir: str) -> DataFra
     return archive.articles().select(*ex.ARTICLE_FIELDS, (F.col("load") > 0).alias("backfilled"))
 
 
+def landing_period_rollback_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take all that landed in a faulty period out of every layer of a finished run.
+
+    Returns the articles that are left; ``restored`` ones had lost their key to a withdrawn record.
+    """
+    layout = _layout(spark, "rollback")
+    serving = serving_table(spark, layout)
+    finished = IngestOutcome.of(_run(spark, tables_dir))
+    finished.write_layers(spark, layout, serving)
+    start, end = (F.lit(time).cast("timestamp_ntz") for time in FAULTY_PERIOD)
+    corrected = finished.without((F.col("modified_at") >= start) & (F.col("modified_at") < end))
+    corrected.write_layers(spark, layout, serving)
+    return corrected.articles.select(*ex.ARTICLE_FIELDS, "restored")
+
+
+def article_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every article that resends brought, with the time in which it was current."""
+    history = ArticleHistory(spark, work_dir(spark, "history"))
+    history.add(_run(spark, tables_dir), delivery=0)
+    return kept_table(history.versions(), "article-versions")
+
+
+def renamed_elements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unmapped elements that carry a field since a vendor renamed the mapped one."""
+    arrivals = read_table(spark, tables_dir, "feed_arrivals").drop("arrival_seq")
+    tables = FeedTables.read(spark, tables_dir, feed_files=arrivals)
+    return renamed_elements(arrivals, tables.vendor_registry, tables.vendor_mappings, ROOT)
+
+
 def reject_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run ingest and return the reject report as written."""
     layout = _layout(spark, "ingest")
