@@ -26,10 +26,12 @@ from feedyard.operators.renames import renamed_elements
 from feedyard.operators.sessions import gap_sessions
 from feedyard.plans import incremental, layers, linking, repairs, reports
 from feedyard.plans.archive import ArticleArchive, with_fallback_source, with_unknown_vendors
+from feedyard.plans.backfill import StoredArticles, repeated_elements
 from feedyard.plans.history import ArticleHistory
 from feedyard.plans.ingest import DEFAULT_AS_OF, FeedRun, UnknownStageError, check_stages, write_ingest
 from feedyard.plans.layers import Layout
 from feedyard.plans.orchestrate import EventLedger, failure_causes, orchestrated_run
+from feedyard.plans.reconciliation import ledger_reconciliation
 from feedyard.plans.rollback import IngestOutcome
 from feedyard.runtime import kept_table, qualified_path, use_jdk_case_mapping, work_dir
 from feedyard.sources.formats import XML_FEEDS, FeedFormat
@@ -44,6 +46,8 @@ AS_OF = DEFAULT_AS_OF
 ROOT = DEFAULT_LANDING_ROOT
 SNAPSHOT_CUTOFF = dt.datetime(2026, 1, 1)
 FAULTY_PERIOD = (dt.datetime(2025, 7, 1), dt.datetime(2025, 10, 1))
+KEYWORD_MAPPINGS = ("article_std", "article_basic")
+KEYWORD_ELEMENT = "keywords/keyword"
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> FeedTables:
@@ -328,6 +332,15 @@ def article_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept_table(history.versions(), "article-versions")
 
 
+def keywords_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the keywords that no mapping has read so far to the articles of a finished run."""
+    tables = _tables(spark, tables_dir)
+    articles = StoredArticles(spark, work_dir(spark, "articles"))
+    articles.store(FeedRun(tables, root=ROOT, as_of=AS_OF), step=0)
+    articles.backfill_keywords(repeated_elements(tables, KEYWORD_MAPPINGS, KEYWORD_ELEMENT, ROOT), step=1)
+    return articles.with_keywords()
+
+
 def renamed_elements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unmapped elements that carry a field since a vendor renamed the mapped one."""
     arrivals = read_table(spark, tables_dir, "feed_arrivals").drop("arrival_seq")
@@ -574,6 +587,12 @@ def run_outcomes_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return led.run_outcomes_monthly(read_table(spark, tables_dir, "run_events"))
 
 
+def ledger_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every past run with parameters, checked against the files and records that these let it read."""
+    parameters, events = read_table(spark, tables_dir, "run_parameters"), read_table(spark, tables_dir, "run_events")
+    return ledger_reconciliation(_run(spark, tables_dir), parameters, events)
+
+
 # -- incremental and comparison ------------------------------------------------------------
 def incremental_daily_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest each landing day and merge its bronze rows into the long-lived article table."""

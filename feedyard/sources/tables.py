@@ -3,7 +3,7 @@
 A snapshot folder holds one ``<name>.parquet`` per table: ``feed_files`` (one row per
 landed file, with its bytes), the configuration tables ``vendor_registry``,
 ``vendor_mappings``, ``validation_rules``, ``publication_aliases`` and ``stage_configs``,
-and the run log ``run_events``.
+the run log ``run_events``, and ``run_parameters``, which says what each run read and by which rules.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ SCHEMAS = {
     "publication_aliases": PUBLICATION_ALIASES_SCHEMA,
     "stage_configs": STAGE_CONFIGS_SCHEMA,
     "run_events": RUN_EVENTS_SCHEMA,
+    "run_parameters": "run_id bigint, rule_set string, landed_before timestamp_ntz, as_of timestamp_ntz",
 }
 
 

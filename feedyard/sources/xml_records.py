@@ -39,13 +39,12 @@ def nested_flag(target: str) -> str:
     return f"_nested_{target}"
 
 
-def _first_element(record: ET.Element, steps: list[str]) -> ET.Element | None:
+def elements_at(record: ET.Element, steps: list[str]) -> list[ET.Element]:
+    """All elements that a path of tags reaches, in document order."""
     level = [record]
     for tag in steps:
         level = [child for element in level for child in element if child.tag == tag]
-        if not level:
-            return None
-    return level[0]
+    return level
 
 
 def element_text(element: ET.Element, clean: bool = True) -> tuple[str, bool]:
@@ -119,7 +118,7 @@ def parse_feed(
             continue
         record = {}
         for t in targets:
-            found = next((e for path in paths[t] if (e := _first_element(element, path)) is not None), None)
+            found = next((e for path in paths[t] for e in elements_at(element, path)), None)
             record[t] = None if found is None else element_text(found, clean)
         records.append(record)
     return True, records
