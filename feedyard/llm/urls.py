@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 import ahocorasick
 import pandas as pd
@@ -12,13 +15,19 @@ from pyspark.sql import functions as F
 
 from feedyard.runtime import ship_library
 
-#: One of these in a URL is enough to block it.
-STRICT_TERMS = ("porn", "xxx", "casino", "viagra", "spam", "malware", "phishing", "warez", "escort")
-#: Each is common in harmless URLs; several different ones in one URL aren't.
-SOFT_TERMS = (
-    "adult", "ads", "bet", "bets", "bonus", "cheap", "click", "deal", "dating", "free", "jackpot", "loan",
-    "pills", "poker", "promo", "slots", "track", "win", "winner", "x",
-)
+#: A URL is blocked if the weights of its different terms add up to this. A term with this weight is strict.
+BLOCKING_WEIGHT = 10
+
+
+def read_vocabulary(file: Traversable | None = None) -> dict[str, int]:
+    """Terms and their weights from a CSV file with the columns ``term`` and ``weight``.
+
+    Without a file, the library's own ``url_terms.csv``. Terms that are common in harmless URLs
+    weigh little there, so that it takes three or more of them.
+    """
+    file = file or files("feedyard.llm").joinpath("url_terms.csv")
+    with file.open(encoding="utf-8", newline="") as lines:
+        return {row["term"]: int(row["weight"]) for row in csv.DictReader(lines)}
 
 
 @dataclass(frozen=True)
@@ -51,53 +60,51 @@ def longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column
     return choice
 
 
-def vocabulary_automaton(strict: Sequence[str], soft: Sequence[str]) -> ahocorasick.Automaton:
-    """An Aho-Corasick automaton of all terms; a term in both lists is strict."""
+def vocabulary_automaton(vocabulary: Mapping[str, int]) -> ahocorasick.Automaton:
+    """An Aho-Corasick automaton of all terms, lower-cased."""
     automaton = ahocorasick.Automaton()
-    for term in {*strict, *soft}:
-        automaton.add_word(term.lower(), (term.lower(), term in strict))
+    for term, weight in vocabulary.items():
+        automaton.add_word(term.lower(), (term.lower(), weight))
     automaton.make_automaton()
     return automaton
 
 
-def count_terms(url: str | None, automaton: ahocorasick.Automaton) -> tuple[int, int]:
-    """How many different strict and soft terms stand in a URL as whole words.
+def count_terms(url: str | None, automaton: ahocorasick.Automaton) -> tuple[int, int, int]:
+    """How many different strict and soft terms stand in a URL as whole words, and what all of them weigh.
 
     A word ends where a character that is no letter or digit, or the URL's end, follows.
     """
     text = (url or "").lower()
-    found = set()
-    for last, (term, is_strict) in automaton.iter(text):
+    found = {}
+    for last, (term, weight) in automaton.iter(text):
         before = last - len(term)
         if (before < 0 or not text[before].isalnum()) and not text[last + 1 : last + 2].isalnum():
-            found.add((term, is_strict))
-    strict = sum(is_strict for _, is_strict in found)
-    return strict, len(found) - strict
+            found[term] = weight
+    strict = sum(weight >= BLOCKING_WEIGHT for weight in found.values())
+    return strict, len(found) - strict, sum(found.values())
 
 
-def judge_urls(
-    pages: DataFrame, url: str = "url", rules: Sequence[UrlRule] = (), strict: Sequence[str] = STRICT_TERMS, soft: Sequence[str] = SOFT_TERMS, least_soft: int = 2
-) -> DataFrame:
+def judge_urls(pages: DataFrame, url: str = "url", rules: Sequence[UrlRule] = (), vocabulary: Mapping[str, int] | None = None) -> DataFrame:
     """Allow or block every row of ``pages`` by its URL.
 
     The longest fitting rule decides. Where none fits, a URL is blocked that has a strict term
-    or ``least_soft`` different soft terms. Null and empty URLs are allowed. Adds ``host``,
-    ``path``, ``rule``, ``strict_terms``, ``soft_terms`` and ``verdict``, replacing columns of
-    these names.
+    of the ``vocabulary``, or several soft ones that together weigh as much. Null and empty URLs are
+    allowed, and an empty table gives an empty result. Adds ``host``, ``path``, ``rule``,
+    ``strict_terms``, ``soft_terms`` and ``verdict``, replacing columns of these names.
     """
     ship_library(pages.sparkSession)
-    words = (tuple(strict), tuple(soft))
+    weights = dict(read_vocabulary() if vocabulary is None else vocabulary)
 
-    @F.pandas_udf("strict int, soft int")
+    @F.pandas_udf("strict int, soft int, weight int")
     def terms(urls: pd.Series) -> pd.DataFrame:
-        automaton = vocabulary_automaton(*words)
-        return pd.DataFrame([count_terms(u, automaton) for u in urls], columns=["strict", "soft"])
+        automaton = vocabulary_automaton(weights)
+        return pd.DataFrame([count_terms(u, automaton) for u in urls], columns=["strict", "soft", "weight"])
 
     added = ("host", "path", "rule", "strict_terms", "soft_terms", "verdict")
     link = F.col(f"page.`{url}`")
     judged = pages.select(F.struct("*").alias("page")).select("page", url_host(link).alias("host"), url_path(link).alias("path"), terms(link).alias("terms"))
     judged = judged.withColumn("choice", longest_rule(F.col("host"), F.col("path"), rules))
-    blocked = (F.col("terms.strict") > 0) | (F.col("terms.soft") >= least_soft)
+    blocked = F.col("terms.weight") >= BLOCKING_WEIGHT
     return judged.select(
         *(f"page.`{c}`" for c in pages.columns if c not in added),
         "host",
