@@ -89,13 +89,17 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Text measures and the verdict of the quality cascade for every document."""
+    """Text measures and the verdict of the quality cascade for every document.
+
+    The rules on word count and repetition follow from the measures, so the cascade has the others only.
+    """
     documents = table(spark, tables_dir, "documents")
-    order = order_rules(documents, QUALITY_RULES)
+    rules = {name: rule for name, rule in QUALITY_RULES.items() if name not in ("few_words", "repetitive")}
+    order = order_rules(documents, rules)
     text = F.col("text")
-    judged = documents.select("doc_id", text_measures(text).alias("m"), rejecting_rule(text, QUALITY_RULES, order).isNull().alias("passes"))
+    judged = documents.select("doc_id", "text", text_measures(text).alias("m"))
     failed = (F.col("m.n_words") < 50) | (F.col("m.n_repeat_words") * 100 > F.col("m.n_words") * 50)
-    return judged.select("doc_id", "m.*", failed.alias("base_failed"), (~failed & F.col("passes")).alias("kept"))
+    return judged.select("doc_id", "m.*", failed.alias("base_failed"), (~failed & rejecting_rule(text, rules, order).isNull()).alias("kept"))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
