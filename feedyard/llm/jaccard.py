@@ -3,7 +3,9 @@
 Candidates come from prefixes: with the shingles of every document in one global order, rare
 ones first, two similar documents share at least one of their first few. Prefixes adapt to
 each document. One whose prefix would meet many others takes a longer one, and then has to
-share correspondingly more of it, which leaves fewer candidates to compare in full.
+share correspondingly more of it, which leaves fewer candidates to compare in full. Shingles
+that turn out to be common only when prefixes are put together are ranked as such, and
+prefixes are taken again.
 
 No links are lost. Equal sets are one node. A shingle in the prefixes of many documents isn't
 paired up: its documents are compared in blocks, which report only the links that join groups.
@@ -25,7 +27,7 @@ from feedyard.llm.storage import WorkTable
 from feedyard.operators.components import connected_components
 from feedyard.runtime import ship_library
 
-#: Shingles whose corpus-wide counts are known; all others rank as rare. The table's size is fixed.
+#: Shingles whose corpus-wide counts are taken first; others rank as rare until prefixes show that they aren't.
 COMMON_SHINGLES = 200_000
 #: How many shared shingles a prefix may be made to require.
 MOST_MATCHES = 8
@@ -33,6 +35,10 @@ MOST_MATCHES = 8
 COMPARISON_COST = 10
 #: Documents with a shared prefix shingle beyond which they are compared in blocks, not paired.
 PAIRED_AT_MOST = 40
+#: Sets with a shared prefix shingle beyond which it counts as common when prefixes are taken again.
+RARE_AT_MOST = 10
+#: Prefixes are taken again if the sets to compare in blocks, for shingles that ranked as rare, have more than this share of all shingles.
+CROWDED_SHARE = 0.1
 #: Shingles in a block of documents.
 BLOCK_SHINGLES = 1_000_000
 #: Slots of the filters that keep most rows without a partner from being shuffled. Their size is
@@ -122,10 +128,9 @@ def adaptive_prefix(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray
     return shingles[order[: base + required - 1]], required, base
 
 
-def prefix_postings(texts: DataFrame, rule: JaccardRule) -> DataFrame:
+def prefix_postings(texts: DataFrame, rule: JaccardRule, common: np.ndarray, counts: np.ndarray) -> DataFrame:
     """A row for each prefix shingle of each set: ``shingle``, ``node``, ``size``, ``required`` and
     ``level``, the least number of required matches with which the shingle is in the prefix."""
-    common, counts = count_common_shingles(texts, rule)
     table = texts.sparkSession.sparkContext.broadcast((common, counts))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,6 +214,31 @@ def shared_postings(postings: DataFrame) -> DataFrame:
     return postings.mapInArrow(keep, postings.schema).join(met, "shingle").dropDuplicates(["shingle", "node"])
 
 
+def settled_postings(texts: DataFrame, rule: JaccardRule, all_shingles: int) -> WorkTable:
+    """The shared postings of prefixes in which few shingles are common that ranked as rare.
+
+    What a sample of each task's counts misses grows with the corpus. Each further round ranks
+    the common shingles that the last one found behind the rare ones. This saves comparisons
+    and leaves the links as they are. ``all_shingles`` is the size of all sets together.
+    """
+    common, counts = count_common_shingles(texts, rule)
+    while True:
+        postings = WorkTable(prefix_postings(texts, rule, common, counts), "postings")
+        shared = WorkTable(shared_postings(postings.rows), "shared")
+        postings.remove()
+        met = shared.rows.groupBy("shingle").agg(F.count("*").alias("count"), F.sum("size").alias("size"))
+        met = met.filter(F.col("count") > RARE_AT_MOST).toArrow()
+        shingles, found, sizes = (met[c].to_numpy() for c in ("shingle", "count", "size"))
+        shingles = shingles.view(np.uint64)
+        new = ~np.isin(shingles, common)
+        if sizes[new & (found > PAIRED_AT_MOST)].sum() <= CROWDED_SHARE * all_shingles:
+            return shared
+        shared.remove()
+        common, counts = np.concatenate([common, shingles[new]]), np.concatenate([counts, found[new]])
+        order = np.argsort(common)
+        common, counts = common[order], counts[order]
+
+
 def candidate_pairs(postings: DataFrame, rule: JaccardRule) -> DataFrame:
     """Pairs of sets, ``node_a`` and ``node_b``, that share as many prefix shingles as they have to."""
     one, other = (postings.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "required", "level"))) for side in "ab")
@@ -277,12 +307,12 @@ def similarity_groups(documents: DataFrame, keys: Sequence[str], rule: JaccardRu
     named = WorkTable(rows.mapInArrow(name_sets, f"{types}n_shingles long, node binary"), "sets").rows
 
     texts = documents.select(text)
-    postings = WorkTable(prefix_postings(texts, rule), "postings")
-    shared = shared_postings(postings.rows).checkpoint()
-    postings.remove()
+    postings = settled_postings(texts, rule, named.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0])
+    shared = postings.rows
     crowds = shared.groupBy("shingle").count().filter(F.col("count") > PAIRED_AT_MOST).select("shingle")
     pairs = candidate_pairs(shared.join(crowds, "shingle", "left_anti"), rule).checkpoint()
     many = shared.join(crowds, "shingle").checkpoint()
+    postings.remove()
     compared = pairs.select(F.explode(F.array("node_a", "node_b")).alias("node")).unionByName(many.select("node")).distinct()
     sets = WorkTable(compared_sets(texts, compared, rule), "compared")
     links = paired_links(pairs, sets.rows, rule).unionByName(block_links(many, sets.rows, rule)).checkpoint()

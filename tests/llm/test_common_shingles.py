@@ -6,7 +6,9 @@ import random
 
 import numpy as np
 
-from feedyard.llm.jaccard import JaccardRule, similarity_groups
+from feedyard.llm import jaccard
+from feedyard.llm.jaccard import JaccardRule, settled_postings, similarity_groups
+from feedyard.runtime import ship_library
 
 
 def test_groups_are_exact_where_thousands_share_a_passage(spark):
@@ -37,3 +39,13 @@ def test_groups_are_exact_where_thousands_share_a_passage(spark):
     found["smallest"] = found.groupby("group").doc_id.transform("min")
     assert len(set(smallest.tolist())) > 500
     assert dict(zip(found.doc_id, found.smallest)) == dict(enumerate(smallest.tolist()))
+
+
+def test_shingles_that_only_prefixes_show_to_be_common_leave_them(spark, monkeypatch):
+    """Made-up texts. No counts are taken beforehand, as if the passage were too rare in each task to be noticed;
+    over 1,000 postings of it are shared when prefixes are taken once."""
+    monkeypatch.setattr(jaccard, "COMMON_SHINGLES", 0)
+    ship_library(spark)
+    passage = " ".join(f"shared{i}" for i in range(40))
+    texts = spark.createDataFrame([(" ".join(f"own{n}x{i}" for i in range(60)) + " " + passage,) for n in range(200)], "text string")
+    assert settled_postings(texts, JaccardRule(), 200 * 96).rows.count() < 100
