@@ -7,9 +7,11 @@ import os
 import string
 import unicodedata
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from feedyard.runtime import ship_library
 DOCUMENTS_PER_GROUP = 5_000
 #: Words whose ids a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 1_500_000
+#: Texts that are split into words and encoded together.
+TEXTS_AT_ONCE = 1_000
 #: What ends the vocabulary entries that end a word.
 WORD_END = "</w>"
 # Byte-level vocabularies write a printable byte as itself and number the others from 256 on.
@@ -54,18 +58,21 @@ class WordTokenizer:
         self.ends_word[[i for t, i in vocabulary.items() if t.endswith(WORD_END)]] = True
         self.ids: dict[str, bytes] = {"": b""}
 
-    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
+    def encode(self, texts: Sequence[str | None] | pa.Array) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
-        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        words = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
         if len(self.ids) > REMEMBERED_WORDS:
             self.ids = {"": b""}
-        distinct = set().union(*words)
         new = {w: self._parts(w) for w in distinct if w not in self.ids}
         self._learn({part for parts in new.values() for part in parts})
         for word, parts in new.items():
             self.ids[word] = b"".join([self.ids[part] for part in parts])
-        get = {w: self.ids[w] for w in distinct}.__getitem__  # small, so that it stays in the processor's cache
-        return [b"".join(map(get, ws)) for ws in words]
+        get = [self.ids[w] for w in distinct].__getitem__
+        numbers, borders = coded.indices.to_pylist(), words.offsets.to_pylist()
+        return [b"".join(map(get, numbers[start - borders[0] : end - borders[0]])) for start, end in zip(borders[:-1], borders[1:])]
 
     @staticmethod
     def _parts(word: str) -> tuple[str, ...]:
@@ -77,7 +84,8 @@ class WordTokenizer:
 
     def _learn(self, parts: set[str]) -> None:
         new = [p for p in parts if p not in self.ids]
-        plain = {p: "".join([c.lower() for c in unicodedata.normalize("NFC", p)]) for p in new if p.isalpha()}
+        lower = lambda p: p.lower() if p.isascii() else "".join([c.lower() for c in unicodedata.normalize("NFC", p)])
+        plain = {p: lower(p) for p in new if p.isalpha()}
         plain = {p: lowered for p, lowered in plain.items() if lowered.isalpha()}
         if plain:
             ids = np.array(self.plain.encode_ordinary("\0".join(plain.values()) + "\0"), "<u4")
@@ -89,6 +97,12 @@ class WordTokenizer:
             self.ids[part] = np.array(encoded.ids, "<u4").tobytes()
 
 
+@lru_cache(maxsize=1)
+def worker_tokenizer(data: str) -> WordTokenizer:
+    """The tokenizer of a Python worker, which remembers words from one task to the next."""
+    return WordTokenizer(data)
+
+
 class OpenWindows:
     """Windows that still have room, found by best fit.
 
@@ -158,12 +172,12 @@ def tokenize_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = WordTokenizer(data.value)
+        tokenizer = worker_tokenizer(data.value)
         for whole in batches:
-            for first in range(0, whole.num_rows, 256):
-                batch = whole.slice(first, 256)
+            for first in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                batch = whole.slice(first, TEXTS_AT_ONCE)
                 source, starts, pieces, totals = [], [], [], []
-                for row, ids in enumerate(tokenizer.encode(batch.column(len(keys)).to_pylist())):
+                for row, ids in enumerate(tokenizer.encode(batch.column(len(keys)))):
                     ids += last
                     for start in range(0, len(ids) // 4, window):
                         source.append(row)

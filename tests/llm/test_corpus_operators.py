@@ -19,7 +19,7 @@ from feedyard.llm import jobs, secret_scan
 from feedyard.llm.jaccard import JaccardRule, joining_links, similarity_groups
 from feedyard.llm.mixing import GOLDEN, mix_sources, slots_below, target_sizes
 from feedyard.llm.nearest import index_vectors, nearest_neighbours
-from feedyard.llm.packing import WordTokenizer, best_fit_decreasing
+from feedyard.llm.packing import WordTokenizer, best_fit_decreasing, worker_tokenizer
 from feedyard.llm.personal_data import find_personal_data, redact
 from feedyard.llm.preferences import format_preferences
 from feedyard.llm.quality import QUALITY_RULES, judge_quality, text_measures
@@ -133,6 +133,15 @@ def test_word_tokenizer_equals_tokenizer():
     assert [np.frombuffer(x, "<u4").tolist() for x in tokenizer.encode(odd)] == expected
 
 
+def test_tasks_share_what_a_tokenizer_remembers():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        data = file.read()
+    first = worker_tokenizer(data)
+    first.encode(["unusually", None])
+    again = worker_tokenizer("".join(data))
+    assert again is first and "unusually" in again.ids
+
+
 def test_secrets_in_layers():
     secret = 'api_key = "abcdefghijkl1234"'  # made up for the test
     plain = f"see {secret} ok"
