@@ -20,6 +20,7 @@ from feedyard.llm.personal_data import find_personal_data, redact
 from feedyard.llm.quality import judge_quality
 from feedyard.llm.shingles import word_count
 from feedyard.llm.storage import WorkTable
+from feedyard.runtime import short_lived_shuffles
 
 END_OF_TEXT = 2
 
@@ -44,7 +45,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
     Documents without words are kept as they are. Of rows that repeat an id and a text, one stays.
     """
     rows = docs.select("doc_id", "text", _text_hash())
-    groups = similarity_groups(rows, ["doc_id", "text_hash"], JaccardRule(words=5, percent=80)).filter("group is not null").checkpoint()
+    with short_lived_shuffles(spark):
+        groups = similarity_groups(rows, ["doc_id", "text_hash"], JaccardRule(words=5, percent=80)).filter("group is not null").checkpoint()
     copies = groups.groupBy("group").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.count("*").alias("members")).filter("members > 1")
     members = groups.join(copies, "group")
     dropped = members.filter(~F.struct("doc_id", "text_hash").eqNullSafe(F.col("first"))).select("doc_id", "text_hash").distinct()

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from feedyard.llm.shingles import mix, shingle_sets
 from feedyard.llm.storage import WorkTable
 from feedyard.operators.components import connected_components
-from feedyard.runtime import ship_library
+from feedyard.runtime import ship_library, short_lived_shuffles
 
 #: Shingles whose corpus-wide counts are taken first; others rank as rare until prefixes show that they aren't.
 COMMON_SHINGLES = 200_000
@@ -302,20 +302,22 @@ def similarity_groups(documents: DataFrame, keys: Sequence[str], rule: JaccardRu
             columns = [pa.array([n for n, _ in found], pa.int64()), pa.array([k for _, k in found], pa.binary())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], [*keys, "n_shingles", "node"])
 
-    rows = documents.select(*keys, F.col(text).alias("_text"))
-    types = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema.fields[:-1])
-    named = WorkTable(rows.mapInArrow(name_sets, f"{types}n_shingles long, node binary"), "sets").rows
-
-    texts = documents.select(text)
-    postings = settled_postings(texts, rule, named.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0])
-    shared = postings.rows
-    crowds = shared.groupBy("shingle").count().filter(F.col("count") > PAIRED_AT_MOST).select("shingle")
-    pairs = candidate_pairs(shared.join(crowds, "shingle", "left_anti"), rule).checkpoint()
-    many = shared.join(crowds, "shingle").checkpoint()
-    postings.remove()
-    compared = pairs.select(F.explode(F.array("node_a", "node_b")).alias("node")).unionByName(many.select("node")).distinct()
-    sets = WorkTable(compared_sets(texts, compared, rule), "compared")
-    links = paired_links(pairs, sets.rows, rule).unionByName(block_links(many, sets.rows, rule)).checkpoint()
-    sets.remove()
-    groups = connected_components(links)
+    with short_lived_shuffles(spark):
+        rows = documents.select(*keys, F.col(text).alias("_text"))
+        types = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema.fields[:-1])
+        named = WorkTable(rows.mapInArrow(name_sets, f"{types}n_shingles long, node binary"), "sets").rows
+
+        texts = documents.select(text)
+        postings = settled_postings(texts, rule, named.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0])
+        shared = postings.rows
+        crowds = shared.groupBy("shingle").count().filter(F.col("count") > PAIRED_AT_MOST).select("shingle")
+        pairs = candidate_pairs(shared.join(crowds, "shingle", "left_anti"), rule).checkpoint()
+        many = shared.join(crowds, "shingle").checkpoint()
+        postings.remove()
+        compared = pairs.select(F.explode(F.array("node_a", "node_b")).alias("node")).unionByName(many.select("node")).distinct()
+        sets = WorkTable(compared_sets(texts, compared, rule), "compared")
+        paired = paired_links(pairs, sets.rows, rule).checkpoint()  # apart from the blocks, so that one shuffle is gone before the next
+        links = paired.unionByName(block_links(many, sets.rows, rule).checkpoint())
+        sets.remove()
+        groups = connected_components(links)
     return named.join(groups, "node", "left").select(*keys, "n_shingles", F.coalesce("component", "node").alias("group"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 
@@ -49,3 +50,21 @@ def test_shingles_that_only_prefixes_show_to_be_common_leave_them(spark, monkeyp
     passage = " ".join(f"shared{i}" for i in range(40))
     texts = spark.createDataFrame([(" ".join(f"own{n}x{i}" for i in range(60)) + " " + passage,) for n in range(200)], "text string")
     assert settled_postings(texts, JaccardRule(), 200 * 96).rows.count() < 100
+
+
+def test_shuffle_files_go_as_soon_as_they_are_read(spark):
+    """Made-up texts, each with a near copy. What garbage collection would delete later isn't waited for."""
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles() -> set[str]:
+        files = disk.getAllFiles()
+        return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+    before = shuffles()
+    texts = [(n, " ".join(f"own{n // 2}x{i}" for i in range(60 + n % 2))) for n in range(100)]
+    groups = similarity_groups(spark.createDataFrame(texts, "doc_id long, text string"), ["doc_id"])
+    deadline = time.monotonic() + 10
+    while (left := shuffles() - before) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not left
+    assert groups.select("group").distinct().count() == 50
