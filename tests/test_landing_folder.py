@@ -12,7 +12,7 @@ from feedyard.plans import layers
 from feedyard.plans.ingest import DEFAULT_AS_OF, FeedRun
 from feedyard.plans.layers import Layout
 from feedyard.sources.json_records import parse_json_feed
-from feedyard.sources.landing import read_landing_folder
+from feedyard.sources.landing import in_large_tasks, read_landing_folder
 from feedyard.sources.tables import FeedTables
 from helpers import spark_rows
 
@@ -58,6 +58,17 @@ def test_odd_names_and_empty_files_are_found(spark, tmp_path):
     assert all((f.length, bytes(f.content)) == ((4, b"<a/>") if "/full " in f.path else (0, b"")) for f in files)
 
 
+def test_many_small_files_are_read_in_few_tasks(spark, tmp_path):
+    """Made-up files, of which Spark alone would put a few dozen at most in a task."""
+    for number in range(600):
+        (tmp_path / f"{number}.xml").write_bytes(b"<a/>")
+    files = spark.read.format("binaryFile").load(str(tmp_path))
+    tasks = spark.sparkContext.defaultParallelism
+    assert files.rdd.getNumPartitions() > tasks
+    read = in_large_tasks(files)
+    assert read.rdd.getNumPartitions() == tasks and read.count() == 600
+
+
 def test_landing_folder_without_feeds(spark, tmp_path, small_dir):
     layout = Layout(str(tmp_path / "layers"))
     assert jobs.ingest_folder(spark, small_dir, str(tmp_path), layout, DEFAULT_AS_OF).count() == 0
