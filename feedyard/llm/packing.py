@@ -20,8 +20,8 @@ from feedyard.runtime import ship_library
 
 #: Documents packed together. A group leaves a few windows partly empty, so larger groups pad less.
 DOCUMENTS_PER_GROUP = 5_000
-#: Words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_500_000
+#: Words whose ids a Python worker remembers before it forgets those that don't recur; each takes some 200 bytes while the worker lives.
+REMEMBERED_WORDS = 200_000
 #: Texts that are split into words and encoded together.
 TEXTS_AT_ONCE = 1_000
 #: What ends the vocabulary entries that end a word.
@@ -65,14 +65,14 @@ class WordTokenizer:
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.ids) > REMEMBERED_WORDS:
-            self.ids = {"": b""}
+            self.ids = {"": b""} | {w: self.ids[w] for w in distinct if w in self.ids}
         new = {w: self._parts(w) for w in distinct if w not in self.ids}
         self._learn({part for parts in new.values() for part in parts})
         for word, parts in new.items():
             self.ids[word] = b"".join([self.ids[part] for part in parts])
         get = [self.ids[w] for w in distinct].__getitem__
-        numbers, borders = coded.indices.to_pylist(), words.offsets.to_pylist()
-        return [b"".join(map(get, numbers[start - borders[0] : end - borders[0]])) for start, end in zip(borders[:-1], borders[1:])]
+        numbers, borders = coded.indices.to_numpy(), words.offsets.to_pylist()
+        return [b"".join(map(get, numbers[start - borders[0] : end - borders[0]].tolist())) for start, end in zip(borders[:-1], borders[1:])]
 
     @staticmethod
     def _parts(word: str) -> tuple[str, ...]:

@@ -142,6 +142,17 @@ def test_tasks_share_what_a_tokenizer_remembers():
     assert again is first and "unusually" in again.ids
 
 
+def test_tokenizer_forgets_words_that_do_not_recur():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = WordTokenizer(file.read())
+    rare = lambda i: " ".join(f"often w{i}x{k}" for k in range(60_000))  # made up for the test
+    for i in range(8):
+        tokenizer.encode([rare(i)])
+    assert "often" in tokenizer.ids and len(tokenizer.ids) < 300_000
+    text = "often w0x1 w7x1 anew"
+    assert np.frombuffer(tokenizer.encode([text])[0], "<u4").tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_secrets_in_layers():
     secret = 'api_key = "abcdefghijkl1234"'  # made up for the test
     plain = f"see {secret} ok"
